@@ -24,6 +24,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(ts))
+
+
 def draw_hash(*parts: str | Column) -> Column:
     """Non-negative 63-bit hash of the parts, used as a reproducible random draw.
 
