@@ -106,3 +106,14 @@ class TableStore:
             contested = current.join(touched, list(keys), "left_semi").unionByName(updates)
             merged = kept.unionByName(latest_per_key(contested, keys, order).select(*current.columns))
         return self.write(name, merged, partition_by)
+
+    def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Store one batch of an append-only log; rewriting the same batch id replaces it."""
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={int(batch_id)}")
+
+    def read_batches(self, name: str) -> DataFrame | None:
+        """All stored batches of an append-only log (without the batch id)."""
+        folder = self._path(name)
+        if not self._fs(folder).exists(folder):
+            return None
+        return self.spark.read.parquet(f"{self.root}/{name}").drop("batch_id")
