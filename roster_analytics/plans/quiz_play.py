@@ -266,11 +266,11 @@ def _key(spark: SparkSession, data_dir: str, competition: str) -> DataFrame:
     return sheet.answer_key(tables.quiz_sheet(spark, data_dir), competition)
 
 
-def _graded(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
+def graded_submissions(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     return grading.grade(tables.submissions(spark, data_dir), _key(spark, data_dir, competition))
 
 
-def _latest(graded: DataFrame) -> DataFrame:
+def counted_submissions(graded: DataFrame) -> DataFrame:
     """The counted submission of each (session, attempt, level), with its verdict and player."""
     return (graded.groupBy("session_id", "attempt", "level")
             .agg(F.max_by(F.struct("verdict", "player_name"), F.struct("ts", "submission_id")).alias("_r"))
@@ -287,7 +287,7 @@ def _count_if(cond) -> F.Column:
 
 def grade_submissions(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     """Grade every recorded selection with matched, wrong and missing clubs."""
-    return _graded(spark, data_dir, competition)
+    return graded_submissions(spark, data_dir, competition)
 
 
 def apply_hints(spark: SparkSession, data_dir: str, seed: int = 0, competition: str = COMPETITION) -> DataFrame:
@@ -299,7 +299,7 @@ def apply_hints(spark: SparkSession, data_dir: str, seed: int = 0, competition:
 
 def attempt_progress(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     """Levels passed in an unbroken run and the status of every attempt."""
-    return progress.attempt_progress(_graded(spark, data_dir, competition))
+    return progress.attempt_progress(graded_submissions(spark, data_dir, competition))
 
 
 def session_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +342,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_pass_rates(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     """How often each level of each difficulty is passed or failed."""
-    latest = _latest(_graded(spark, data_dir, competition))
+    latest = counted_submissions(graded_submissions(spark, data_dir, competition))
     diff = attempt_difficulty(tables.sessions(spark, data_dir)).where(F.col("difficulty").isNotNull())
     passed = _count_if(F.col("verdict") == "correct")
     failed = _count_if(F.col("verdict") == "wrong")
@@ -355,7 +355,7 @@ def level_pass_rates(spark: SparkSession, data_dir: str, competition: str = COMP
 
 def player_question_stats(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     """Per known player: times asked and how the counted answers went."""
-    latest = _latest(_graded(spark, data_dir, competition)).where(F.col("verdict") != "unknown_player")
+    latest = counted_submissions(graded_submissions(spark, data_dir, competition)).where(F.col("verdict") != "unknown_player")
     return (latest.groupBy("player_name")
             .agg(F.count(F.lit(1)).alias("asked"),
                  _count_if(F.col("verdict") == "correct").alias("correct"),
@@ -366,7 +366,7 @@ def player_question_stats(spark: SparkSession, data_dir: str, competition: str =
 
 def daily_activity(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     """Active sessions, submissions and verdicts per calendar day of ``ts``."""
-    return daily_counts(_graded(spark, data_dir, competition))
+    return daily_counts(graded_submissions(spark, data_dir, competition))
 
 
 def daily_counts(graded: DataFrame) -> DataFrame:
@@ -382,7 +382,7 @@ def daily_counts(graded: DataFrame) -> DataFrame:
 
 def common_wrong_clubs(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     """The three clubs users most often picked wrongly for each player."""
-    wrong = _graded(spark, data_dir, competition).where(F.col("verdict") == "wrong")
+    wrong = graded_submissions(spark, data_dir, competition).where(F.col("verdict") == "wrong")
     counted = (wrong.select("player_name", F.explode("wrong_teams").alias("team_name"))
                .groupBy("player_name", "team_name").agg(F.count(F.lit(1)).alias("times")))
     order = Window.partitionBy("player_name").orderBy(F.col("times").desc(), "team_name")
@@ -393,12 +393,12 @@ def common_wrong_clubs(spark: SparkSession, data_dir: str, competition: str = CO
 
 def feedback_text(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     """The feedback a user sees for every graded submission."""
-    return text.feedback_text(_graded(spark, data_dir, competition))
+    return text.feedback_text(graded_submissions(spark, data_dir, competition))
 
 
 def attempt_outcomes(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     """How attempts end per difficulty: completed, failed or open, and levels reached."""
-    prog = progress.attempt_progress(_graded(spark, data_dir, competition))
+    prog = progress.attempt_progress(graded_submissions(spark, data_dir, competition))
     diff = attempt_difficulty(tables.sessions(spark, data_dir))
     s = F.col("status")
     return (prog.join(diff, ["session_id", "attempt"], "left")
