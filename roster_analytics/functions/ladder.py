@@ -19,12 +19,14 @@ def level_ladder(spark: SparkSession, starts: dict | None = None, levels: int =
     """One row per (difficulty, level) with its ``min_seasons``.
 
     The table has ``len(starts) * levels`` rows whatever the data size, so it
-    is always safe to broadcast.
+    is always safe to broadcast.  It is built from literals on the JVM side,
+    with no Python data shipped to executors.
     """
     starts = starts or LEVEL_ONE_THRESHOLD
-    rows = [(d, int(s)) for d, s in starts.items()]
-    base = spark.createDataFrame(rows, "difficulty string, start int")
-    return (base
+    entries = F.array(*[F.struct(F.lit(d).alias("difficulty"), F.lit(int(s)).alias("start"))
+                        for d, s in starts.items()])
+    return (spark.range(1)
+            .select(F.inline(entries))
             .select("difficulty", "start", F.explode(F.sequence(F.lit(1), F.lit(levels))).alias("level"))
             .select("difficulty", "level", (F.col("start") + 1 - F.col("level")).alias("min_seasons")))
 

@@ -33,10 +33,14 @@ def pool_sizes(df: DataFrame, ladder: DataFrame, competition: str = COMPETITION)
     """
     histogram = (player_maxima(df, competition)
                  .groupBy("max_seasons").agg(F.count(F.lit(1)).alias("players")))
-    lad = F.broadcast(ladder.select("difficulty", "level", "min_seasons"))
-    joined = lad.join(histogram, histogram["max_seasons"] >= lad["min_seasons"], "left")
-    sizes = (joined.groupBy("difficulty", "level", "min_seasons")
-             .agg(F.coalesce(F.sum("players"), F.lit(0)).cast("long").alias("pool_size")))
+    lad = ladder.select("difficulty", "level", "min_seasons")
+    # Inner range join with the fixed ladder broadcast; the left join back to
+    # the ladder (both sides at most one row per ladder entry) keeps empty pools.
+    reached = (histogram.join(F.broadcast(lad), histogram["max_seasons"] >= lad["min_seasons"])
+               .groupBy("difficulty", "level").agg(F.sum("players").alias("_n")))
+    sizes = (lad.join(reached, ["difficulty", "level"], "left")
+             .select("difficulty", "level", "min_seasons",
+                     F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("pool_size")))
     level = F.col("level").cast("long")
     return sizes.select(
         "difficulty", "level", "min_seasons", "pool_size",
