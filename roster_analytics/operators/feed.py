@@ -26,7 +26,8 @@ def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     for field in reversed(REQUIRED_FIELDS):
         reason = F.when(F.col(field).isNull(), F.lit(field)).otherwise(reason)
     marked = feed.withColumn("reason", reason)
-    valid = marked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["appearance_id", "loaded_at"])
+    # Deliveries with the same (appearance_id, loaded_at) are identical rows.
+    valid = marked.where(F.col("reason").isNull()).drop("reason").distinct()
     quarantine = marked.where(F.col("reason").isNotNull())
     return valid, quarantine
 
@@ -38,13 +39,15 @@ def season_counts(feed: DataFrame) -> DataFrame:
             .agg(F.count_distinct("season").cast("int").alias("number_of_seasons")))
 
 
-def namesake_labels(feed: DataFrame) -> DataFrame:
+def namesake_labels(feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Display name of every player id: the raw name, labelled when several ids share it.
 
     A label adds nationality, first and last season and the id, with
-    ``unknown`` for a missing part.
+    ``unknown`` for a missing part.  ``current`` may pass the latest
+    deliveries when the caller already has them.
     """
-    rows = current_appearances(feed).where(~F.col("is_qualifier") & F.col("raw_name").isNotNull())
+    current = current if current is not None else current_appearances(feed)
+    rows = current.where(~F.col("is_qualifier") & F.col("raw_name").isNotNull())
     per_id = (rows.groupBy("player_id")
               .agg(F.max("raw_name").alias("raw_name"), F.max("nationality").alias("nationality"),
                    F.min("season").alias("first_season"), F.max("season").alias("last_season")))
@@ -59,11 +62,16 @@ def namesake_labels(feed: DataFrame) -> DataFrame:
                     F.when(F.col("shared"), label).otherwise(F.col("raw_name")).alias("player_name")))
 
 
-def build_quiz_sheet(feed: DataFrame) -> DataFrame:
-    """The five-column quiz sheet (plus ``appearance_id``) from the raw feed."""
-    labels = namesake_labels(feed).select("player_id", "player_name")
+def build_quiz_sheet(feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """The five-column quiz sheet (plus ``appearance_id``) from the raw feed.
+
+    Labels and sheet rows both come from the latest deliveries; pass them as
+    ``current`` (for example persisted) so they are computed once.
+    """
+    current = current if current is not None else current_appearances(feed)
+    labels = namesake_labels(feed, current).select("player_id", "player_name")
     counts = season_counts(feed)
-    rows = current_appearances(feed).where(~F.col("is_qualifier"))
+    rows = current.where(~F.col("is_qualifier"))
     return (rows.join(labels, "player_id")
             .join(counts, ["player_id", "competition_name"], "left")
             .select("appearance_id", "player_name", "team_name", "competition_name", "game_date",

@@ -24,8 +24,13 @@ GRADED_COLUMNS = ["submission_id", "session_id", "attempt", "level", "player_nam
 
 
 def distinct_submissions(submissions: DataFrame) -> DataFrame:
-    """One row per submission id; repeated deliveries of a submission are identical."""
-    return submissions.dropDuplicates(["submission_id"])
+    """One row per submission id.
+
+    Repeated deliveries of a submission id are identical rows, so a hash
+    ``distinct`` over the whole row removes them (a key-based
+    ``dropDuplicates`` would need sort-based aggregation for array columns).
+    """
+    return submissions.distinct()
 
 
 def attach_answers(rows: DataFrame, key: DataFrame) -> DataFrame:
@@ -52,15 +57,6 @@ def grade(submissions: DataFrame, key: DataFrame) -> DataFrame:
     return grade_rows(distinct_submissions(submissions), key).select(*GRADED_COLUMNS)
 
 
-def latest_per_level(graded: DataFrame) -> DataFrame:
-    """The submission that counts for each (session, attempt, level): latest by (ts, id)."""
-    latest = F.struct("ts", "submission_id")
-    return (graded.groupBy("session_id", "attempt", "level")
-            .agg(F.max_by(F.struct(*[c for c in graded.columns if c not in ("session_id", "attempt", "level")]),
-                          latest).alias("_row"))
-            .select("session_id", "attempt", "level", "_row.*"))
-
-
 def apply_hints(requests: DataFrame, key: DataFrame, seed: int = 0) -> DataFrame:
     """Serve hint requests: reveal one missing club when the budget allows.
 

@@ -24,8 +24,8 @@ from ..functions.ladder import LEVELS
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
-    """One row per event id; repeated deliveries of an event are identical."""
-    return log.dropDuplicates(["event_id"])
+    """One row per event id; repeated deliveries of an event are identical rows."""
+    return log.distinct()
 
 
 def assign_attempts(log: DataFrame) -> DataFrame:

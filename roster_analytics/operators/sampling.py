@@ -70,9 +70,8 @@ def draw_questions(sessions: DataFrame, maxima: DataFrame, sizes: DataFrame, lad
     ``ladder`` the thresholds; ``key`` the answer key.  Thresholds must not
     rise from one level to the next.
     """
-    attempts = (sessions.dropDuplicates(["session_id", "attempt"])
+    attempts = (sessions.select("session_id", "attempt", "difficulty").distinct()
                 .where(F.col("difficulty").isin(*DIFFICULTIES))
-                .select("session_id", "attempt", "difficulty")
                 .join(F.broadcast(pool_size_arrays(sizes)), "difficulty"))
     drawn = (draw_positions(attempts, seed, levels)
              .select("session_id", "attempt", "difficulty", F.posexplode("_picks").alias("_i", "_pick"))

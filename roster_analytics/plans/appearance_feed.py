@@ -7,6 +7,7 @@ return a reader of what they stored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, careers, feed as ops
@@ -211,7 +212,14 @@ def namesake_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_quiz_sheet(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the quiz sheet from the feed and store it as a new atomic version."""
     store = _store(spark, "build_quiz_sheet", store_dir)
-    return store.write("quiz_sheet", ops.build_quiz_sheet(tables.feed(spark, data_dir)))
+    feed = tables.feed(spark, data_dir)
+    # The latest deliveries feed both the labels and the sheet rows: keep them
+    # for the duration of the write instead of shuffling the feed twice.
+    current = ops.current_appearances(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return store.write("quiz_sheet", ops.build_quiz_sheet(feed, current))
+    finally:
+        current.unpersist()
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:

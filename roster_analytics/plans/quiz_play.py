@@ -259,7 +259,7 @@ GROUP BY l.session_id, l.attempt, l.level, l.difficulty, z.pool_size"""
 
 def attempt_difficulty(sessions: DataFrame) -> DataFrame:
     """Difficulty of every (session, attempt); repeated session rows are identical."""
-    return sessions.dropDuplicates(["session_id", "attempt"]).select("session_id", "attempt", "difficulty")
+    return sessions.select("session_id", "attempt", "difficulty").distinct()
 
 
 def _key(spark: SparkSession, data_dir: str, competition: str) -> DataFrame:

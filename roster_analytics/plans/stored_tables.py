@@ -80,7 +80,7 @@ def load_submissions(spark: SparkSession, data_dir: str, store_dir: str | None =
 def load_play_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge distinct logged actions into the stored log, marking invalid ones."""
     store = _store(spark, "load_play_log", store_dir)
-    log = tables.play_log(spark, data_dir).dropDuplicates(["event_id"])
+    log = tables.play_log(spark, data_dir).distinct()
     kind, diff, n = F.col("kind"), F.col("difficulty"), F.col("n_missing")
     setting, hint = kind == "set_difficulty", kind == "hint"
     valid = (kind.isin(*LOG_KINDS) & (setting == diff.isNotNull()) & (~setting | diff.isin(*DIFFICULTIES))
