@@ -51,13 +51,16 @@ def namesake_labels(feed: DataFrame, current: DataFrame | None = None) -> DataFr
     per_id = (rows.groupBy("player_id")
               .agg(F.max("raw_name").alias("raw_name"), F.max("nationality").alias("nationality"),
                    F.min("season").alias("first_season"), F.max("season").alias("last_season")))
-    shared = F.count(F.lit(1)).over(Window.partitionBy("raw_name")) > 1
+    # Ids per name with a combinable aggregate and a join (a shared name may
+    # hold very many ids; adaptive execution splits a skewed join key).
+    ids_per_name = per_id.groupBy("raw_name").agg(F.count(F.lit(1)).alias("_ids"))
+    shared = F.col("_ids") > 1
 
     def part(c):
         return F.coalesce(F.col(c).cast("string"), F.lit("unknown"))
     label = F.concat(F.col("raw_name"), F.lit(" ("), part("nationality"), F.lit(", "), part("first_season"),
                      F.lit("-"), part("last_season"), F.lit(", "), F.col("player_id").cast("string"), F.lit(")"))
-    return (per_id.withColumn("shared", shared)
+    return (per_id.join(ids_per_name, "raw_name").withColumn("shared", shared)
             .select("player_id", "raw_name", "shared",
                     F.when(F.col("shared"), label).otherwise(F.col("raw_name")).alias("player_name")))
 
@@ -81,21 +84,21 @@ def build_quiz_sheet(feed: DataFrame, current: DataFrame | None = None) -> DataF
 def feed_quality_report(feed: DataFrame, late_days: int = 30) -> DataFrame:
     """Daily delivery counts: rows, exact repeats, corrections, late rows and missing fields.
 
-    The window over ``appearance_id`` and the per-delivery aggregation share
-    one hash partitioning, so the feed is shuffled once.
+    Copies collapse first in a map-side combined aggregation per delivery
+    (a group of copies may be huge); the window that finds each appearance's
+    first load then runs over distinct deliveries only.
     """
-    first_load = F.min("loaded_at").over(Window.partitionBy("appearance_id"))
     deadline = F.col("game_date").cast("timestamp_ntz") + F.make_dt_interval(days=F.lit(int(late_days)))
     late = F.col("game_date").isNotNull() & (F.col("loaded_at") > deadline)
 
     def n_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0))
-    deliveries = (feed.withColumn("_first", first_load)
-                  .groupBy("appearance_id", "loaded_at")
-                  .agg(F.count(F.lit(1)).alias("copies"), F.max("_first").alias("_first"),
+    deliveries = (feed.groupBy("appearance_id", "loaded_at")
+                  .agg(F.count(F.lit(1)).alias("copies"),
                        n_if(late).alias("late"), n_if(F.col("team_name").isNull()).alias("null_team"),
                        n_if(F.col("game_date").isNull()).alias("null_date"),
-                       n_if(F.col("raw_name").isNull()).alias("null_name")))
+                       n_if(F.col("raw_name").isNull()).alias("null_name"))
+                  .withColumn("_first", F.min("loaded_at").over(Window.partitionBy("appearance_id"))))
     return (deliveries.groupBy(F.to_date("loaded_at").alias("load_date"))
             .agg(F.sum("copies").alias("n_rows"),
                  (F.sum("copies") - F.count(F.lit(1))).alias("repeated"),

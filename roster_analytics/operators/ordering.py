@@ -28,7 +28,7 @@ def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
 
 def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "position",
                   num_partitions: int | None = None) -> DataFrame:
-    """Add the 1-based position of every row in the total order ``order``.
+    """Add the 1-based position (``bigint``) of every row in the total order ``order``.
 
     ``order`` must be a total order over the rows (no two rows equal in it);
     callers pass a unique key as the last column.  The sorted rows are written
@@ -49,7 +49,7 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast("int"))
+            .withColumn(name, F.col("_off") + F.col("_idx") + 1)
             .drop("_pid", "_idx", "_off"))
 
 

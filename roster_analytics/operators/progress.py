@@ -12,6 +12,18 @@ session in ``(ts, event_id)`` order, so arrival order never matters:
 
 Progress of an attempt is the unbroken run of levels from level 1 whose latest
 submission is correct.
+
+These are prefix scans in event order, and a window over a whole session
+would put one session's events into one task.  :func:`assign_attempts` and
+:func:`hint_ledger` therefore cut the ordered log into segments of at most
+``segment_events`` events: events are numbered globally in
+``(session_id, ts, event_id)`` order with the distributed position operator,
+each (session, segment) piece is scanned on its own, and what crosses a piece
+boundary (difficulty in force, previous kind, attempts started and hints
+used so far) is carried through small per-piece summaries.  A session of any
+length is thus spread over many tasks.  ``assign_attempts_by_session`` and
+``hint_ledger_by_session`` are the plain per-session windows, kept as the
+reference the segmented scans are tested against.
 """
 
 from __future__ import annotations
@@ -21,6 +33,10 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import hint_allowance
 from ..functions.ladder import LEVELS
+from .ordering import with_position
+
+# Longest run of one session's events scanned by a single task.
+SEGMENT_EVENTS = 1_000_000
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
@@ -28,8 +44,8 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
-def assign_attempts(log: DataFrame) -> DataFrame:
-    """Add ``attempt`` and the ``difficulty`` in force to every distinct event."""
+def assign_attempts_by_session(log: DataFrame) -> DataFrame:
+    """Add ``attempt`` and the ``difficulty`` in force to every distinct event (one window per session)."""
     ev = distinct_events(log).withColumnRenamed("difficulty", "chosen")
     order = Window.partitionBy("session_id").orderBy("ts", "event_id")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -47,8 +63,8 @@ def assign_attempts(log: DataFrame) -> DataFrame:
             .drop("_boundary"))
 
 
-def hint_ledger(attempts: DataFrame) -> DataFrame:
-    """Add ``allowance``, ``granted`` and ``hints_left`` to events with attempts.
+def hint_ledger_by_session(attempts: DataFrame) -> DataFrame:
+    """Add ``allowance``, ``granted`` and ``hints_left`` to events with attempts (one window per attempt).
 
     A useful request (``hint`` with ``n_missing > 0``) is granted while fewer
     than ``allowance`` useful requests came before it in the attempt, so the
@@ -68,6 +84,83 @@ def hint_ledger(attempts: DataFrame) -> DataFrame:
             .drop("_useful", "_used"))
 
 
+def _pieces(ev: DataFrame, segment_events: int) -> DataFrame:
+    """Number events in global (session, ts, id) order and tag their segment ``_seg``."""
+    numbered = with_position(ev, ["session_id", "ts", "event_id"], "_g")
+    return numbered.withColumn("_seg", F.floor((F.col("_g") - 1) / F.lit(int(segment_events))))
+
+
+def _prior(keys: list[str], order: str):
+    return (Window.partitionBy(*keys).orderBy(order)
+            .rowsBetween(Window.unboundedPreceding, -1))
+
+
+def assign_attempts(log: DataFrame, segment_events: int = SEGMENT_EVENTS) -> DataFrame:
+    """Add ``attempt`` and the ``difficulty`` in force to every distinct event.
+
+    Same result as :func:`assign_attempts_by_session`, computed piece by
+    piece so that no task holds more than ``segment_events`` events of one
+    session.  Keeps ``_g`` (global event order) and ``_seg`` for the ledger.
+    """
+    ev = _pieces(distinct_events(log).withColumnRenamed("difficulty", "chosen"), segment_events)
+    piece = ["session_id", "_seg"]
+    w = Window.partitionBy(*piece).orderBy("_g")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    chosen = F.when(F.col("kind") == "set_difficulty", F.col("chosen"))
+    local = (ev.withColumn("_c", chosen)
+             .withColumn("_f_loc", F.last("_c", ignorenulls=True).over(upto))
+             .withColumn("_b_loc", F.last("_c", ignorenulls=True).over(before))
+             .withColumn("_p_loc", F.lag("kind").over(w))
+             .withColumn("_first", F.row_number().over(w) == 1))
+    # Per piece: last chosen difficulty and last kind; carried into later pieces.
+    ends = (local.groupBy(*piece)
+            .agg(F.max_by("_c", F.when(F.col("_c").isNotNull(), F.col("_g"))).alias("_last_c"),
+                 F.max_by("kind", "_g").alias("_last_k")))
+    carry = ends.select(*piece,
+                        F.last("_last_c", ignorenulls=True).over(_prior(["session_id"], "_seg")).alias("_f_in"),
+                        F.lag("_last_k").over(Window.partitionBy("session_id").orderBy("_seg")).alias("_p_in"))
+    b = F.coalesce("_b_loc", "_f_in")
+    p = F.when(F.col("_first"), F.col("_p_in")).otherwise(F.col("_p_loc"))
+    changes = F.col("_c").isNotNull() & b.isNotNull() & (F.col("_c") != b)
+    marked = (local.join(carry, piece)
+              .withColumn("difficulty", F.coalesce("_f_loc", "_f_in"))
+              .withColumn("_boundary", (F.coalesce(p.isin("wrong", "replay"), F.lit(False)) | changes).cast("long"))
+              .withColumn("_run", F.sum("_boundary").over(upto)))
+    started = marked.groupBy(*piece).agg(F.sum("_boundary").alias("_n"))
+    before_piece = started.select(*piece, F.coalesce(F.sum("_n").over(_prior(["session_id"], "_seg")),
+                                                     F.lit(0)).alias("_a_in"))
+    return (marked.join(before_piece, piece)
+            .withColumn("attempt", (F.lit(1) + F.col("_a_in") + F.col("_run")).cast("int"))
+            .select("event_id", "session_id", "ts", "kind", "n_missing", "received_at", "difficulty", "attempt",
+                    "_g", "_seg"))
+
+
+def hint_ledger(attempts: DataFrame) -> DataFrame:
+    """Add ``allowance``, ``granted`` and ``hints_left`` to events from :func:`assign_attempts`.
+
+    The allowance comes from the difficulty at the attempt's first event
+    (``min_by`` over the attempt, combinable map-side); hints used so far are
+    the useful requests of the attempt in earlier pieces plus the running
+    count inside the piece.
+    """
+    key = ["session_id", "attempt"]
+    useful = ((F.col("kind") == "hint") & F.coalesce(F.col("n_missing") > 0, F.lit(False))).cast("long")
+    rows = attempts.withColumn("_useful", useful)
+    first = rows.groupBy(*key).agg(hint_allowance(F.min_by("difficulty", "_g")).alias("allowance"))
+    part = ["session_id", "attempt", "_seg"]
+    per_part = rows.groupBy(*part).agg(F.sum("_useful").alias("_u"))
+    earlier = per_part.select(*part, F.coalesce(F.sum("_u").over(_prior(key, "_seg")),
+                                                F.lit(0)).alias("_u_in"))
+    upto = Window.partitionBy(*part).orderBy("_g").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    used = F.col("_u_in") + F.sum("_useful").over(upto)
+    return (rows.join(earlier, part).join(first, key)
+            .withColumn("_used", used)
+            .withColumn("granted", (F.col("_useful") == 1) & (F.col("_used") <= F.col("allowance")))
+            .withColumn("hints_left", (F.col("allowance") - F.least("_used", "allowance")).cast("int"))
+            .drop("_useful", "_used", "_u_in", "_g", "_seg"))
+
+
 def attempt_progress(graded: DataFrame) -> DataFrame:
     """Per attempt: levels passed in an unbroken run from level 1 and the status.
 

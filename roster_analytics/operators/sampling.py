@@ -76,7 +76,7 @@ def draw_questions(sessions: DataFrame, maxima: DataFrame, sizes: DataFrame, lad
     drawn = (draw_positions(attempts, seed, levels)
              .select("session_id", "attempt", "difficulty", F.posexplode("_picks").alias("_i", "_pick"))
              .select("session_id", "attempt", "difficulty", (F.col("_i") + 1).alias("level"),
-                     (F.col("_pick") + 1).cast("int").alias("position")))
+                     (F.col("_pick") + 1).alias("position")))
     players = numbered_players(maxima).select("position", "player_name")
     lad = F.broadcast(ladder.select("difficulty", "level", "min_seasons"))
     return (drawn.join(players, "position", "left").join(lad, ["difficulty", "level"])
@@ -104,7 +104,7 @@ def daily_challenge(maxima: DataFrame, sizes: DataFrame, seed: int, challenge_da
     day = F.lit(challenge_date).cast("date")
     h = draw_hash(F.lit(int(seed)), day.cast("string"), F.col("difficulty"), F.col("level"))
     picks = (sizes.where(F.col("pool_size") > 0)
-             .select("difficulty", "level", (F.pmod(h, F.col("pool_size")) + 1).cast("int").alias("position")))
+             .select("difficulty", "level", (F.pmod(h, F.col("pool_size")) + 1).alias("position")))
     players = numbered_players(maxima).select("position", "player_name")
     return (picks.join(players, "position")
             .select(day.alias("challenge_date"), "difficulty", F.col("level").cast("int"), "player_name"))

@@ -78,7 +78,7 @@ def eligible_players(df: DataFrame, n: int = 17, competition: str = COMPETITION)
     names = (with_min_seasons(in_competition(df, competition), n)
              .where(F.col("player_name").isNotNull())
              .select("player_name").distinct())
-    return with_position(names, ["player_name"]).select("player_name", "position")
+    return with_position(names, ["player_name"]).select("player_name", F.col("position").cast("int"))
 
 
 def player_team_pairs(df: DataFrame, competition: str = COMPETITION) -> DataFrame:
@@ -142,7 +142,7 @@ def modal_seasons(df: DataFrame, competition: str = COMPETITION) -> DataFrame:
 def team_domain(df: DataFrame) -> DataFrame:
     """Every club over all competitions, numbered in display (code point) order."""
     teams = df.where(F.col("team_name").isNotNull()).select("team_name").distinct()
-    return with_position(teams, ["team_name"]).select("team_name", "position")
+    return with_position(teams, ["team_name"]).select("team_name", F.col("position").cast("int"))
 
 
 def sorted_names(df: DataFrame, column: str) -> DataFrame:

@@ -441,10 +441,11 @@ def submission_eligibility_audit(spark: SparkSession, data_dir: str,
             .join(maxima, "player_name", "left"))
     eligible = F.coalesce(F.col("difficulty").isin(*DIFFICULTIES) & (F.col("max_seasons") >= F.col("min_seasons")),
                           F.lit(False))
-    same_player = Window.partitionBy("session_id", "attempt", "player_name")
-    repeated = F.size(F.collect_set("level").over(same_player)) > 1
-    return rows.select("submission_id", "session_id", "attempt", "level", "difficulty",
-                       eligible.alias("eligible"), repeated.alias("repeated_player"))
+    levels = (subs.groupBy("session_id", "attempt", "player_name")
+              .agg((F.count_distinct("level") > 1).alias("repeated_player")))
+    return (rows.join(levels, ["session_id", "attempt", "player_name"])
+            .select("submission_id", "session_id", "attempt", "level", "difficulty",
+                    eligible.alias("eligible"), "repeated_player"))
 
 
 def remaining_candidates(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roster_analytics.operators import grading, progress
 from roster_analytics.plans import quiz_play as jobs
 
-from .conftest import assert_matches_sql
+from .conftest import assert_matches_sql, spark_rows
 
 SQL_CASES = [
     (jobs.grade_submissions, jobs.GRADE_SUBMISSIONS_SQL),
@@ -148,6 +148,15 @@ def test_event_log_golden(spark):
     assert got == {e: (a, g, h) for e, _, _, _, a, g, h in LOG}
 
 
+@pytest.mark.parametrize("segment_events", [3, 7])
+def test_segmented_scans_equal_session_windows(spark, odd_dir, segment_events):
+    log = spark.read.parquet(f"{odd_dir}/play_log.parquet")
+    cols = ["event_id", "session_id", "attempt", "difficulty", "granted", "hints_left"]
+    reference = progress.hint_ledger_by_session(progress.assign_attempts_by_session(log)).select(*cols)
+    segmented = progress.hint_ledger(progress.assign_attempts(log, segment_events)).select(*cols)
+    assert spark_rows(segmented) == spark_rows(reference)
+
+
 PROGRESS_CASES = [
     ([(lvl, ["Atlas", "Lyra"]) for lvl in range(1, 11)], 10, "completed"),
     ([(1, ["Atlas", "Lyra"]), (2, ["Atlas", "Lyra"]), (3, ["Atlas", "Vega"]), (4, ["Atlas", "Lyra"])], 2, "failed"),
