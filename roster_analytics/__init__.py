@@ -10,7 +10,16 @@ Every operator is a function from DataFrames to DataFrames.  Job functions in
 the result of one job.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["COMPETITION"]
 
+# Python functions that run on executors (pandas UDFs, per-key state
+# functions) are shipped inside the task, so jobs also work where the package
+# is installed on the driver only.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The competition the quiz is played on unless a job is told otherwise.
 COMPETITION = "Champions League"

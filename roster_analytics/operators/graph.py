@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 
 MAX_ITERATIONS = 200
+# Nodes per partition of the static per-node tables in iterative jobs.
+NODES_PER_PARTITION = 50_000
 
 
 def club_components(feed: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def player_separation(feed: DataFrame, source: int | None = None) -> DataFrame:
 
 
 def walk_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
-              steps_per_check: int = 10) -> DataFrame:
+              steps_per_check: int = 5) -> DataFrame:
     """Stationary distribution of a damped random walk over weighted edges (PageRank).
 
     ``nodes`` has ``team_name``; ``edges`` has ``from_team, to_team, weight``.
@@ -107,14 +109,15 @@ def walk_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     of the solution; as ``y >= 1`` the ranks' relative error is at most twice
     that.  Iteration stops once this bound is below ``tolerance``.
 
-    The static tables are hash-partitioned on the club once, with the same
-    partition count as every step's output, so each step's joins reuse that
-    partitioning and only the aggregation by destination club shuffles.
+    The static tables are hash-partitioned on the club once, into a number
+    of partitions that grows with the node count (``NODES_PER_PARTITION``),
+    so small graphs do not pay for hundreds of near-empty tasks per step.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     out = edges.groupBy("from_team").agg(F.sum("weight").alias("_out"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_nodes = nodes.select("team_name").distinct().count()
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_nodes // NODES_PER_PARTITION + 1))
     moves = (edges.join(out, "from_team")
              .select("from_team", "to_team", (F.col("weight") / F.col("_out")).alias("_p"))
              .repartition(parts, "from_team").checkpoint())
@@ -123,7 +126,10 @@ def walk_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     for _ in range(MAX_ITERATIONS // steps_per_check):
         x = y
         for _ in range(steps_per_check):
+            # The one exchange of a step: by destination club, into ``parts``
+            # partitions, which the aggregation and both joins then reuse.
             flow = (moves.join(x.select(F.col("team_name").alias("from_team"), "y"), "from_team")
+                    .repartition(parts, "to_team")
                     .groupBy(F.col("to_team").alias("team_name")).agg(F.sum(F.col("y") * F.col("_p")).alias("_in")))
             x = (nodes.join(flow, "team_name", "left")
                  .select("team_name", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("y")))

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from .ordering import with_position
 
 ANSWER_FEATURES = ["level", "n_teams", "number_of_seasons", "is_easy", "is_normal"]
-TIGHT = {"maxIter": 1000, "tol": 1e-12, "elasticNetParam": 0.0, "standardization": False}
+# Convergence settings: tight enough that fitted values are far inside 0.1% of the optimum.
+TIGHT = {"maxIter": 1000, "tol": 1e-9, "elasticNetParam": 0.0, "standardization": False}
 
 
 def answer_model_rows(training: DataFrame) -> DataFrame:
