@@ -100,3 +100,27 @@ def competition_overlap(feed: DataFrame) -> DataFrame:
     sets = (feed.where(~F.col("is_qualifier")).groupBy("player_id")
             .agg(F.array_sort(F.collect_set("competition_name")).alias("competitions")))
     return sets.groupBy("competitions").agg(F.count(F.lit(1)).alias("players"))
+
+
+def club_squad_turnover(feed: DataFrame) -> DataFrame:
+    """Per club and season: squad size, players kept from the previous season and turnover.
+
+    A squad is every player id with a latest delivery for the club in the
+    season, in any competition.  ``returning`` counts squad members who also
+    played for the club the season before; ``turnover`` is the share of new
+    players, null when the club has no squad in the previous season.  The
+    previous season is matched by an equi-join on (club, season + 1, player).
+    """
+    squad = (current_appearances(feed).where(F.col("team_name").isNotNull() & F.col("season").isNotNull())
+             .select("team_name", "season", "player_id").distinct())
+    before = squad.select("team_name", (F.col("season") + 1).alias("season"), "player_id", F.lit(1).alias("_kept"))
+    sizes = squad.groupBy("team_name", "season").agg(F.count(F.lit(1)).alias("players"))
+    previous = sizes.select("team_name", (F.col("season") + 1).alias("season"),
+                            F.col("players").alias("previous_players"))
+    kept = (squad.join(before, ["team_name", "season", "player_id"], "left")
+            .groupBy("team_name", "season").agg(F.count("_kept").alias("returning")))
+    return (sizes.join(kept, ["team_name", "season"]).join(previous, ["team_name", "season"], "left")
+            .select("team_name", "season", "players", "previous_players", "returning",
+                    (F.col("players") - F.col("returning")).alias("new_players"),
+                    F.when(F.col("previous_players").isNotNull(),
+                           (F.col("players") - F.col("returning")) / F.col("players")).alias("turnover")))

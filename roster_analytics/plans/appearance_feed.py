@@ -185,6 +185,24 @@ WITH sets AS (
 )
 SELECT competitions, count(*) AS players FROM sets GROUP BY competitions"""
 
+CLUB_SQUAD_TURNOVER_SQL = "WITH " + CURRENT_CTE + """,
+squad AS (
+  SELECT DISTINCT team_name, season, player_id FROM current
+  WHERE team_name IS NOT NULL AND season IS NOT NULL
+), sizes AS (
+  SELECT team_name, season, count(*) AS players FROM squad GROUP BY team_name, season
+), kept AS (
+  SELECT a.team_name, a.season, count(b.player_id) AS n_kept
+  FROM squad a LEFT JOIN squad b
+    ON a.team_name = b.team_name AND a.player_id = b.player_id AND b.season = a.season - 1
+  GROUP BY a.team_name, a.season
+)
+SELECT s.team_name, s.season, s.players, p.players AS previous_players, k.n_kept AS "returning",
+       s.players - k.n_kept AS new_players,
+       CASE WHEN p.players IS NOT NULL THEN (s.players - k.n_kept) / s.players END AS turnover
+FROM sizes s JOIN kept k USING (team_name, season)
+LEFT JOIN sizes p ON p.team_name = s.team_name AND p.season = s.season - 1"""
+
 LOAD_APPEARANCE_FEED_SQL = """
 SELECT DISTINCT * FROM match_appearances
 WHERE raw_name IS NOT NULL AND team_name IS NOT NULL AND game_date IS NOT NULL AND season IS NOT NULL"""
@@ -262,6 +280,11 @@ def namesake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.namesake_report(tables.feed(spark, data_dir))
 
 
+def club_squad_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squad size, returning players and turnover per club and season."""
+    return careers.club_squad_turnover(tables.feed(spark, data_dir))
+
+
 def competition_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players per combination of competitions."""
     return careers.competition_overlap(tables.feed(spark, data_dir))

@@ -28,6 +28,7 @@ SQL_CASES = [
     (jobs.season_rosters, jobs.SEASON_ROSTERS_SQL),
     (jobs.namesake_report, jobs.NAMESAKE_REPORT_SQL),
     (jobs.competition_overlap, jobs.COMPETITION_OVERLAP_SQL),
+    (jobs.club_squad_turnover, jobs.CLUB_SQUAD_TURNOVER_SQL),
     (jobs.build_quiz_sheet, jobs.BUILD_QUIZ_SHEET_SQL),
     (jobs.load_appearance_feed, jobs.LOAD_APPEARANCE_FEED_SQL),
 ]
