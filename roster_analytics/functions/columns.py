@@ -72,6 +72,17 @@ def verdict(selection: str | Column, teams: str | Column) -> Column:
             .otherwise(F.lit("wrong")))
 
 
+def reveal_team(missing: str | Column, request_id: str | Column, seed: int) -> Column:
+    """One club of ``missing`` chosen uniformly and reproducibly; null when none is missing.
+
+    Each candidate gets a seeded hash of (seed, request, club) and the
+    smallest wins, so every missing club is equally likely.
+    """
+    return F.array_min(F.transform(
+        col(missing), lambda t: F.struct(draw_hash(F.lit(int(seed)), col(request_id), t).alias("h"),
+                                         t.alias("team"))))["team"]
+
+
 def hint_allowance(difficulty: str | Column) -> Column:
     """Hints per attempt for a difficulty; 0 for null or unknown values."""
     mapping = F.create_map(*[F.lit(x) for kv in HINT_ALLOWANCE.items() for x in kv])

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import (draw_hash, matched_teams, missing_teams, normalised_selection,
+from ..functions.columns import (matched_teams, missing_teams, normalised_selection, reveal_team,
                                  verdict, wrong_teams)
 
 GRADED_COLUMNS = ["submission_id", "session_id", "attempt", "level", "player_name", "ts",
@@ -70,9 +70,7 @@ def apply_hints(requests: DataFrame, key: DataFrame, seed: int = 0) -> DataFrame
     hints = F.coalesce(F.col("hints_left"), F.lit(0))
     missing = missing_teams("_sel", "_teams")
     granted = F.col("_teams").isNotNull() & (hints > 0) & (F.size(missing) > 0)
-    pick = F.array_min(F.transform(
-        missing, lambda t: F.struct(draw_hash(F.lit(int(seed)), F.col("request_id"), t).alias("h"),
-                                    t.alias("team"))))["team"]
+    pick = reveal_team(missing, "request_id", seed)
     out = (rows
            .withColumn("granted", F.coalesce(granted, F.lit(False)))
            .withColumn("revealed_team", F.when(F.col("granted"), pick))

@@ -85,6 +85,12 @@ def draw_questions(sessions: DataFrame, maxima: DataFrame, sizes: DataFrame, lad
                     "player_name", "teams", "n_teams", "number_of_seasons"))
 
 
+def exclude_used(candidates: DataFrame, used: DataFrame) -> DataFrame:
+    """Drop candidates already drawn in the same attempt (players may repeat across attempts)."""
+    keys = ["session_id", "attempt", "player_name"]
+    return candidates.join(used.select(*keys).distinct(), keys, "left_anti")
+
+
 def draw_player(candidates: DataFrame, keys: Sequence[str], seed: int, salt: Sequence[Column] = ()) -> DataFrame:
     """One uniformly drawn ``player_name`` per group of ``keys`` (smallest seeded hash).
 

@@ -157,3 +157,33 @@ def test_question_text(spark, small_dir):
             assert str(q.number_of_seasons) in t.prompt
         word = " team " if q.n_teams == 1 else " teams "
         assert word in t.prompt
+
+
+def test_draw_player_uniform_per_group(spark):
+    # Made-up candidates: four groups of 500 players each.
+    wide = spark.range(2000).select((F.col("id") % 4).alias("grp"),
+                                    F.concat(F.lit("P"), F.col("id")).alias("player_name"))
+    per_group = Counter()
+    halves = Counter()
+    for seed in range(200):
+        for r in sampling.draw_player(wide, ["grp"], seed).collect():
+            per_group[r.grp] += 1
+            halves[int(r.player_name[1:]) < 1000] += 1
+    assert per_group == {0: 200, 1: 200, 2: 200, 3: 200}
+    # Each pick is uniform within its group, so about half land in the lower half of ids.
+    assert 330 < halves[True] < 470
+    first = spark_rows(sampling.draw_player(wide, ["grp"], 5))
+    assert spark_rows(sampling.draw_player(wide.repartition(7), ["grp"], 5)) == first
+
+
+def test_exclude_used_is_per_attempt(spark):
+    cand = spark.createDataFrame([(1, 1, "A"), (1, 1, "B"), (1, 2, "A"), (2, 1, "A")],
+                                 "session_id long, attempt int, player_name string")
+    used = spark.createDataFrame([(1, 1, "A"), (1, 1, "A")], "session_id long, attempt int, player_name string")
+    assert spark_rows(sampling.exclude_used(cand, used)) == [(1, 1, "B"), (1, 2, "A"), (2, 1, "A")]
+
+
+def test_sorted_names_code_point_order(spark):
+    df = spark.createDataFrame([("Étoile",), ("alpha",), ("Zeta",), (None,), ("Atlas",)], "team_name string")
+    got = [r.team_name for r in sheet.sorted_names(df, "team_name").collect()]
+    assert got == ["Atlas", "Zeta", "alpha", "Étoile", None]
