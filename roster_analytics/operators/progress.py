@@ -14,9 +14,10 @@ Progress of an attempt is the unbroken run of levels from level 1 whose latest
 submission is correct.
 
 These are prefix scans in event order, and a window over a whole session
-would put one session's events into one task.  :func:`assign_attempts` and
-:func:`hint_ledger` therefore cut the ordered log into segments of at most
-``segment_events`` events: events are numbered globally in
+puts one session's events into one task.  That is fine for ordinary
+sessions, so :func:`assign_attempts` first counts events per session; only
+sessions longer than ``segment_events`` are cut into segments of at most
+that many events: their events are numbered globally in
 ``(session_id, ts, event_id)`` order with the distributed position operator,
 each (session, segment) piece is scanned on its own, and what crosses a piece
 boundary (difficulty in force, previous kind, attempts started and hints
@@ -46,7 +47,12 @@ def distinct_events(log: DataFrame) -> DataFrame:
 
 def assign_attempts_by_session(log: DataFrame) -> DataFrame:
     """Add ``attempt`` and the ``difficulty`` in force to every distinct event (one window per session)."""
-    ev = distinct_events(log).withColumnRenamed("difficulty", "chosen")
+    return _attempts_window(distinct_events(log))
+
+
+def _attempts_window(ev: DataFrame) -> DataFrame:
+    """Attempts of already distinct events, one window per session."""
+    ev = ev.withColumnRenamed("difficulty", "chosen")
     order = Window.partitionBy("session_id").orderBy("ts", "event_id")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -95,14 +101,9 @@ def _prior(keys: list[str], order: str):
             .rowsBetween(Window.unboundedPreceding, -1))
 
 
-def assign_attempts(log: DataFrame, segment_events: int = SEGMENT_EVENTS) -> DataFrame:
-    """Add ``attempt`` and the ``difficulty`` in force to every distinct event.
-
-    Same result as :func:`assign_attempts_by_session`, computed piece by
-    piece so that no task holds more than ``segment_events`` events of one
-    session.  Keeps ``_g`` (global event order) and ``_seg`` for the ledger.
-    """
-    ev = _pieces(distinct_events(log).withColumnRenamed("difficulty", "chosen"), segment_events)
+def _assign_attempts_segmented(ev: DataFrame, segment_events: int) -> DataFrame:
+    """Attempts of distinct events computed piece by piece (see the module notes)."""
+    ev = _pieces(ev.withColumnRenamed("difficulty", "chosen"), segment_events)
     piece = ["session_id", "_seg"]
     w = Window.partitionBy(*piece).orderBy("_g")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -136,8 +137,8 @@ def assign_attempts(log: DataFrame, segment_events: int = SEGMENT_EVENTS) -> Dat
                     "_g", "_seg"))
 
 
-def hint_ledger(attempts: DataFrame) -> DataFrame:
-    """Add ``allowance``, ``granted`` and ``hints_left`` to events from :func:`assign_attempts`.
+def _hint_ledger_segmented(attempts: DataFrame) -> DataFrame:
+    """Hint budget of events carrying ``_g`` and ``_seg``, computed piece by piece.
 
     The allowance comes from the difficulty at the attempt's first event
     (``min_by`` over the attempt, combinable map-side); hints used so far are
@@ -161,6 +162,41 @@ def hint_ledger(attempts: DataFrame) -> DataFrame:
             .drop("_useful", "_used", "_u_in", "_g", "_seg"))
 
 
+ATTEMPT_COLUMNS = ["event_id", "session_id", "ts", "kind", "n_missing", "received_at", "difficulty", "attempt"]
+
+
+def assign_attempts(log: DataFrame, segment_events: int = SEGMENT_EVENTS) -> DataFrame:
+    """Add ``attempt`` and the ``difficulty`` in force to every distinct event.
+
+    One aggregation finds sessions with more than ``segment_events`` events.
+    When there are none, every session is scanned by its own window; otherwise
+    only the long sessions are scanned piece by piece (columns ``_g`` and
+    ``_seg`` mark their rows) and the two parts are combined.
+    """
+    ev = distinct_events(log)
+    long_ids = (ev.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > F.lit(int(segment_events))).select("session_id"))
+    if long_ids.isEmpty():
+        return _attempts_window(ev).select(*ATTEMPT_COLUMNS)
+    short = (_attempts_window(ev.join(long_ids, "session_id", "left_anti"))
+             .select(*ATTEMPT_COLUMNS, F.lit(None).cast("long").alias("_g"), F.lit(None).cast("long").alias("_seg")))
+    long = _assign_attempts_segmented(ev.join(long_ids, "session_id", "left_semi"), segment_events)
+    return short.unionByName(long)
+
+
+def hint_ledger(attempts: DataFrame) -> DataFrame:
+    """Add ``allowance``, ``granted`` and ``hints_left`` to events from :func:`assign_attempts`.
+
+    Rows of long sessions (marked with ``_seg``) use the segmented scan, all
+    others one window per attempt.
+    """
+    if "_seg" not in attempts.columns:
+        return hint_ledger_by_session(attempts)
+    short = hint_ledger_by_session(attempts.where(F.col("_seg").isNull()).drop("_g", "_seg"))
+    long = _hint_ledger_segmented(attempts.where(F.col("_seg").isNotNull()))
+    return short.unionByName(long.select(*short.columns))
+
+
 def attempt_progress(graded: DataFrame) -> DataFrame:
     """Per attempt: levels passed in an unbroken run from level 1 and the status.
 
