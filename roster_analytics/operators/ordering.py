@@ -37,9 +37,12 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _as_cols(order)
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # from the data (small inputs are not spread over hundreds of tasks).
+    ranged = (df.repartitionByRange(num_partitions, *order_cols) if num_partitions
+              else df.repartitionByRange(*order_cols))
+    ranged = ranged.sortWithinPartitions(*order_cols).checkpoint(eager=True)
     pid = F.spark_partition_id()
     local = (ranged
              .withColumn("_pid", pid)
