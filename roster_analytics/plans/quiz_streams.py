@@ -8,7 +8,6 @@ resumes from the checkpoint and processes only files that arrived since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import COMPETITION
 from ..operators import grading, sheet
@@ -95,7 +94,7 @@ def daily_activity_stream(spark: SparkSession, data_dir: str, store_dir: str | N
     root, store = _setup(spark, "daily_activity_stream", store_dir)
     key = _stored_key(spark, data_dir, store, competition)
     subs = read_stream(spark, data_dir, "answer_submissions", max_files_per_trigger)
-    _run(queries.daily_activity_stream(subs, key, f"{root}/graded", store, "daily_activity",
+    _run(queries.daily_activity_stream(subs, key, store, "daily_activity",
                                        f"{root}/_checkpoints/daily_activity", daily_counts))
     return store.read("daily_activity").drop("_version")
 
@@ -103,13 +102,12 @@ def daily_activity_stream(spark: SparkSession, data_dir: str, store_dir: str | N
 def feed_validation_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate deliveries as they arrive; valid distinct rows out, the rest to quarantine."""
-    root, _ = _setup(spark, "feed_validation_stream", store_dir)
+    root, store = _setup(spark, "feed_validation_stream", store_dir)
     feed = read_stream(spark, data_dir, "match_appearances", max_files_per_trigger)
-    _run(queries.feed_validation_stream(feed, f"{root}/valid", f"{root}/quarantine",
-                                        f"{root}/_checkpoints/validation"))
-    return spark.read.parquet(f"{root}/valid").drop("batch_id").select(*tables.feed(spark, data_dir).columns)
+    _run(queries.feed_validation_stream(feed, store, "valid", "quarantine", f"{root}/_checkpoints/validation"))
+    return store.read_batches("valid").select(*tables.feed(spark, data_dir).columns)
 
 
 def quarantined_deliveries(spark: SparkSession, store_dir: str) -> DataFrame:
     """Rows the validation stream set aside, with the first missing field."""
-    return spark.read.parquet(f"{store_dir}/quarantine").drop("batch_id").where(F.col("reason").isNotNull())
+    return TableStore(spark, store_dir).read_batches("quarantine")

@@ -107,13 +107,45 @@ class TableStore:
             merged = kept.unionByName(latest_per_key(contested, keys, order).select(*current.columns))
         return self.write(name, merged, partition_by)
 
-    def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Store one batch of an append-only log; rewriting the same batch id replaces it."""
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={int(batch_id)}")
+    def _complete_attempts(self, name: str, batch: str) -> list[str]:
+        folder = self._path(name, batch)
+        fs = self._fs(folder)
+        if not fs.exists(folder):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(folder)
+                      if s.isDirectory() and fs.exists(self._path(name, batch, s.getPath().getName(), "_SUCCESS")))
+
+    def write_batch(self, name: str, df: DataFrame, batch_id: int,
+                    partition_by: Sequence[str] | None = None) -> bool:
+        """Store batch ``batch_id`` of an append-only log once.
+
+        Each write goes to a new ``attempt=`` folder; a batch that already has
+        a complete attempt is not written again (returns ``False``), so a
+        replayed batch changes nothing and nothing is ever deleted.
+        """
+        batch = f"batch_id={int(batch_id)}"
+        if self._complete_attempts(name, batch):
+            return False
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}/{batch}/attempt={uuid.uuid4().hex}")
+        return True
 
     def read_batches(self, name: str) -> DataFrame | None:
-        """All stored batches of an append-only log (without the batch id)."""
+        """All stored batches of an append-only log: one complete attempt per batch."""
         folder = self._path(name)
-        if not self._fs(folder).exists(folder):
+        fs = self._fs(folder)
+        if not fs.exists(folder):
+            return None
+        paths = []
+        for status in fs.listStatus(folder):
+            batch = status.getPath().getName()
+            if status.isDirectory() and batch.startswith("batch_id="):
+                done = self._complete_attempts(name, batch)
+                if done:
+                    paths.append(f"{self.root}/{name}/{batch}/{done[0]}")
+        if not paths:
             return None
-        return self.spark.read.parquet(f"{self.root}/{name}").drop("batch_id")
+        return (self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
+                .drop("batch_id", "attempt"))

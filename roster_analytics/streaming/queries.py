@@ -5,8 +5,8 @@ folder, and returns the running :class:`StreamingQuery`.  Restarting with the
 same checkpoint resumes where the last committed micro-batch ended, with
 state intact.  Sinks are exactly-once: either Spark's file sink (its metadata
 log lists only committed files) or ``foreachBatch`` writes that are idempotent
-for a batch id (keyed merges into a :class:`TableStore`, or overwriting the
-batch's own folder), so a batch replayed after a failure changes nothing.
+for a batch id (keyed merges into a :class:`TableStore`, or storing each
+batch of a log once), so a batch replayed after a failure changes nothing.
 
 Stateful operators keep per-key state in the state store; for very large
 state, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
@@ -32,10 +32,6 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
-
-
 def grade_stream(submissions: DataFrame, key: DataFrame, output: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Append one graded row per distinct submission id to a Parquet file sink.
@@ -130,37 +126,37 @@ def season_counts_stream(feed: DataFrame, store: TableStore, table: str, checkpo
     return _start(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
-def daily_activity_stream(submissions: DataFrame, key: DataFrame, graded_root: str, store: TableStore,
-                          table: str, checkpoint: str, daily_counts, trigger: dict | None = None) -> StreamingQuery:
+def daily_activity_stream(submissions: DataFrame, key: DataFrame, store: TableStore, table: str,
+                          checkpoint: str, daily_counts, trigger: dict | None = None) -> StreamingQuery:
     """Daily activity updated as submissions arrive, however late.
 
-    Each micro-batch stores its graded rows in its own folder (partitioned by
-    activity date), then recounts only the dates it touched from every stored
-    row of those dates, with distinct counts, so repeats in later batches
-    never count twice and no row is too late.
+    Each micro-batch stores its graded rows once in the ``<table>_graded`` log
+    (partitioned by activity date), then recounts only the dates it touched
+    from every stored row of those dates after removing repeated submissions,
+    so repeats in later batches never count twice and no row is too late.
     """
     graded = grading.grade_rows(submissions, key).select(
         *grading.GRADED_COLUMNS, F.to_date("ts").alias("activity_date"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("activity_date").parquet(_batch_folder(graded_root, batch_id))
+        store.write_batch(f"{table}_graded", batch, batch_id, partition_by=["activity_date"])
         days = [r[0] for r in batch.select("activity_date").distinct().collect()]
         if not days:
             return
-        stored = (batch.sparkSession.read.parquet(graded_root).where(F.col("activity_date").isin(days))
-                  .drop("batch_id").dropDuplicates(["submission_id"]))
+        stored = (store.read_batches(f"{table}_graded").where(F.col("activity_date").isin(days))
+                  .dropDuplicates(["submission_id"]))
         counts = daily_counts(stored).withColumn("_version", F.lit(batch_id))
         store.merge(table, counts, ["activity_date"], ["_version"])
     return _start(graded.writeStream.foreachBatch(publish), checkpoint, trigger)
 
 
-def feed_validation_stream(feed: DataFrame, valid_root: str, quarantine_root: str, checkpoint: str,
+def feed_validation_stream(feed: DataFrame, store: TableStore, valid: str, quarantine: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Route valid distinct deliveries and quarantined rows to their own sinks.
+    """Route valid distinct deliveries and quarantined rows to their own logs in ``store``.
 
     Deduplication on ``(appearance_id, loaded_at)`` (identical copies) is
-    stateful, so a repeat arriving in a later batch is dropped.  Each batch
-    overwrites only its own folder, so a replayed batch writes the same rows.
+    stateful, so a repeat arriving in a later batch is dropped.  Each batch is
+    stored once per log, so a replayed batch adds nothing.
     """
     reason = F.lit(None).cast("string")
     for field in reversed(feed_ops.REQUIRED_FIELDS):
@@ -169,9 +165,7 @@ def feed_validation_stream(feed: DataFrame, valid_root: str, quarantine_root: st
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-            _batch_folder(valid_root, batch_id))
-        batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            _batch_folder(quarantine_root, batch_id))
+        store.write_batch(valid, batch.where(F.col("reason").isNull()).drop("reason"), batch_id)
+        store.write_batch(quarantine, batch.where(F.col("reason").isNotNull()), batch_id)
         batch.unpersist()
     return _start(marked.writeStream.foreachBatch(route), checkpoint, trigger)

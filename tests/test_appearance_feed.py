@@ -147,3 +147,12 @@ def test_current_is_batch_order_independent(spark, odd_dir):
 def test_labels_cover_sheet_players(spark, small_dir):
     sheet = jobs.build_quiz_sheet(spark, small_dir, store_dir=tempfile.mkdtemp(prefix="sheet-"))
     assert sheet.where(F.col("player_name").isNull()).count() == 0
+
+
+def test_batch_log_writes_each_batch_once(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="batch-log-"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    assert store.write_batch("log", rows, 0)
+    assert not store.write_batch("log", rows.limit(1), 0)
+    assert store.write_batch("log", rows.limit(1), 1)
+    assert sorted(store.read_batches("log").collect()) == [(1, "a"), (1, "a"), (2, "b")]
