@@ -152,9 +152,9 @@ def test_event_log_golden(spark):
 def test_segmented_scans_equal_session_windows(spark, odd_dir, segment_events):
     log = spark.read.parquet(f"{odd_dir}/play_log.parquet")
     cols = ["event_id", "session_id", "attempt", "difficulty", "granted", "hints_left"]
-    reference = progress.hint_ledger_by_session(progress.assign_attempts_by_session(log)).select(*cols)
+    expected = progress.hint_ledger_by_session(progress.assign_attempts_by_session(log)).select(*cols)
     segmented = progress.hint_ledger(progress.assign_attempts(log, segment_events)).select(*cols)
-    assert spark_rows(segmented) == spark_rows(reference)
+    assert spark_rows(segmented) == spark_rows(expected)
 
 
 PROGRESS_CASES = [
