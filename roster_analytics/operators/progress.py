@@ -23,8 +23,8 @@ each (session, segment) piece is scanned on its own, and what crosses a piece
 boundary (difficulty in force, previous kind, attempts started and hints
 used so far) is carried through small per-piece summaries.  A session of any
 length is thus spread over many tasks.  ``assign_attempts_by_session`` and
-``hint_ledger_by_session`` are the plain per-session windows, kept as the
-plain computation the segmented scans are tested against.
+``hint_ledger_by_session`` are the plain per-session windows, used for
+ordinary sessions and as the baseline the segmented scans are tested against.
 """
 
 from __future__ import annotations
