@@ -90,7 +90,7 @@ def player_separation(feed: DataFrame, source: int | None = None) -> DataFrame:
     return reached.select("player_id", F.col("hops").cast("int"))
 
 
-def walk_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
+def walk_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
               steps_per_check: int = 5) -> DataFrame:
     """Stationary distribution of a damped random walk over weighted edges (PageRank).
 

@@ -23,6 +23,15 @@ from pyspark.sql import types as T
 from .ordering import with_position
 
 ANSWER_FEATURES = ["level", "n_teams", "number_of_seasons", "is_easy", "is_normal"]
+# Training rows per partition: each optimiser iteration runs one task per
+# partition, so tiny partitions cost more in scheduling than in work.
+ROWS_PER_PARTITION = 200_000
+
+
+def _fit_partitions(df: DataFrame, rows: int) -> DataFrame:
+    """Merge partitions (no shuffle) down to about ``rows / ROWS_PER_PARTITION``."""
+    cap = 4 * df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(max(1, min(cap, -(-rows // ROWS_PER_PARTITION))))
 # Convergence settings: tight enough that fitted values are far inside 0.1% of the optimum.
 TIGHT = {"maxIter": 1000, "tol": 1e-9, "elasticNetParam": 0.0, "standardization": False}
 
@@ -41,8 +50,10 @@ def answer_model_rows(training: DataFrame) -> DataFrame:
 def correct_answer_model(training: DataFrame) -> DataFrame:
     """Weights of P(correct) = logistic(w . x) over the answer features plus an intercept."""
     rows = VectorAssembler(inputCols=ANSWER_FEATURES, outputCol="features").transform(answer_model_rows(training))
+    rows = _fit_partitions(rows, training.count()).cache()
     model = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, fitIntercept=True,
                                **TIGHT).fit(rows)
+    rows.unpersist()
     weights = [("intercept", float(model.intercept))]
     weights += [(name, float(w)) for name, w in zip(ANSWER_FEATURES, model.coefficients.toArray())]
     return training.sparkSession.createDataFrame(weights, "feature string, weight double")
@@ -71,8 +82,9 @@ def player_difficulty_model(training: DataFrame) -> DataFrame:
             .select(F.col("y").cast("double"), (F.col("_s") - 1).cast("double").alias("_s"),
                     (F.col("_p") - 1).cast("double").alias("_p"), "player_name"))
     encoded = OneHotEncoder(inputCols=["_s", "_p"], outputCols=["_sv", "_pv"], dropLast=False).fit(rows).transform(rows)
-    data = VectorAssembler(inputCols=["_sv", "_pv"], outputCol="features").transform(encoded).cache()
-    n = data.count()
+    n = rows.count()
+    data = _fit_partitions(VectorAssembler(inputCols=["_sv", "_pv"], outputCol="features").transform(encoded), n)
+    data = data.cache()
     model = LogisticRegression(featuresCol="features", labelCol="y", regParam=1.0 / n, fitIntercept=False,
                                **TIGHT).fit(data)
     data.unpersist()
