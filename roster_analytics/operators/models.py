@@ -12,6 +12,7 @@ penalised), which maps the two objectives below exactly:
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -23,6 +24,9 @@ from pyspark.sql import types as T
 from .ordering import with_position
 
 ANSWER_FEATURES = ["level", "n_teams", "number_of_seasons", "is_easy", "is_normal"]
+# Player coefficients up to this many (8 bytes each) are broadcast to look up
+# difficulties; beyond it they become a DataFrame joined by index.
+BROADCAST_COEFFICIENTS = 10_000_000
 # Training rows per partition: each optimiser iteration runs one task per
 # partition, so tiny partitions cost more in scheduling than in work.
 ROWS_PER_PARTITION = 200_000
@@ -88,13 +92,17 @@ def player_difficulty_model(training: DataFrame) -> DataFrame:
     model = LogisticRegression(featuresCol="features", labelCol="y", regParam=1.0 / n, fitIntercept=False,
                                **TIGHT).fit(data)
     data.unpersist()
-    coefficients = spark.sparkContext.broadcast(model.coefficients.toArray())
-    lookup = _lookup_udf(coefficients, n_sessions, -1.0)
     stats = training.groupBy("player_name").agg(F.count(F.lit(1)).alias("responses"),
                                                 F.sum(F.col("y").cast("long")).alias("correct"))
-    return (players.join(stats, "player_name")
-            .select("player_name", lookup((F.col("_p") - 1).cast("long")).alias("difficulty"),
-                    "responses", "correct"))
+    per_player = players.join(stats, "player_name")
+    player_coefficients = model.coefficients.toArray()[n_sessions:]
+    if player_coefficients.size <= BROADCAST_COEFFICIENTS:
+        lookup = _lookup_udf(spark.sparkContext.broadcast(player_coefficients), 0, -1.0)
+        return per_player.select("player_name", lookup((F.col("_p") - 1).cast("long")).alias("difficulty"),
+                                 "responses", "correct")
+    table = spark.createDataFrame(pd.DataFrame({
+        "_p": np.arange(1, player_coefficients.size + 1, dtype="int64"), "difficulty": -player_coefficients}))
+    return per_player.join(table, "_p").select("player_name", "difficulty", "responses", "correct")
 
 
 CAREER_FEATURES = ["seasons", "clubs", "n_competitions", "games", "minutes"]
