@@ -132,9 +132,26 @@ SELECT session_id, count(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts,
        count(*) FILTER (WHERE kind = 'wrong') AS wrong,
        count(*) FILTER (WHERE kind = 'replay') AS replays,
        count(*) FILTER (WHERE granted) AS hints_granted,
-       arg_max(difficulty, (ts, event_id)) AS final_difficulty
+       arg_max_null(difficulty, (ts, event_id)) AS final_difficulty
 FROM ledger GROUP BY session_id"""
 
+ATTEMPT_SUMMARY_SQL = "WITH " + LEDGER_CTES + """,
+per_attempt AS (
+  SELECT session_id, attempt, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events,
+         count(*) FILTER (WHERE kind = 'correct') AS correct,
+         count(*) FILTER (WHERE granted) AS hints_granted,
+         arg_min_null(difficulty, (ts, event_id)) AS difficulty,
+         arg_max(kind, (ts, event_id)) AS last_kind
+  FROM ledger GROUP BY session_id, attempt
+), last_attempt AS (
+  SELECT session_id, max(attempt) AS last_attempt FROM ledger GROUP BY session_id
+)
+SELECT p.session_id, p.attempt, p.first_ts, p.last_ts, p.events, p.correct, p.hints_granted, p.difficulty,
+       CASE WHEN p.last_kind IN ('wrong', 'replay') THEN p.last_kind
+            WHEN p.attempt < l.last_attempt THEN 'difficulty_change'
+            ELSE 'open' END AS ended_by
+FROM per_attempt p JOIN last_attempt l USING (session_id)"""
+
 LEVEL_PASS_RATES_SQL = "WITH " + GRADED_CTES + """
 SELECT d.difficulty, l.level, count(*) AS reached,
        count(*) FILTER (WHERE verdict = 'correct') AS passed,
@@ -340,6 +357,31 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max_by("difficulty", F.struct("ts", "event_id")).alias("final_difficulty")))
 
 
+def attempt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per attempt of the action log: span, events, correct answers, hints and how it ended.
+
+    ``ended_by`` is ``wrong`` or ``replay`` when that is the attempt's last
+    action, ``difficulty_change`` when a later attempt of the session began
+    with a new difficulty, and ``open`` for a session's running attempt.
+    """
+    led = _ledger(spark, data_dir)
+    order = F.struct("ts", "event_id")
+    per_attempt = (led.groupBy("session_id", "attempt")
+                   .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                        F.count(F.lit(1)).alias("events"),
+                        _count_if(F.col("kind") == "correct").alias("correct"),
+                        _count_if(F.col("granted")).alias("hints_granted"),
+                        F.min_by("difficulty", order).alias("difficulty"),
+                        F.max_by("kind", order).alias("_last_kind")))
+    last = led.groupBy("session_id").agg(F.max("attempt").alias("_last_attempt"))
+    ended = (F.when(F.col("_last_kind").isin("wrong", "replay"), F.col("_last_kind"))
+             .when(F.col("attempt") < F.col("_last_attempt"), F.lit("difficulty_change"))
+             .otherwise(F.lit("open")))
+    return (per_attempt.join(last, "session_id")
+            .select("session_id", "attempt", "first_ts", "last_ts", "events", "correct", "hints_granted",
+                    "difficulty", ended.alias("ended_by")))
+
+
 def level_pass_rates(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     """How often each level of each difficulty is passed or failed."""
     latest = counted_submissions(graded_submissions(spark, data_dir, competition))

@@ -19,6 +19,7 @@ SQL_CASES = [
     (jobs.hint_ledger, jobs.HINT_LEDGER_SQL),
     (jobs.hint_usage_by_difficulty, jobs.HINT_USAGE_BY_DIFFICULTY_SQL),
     (jobs.session_summary, jobs.SESSION_SUMMARY_SQL),
+    (jobs.attempt_summary, jobs.ATTEMPT_SUMMARY_SQL),
     (jobs.level_pass_rates, jobs.LEVEL_PASS_RATES_SQL),
     (jobs.player_question_stats, jobs.PLAYER_QUESTION_STATS_SQL),
     (jobs.daily_activity, jobs.DAILY_ACTIVITY_SQL),
