@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -26,14 +27,22 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "roster_analytics",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with :data:`RECOMMENDED_CONF` applied."""
+                  shuffle_partitions: int | None = None, max_partition_bytes: str | None = None,
+                  extra: dict | None = None) -> SparkSession:
+    """Create or reuse a session with :data:`RECOMMENDED_CONF` applied.
+
+    ``shuffle_partitions`` is the starting shuffle width (adaptive execution
+    coalesces it towards 128 MB partitions); ``max_partition_bytes`` caps the
+    size of one input split, e.g. ``"256m"``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if max_partition_bytes:
+        conf["spark.sql.files.maxPartitionBytes"] = max_partition_bytes
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
