@@ -69,6 +69,7 @@ def _sheet(spark, rows):
 
 
 def test_exhausted_pool_gives_nulls_from_there_on(spark):
+    # Three players made up for the test; only two are ever eligible for Easy.
     d = dt.date(2020, 9, 1)
     sheet_df = _sheet(spark, [("Ada", "Lyra", "CL", d, 17), ("Bo", "Zeta", "CL", d, 16),
                               ("Cy", "Atlas", "CL", d, 9)])

@@ -40,6 +40,7 @@ def test_job_matches_sql(spark, request, folder, job, sql):
 
 @pytest.fixture(scope="module")
 def ada_key(spark):
+    # A one-player answer key made up for the test.
     return spark.createDataFrame([("Ada", ["Atlas", "Lyra"], 2, 17)],
                                  "player_name string, teams array<string>, n_teams int, number_of_seasons int")
 
@@ -119,8 +120,8 @@ def test_hint_reveal_is_uniform_and_reproducible(spark):
         sorted(again.select("request_id", "revealed_team").collect())
 
 
-# One session of the action log, in time order, with the expected attempt,
-# grant and hints left of every event.
+# One session of the action log, made up for the test, in time order, with the
+# expected attempt, grant and hints left of every event.
 LOG = [
     (1, "set_difficulty", "Hard", None, 1, False, 1),
     (2, "hint", None, 1, 1, True, 0),

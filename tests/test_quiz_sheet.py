@@ -39,8 +39,8 @@ def test_job_matches_sql(spark, request, folder, job, sql):
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
 
-# Hand-made appearances: threshold edges, duplicates, accents, case, nulls and
-# a player whose modal count is lower than their maximum.
+# Appearances made up for the test: threshold edges, duplicates, accents,
+# case, nulls and a player whose modal count is lower than their maximum.
 GOLDEN = [
     ("Ada", "Lyra", "CL", dt.date(2020, 9, 15), 17),
     ("Ada", "Lyra", "CL", dt.date(2020, 9, 15), 17),

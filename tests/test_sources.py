@@ -21,6 +21,7 @@ def test_read_appearances_conforms_columns(spark, small_dir):
 
 
 def test_read_appearances_renames(spark):
+    # A one-row table with other column names, made up for the test.
     folder = tempfile.mkdtemp(prefix="renamed-")
     spark.createDataFrame([("Ada", "Lyra", "CL", "2020-09-15", 17)],
                           "who string, club string, comp string, day string, n long").write.parquet(f"{folder}/t")
