@@ -45,43 +45,24 @@ def grade_stream(submissions: DataFrame, key: DataFrame, output: str, checkpoint
 
 
 def session_state_stream(log: DataFrame, store: TableStore, table: str, checkpoint: str,
-                         trigger: dict | None = None, idle_timeout_s: int | None = None) -> StreamingQuery:
+                         trigger: dict | None = None) -> StreamingQuery:
     """Attempt, difficulty and hint budget per event, recomputed per session as events arrive.
 
     Each session's distinct events live in its state; a late event re-emits
     the values of every event of its session, and the sink upserts them by
-    ``event_id`` (the newest batch wins).  ``idle_timeout_s`` drops the state
-    of sessions without new actions for that many seconds of processing time;
-    it needs a continuous trigger such as ``{"processingTime": "1 minute"}``,
-    because serving timeouts keeps a run-to-completion trigger from stopping.
+    ``event_id`` (the newest batch wins).  State is kept without expiry, so a
+    late event always finds its session.
     """
-    if idle_timeout_s and (trigger is None or "availableNow" in trigger or "once" in trigger):
-        raise ValueError("idle_timeout_s needs a continuous trigger, e.g. {'processingTime': '1 minute'}")
     events = log.select("session_id", "event_id", ntz_micros("ts").alias("ts_us"), "kind", "difficulty",
                         "n_missing")
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_s else GroupStateTimeout.NoTimeout
-    fn = state.ledger_state_fn
-    if idle_timeout_s:
-        fn = _with_idle_expiry(state.ledger_state_fn, int(idle_timeout_s * 1000))
     ledger = events.groupBy("session_id").applyInPandasWithState(
-        fn, state.LEDGER_OUTPUT, state.LEDGER_STATE, "update", timeout)
+        state.ledger_state_fn, state.LEDGER_OUTPUT, state.LEDGER_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.merge(table, batch.withColumn("_version", F.lit(batch_id)), ["event_id"], ["_version"])
     return _start(ledger.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
-def _with_idle_expiry(fn, idle_ms: int):
-    """Drop a session's state after ``idle_ms`` of processing time without new actions."""
-    def wrapped(key, batches, group_state):
-        if group_state.hasTimedOut:
-            group_state.remove()
-            return
-        yield from fn(key, batches, group_state)
-        group_state.setTimeoutDuration(idle_ms)
-    return wrapped
-
-
 def progress_stream(graded: DataFrame, store: TableStore, table: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Levels passed and status per attempt, kept current as graded submissions arrive."""
