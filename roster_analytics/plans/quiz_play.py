@@ -284,6 +284,7 @@ def _key(spark: SparkSession, data_dir: str, competition: str) -> DataFrame:
 
 
 def graded_submissions(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
+    """Every distinct recorded submission graded against the competition's answer key."""
     return grading.grade(tables.submissions(spark, data_dir), _key(spark, data_dir, competition))
 
 
