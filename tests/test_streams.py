@@ -81,3 +81,13 @@ def test_latest_date_stream(spark, odd_dir):
                 .withColumnRenamed("max(game_date)", "latest_game_date").withColumnRenamed("count(1)", "n_rows"))
     assert spark_rows(streamed.select("competition_name", "latest_game_date", "n_rows")) == \
         spark_rows(expected.select("competition_name", "latest_game_date", "n_rows"))
+
+
+def test_single_file_table_streams_whole(spark, small_dir):
+    from roster_analytics.streaming.sources import read_stream
+    folder = tempfile.mkdtemp(prefix="single-file-")
+    stream = read_stream(spark, small_dir, "play_log")
+    query = (stream.writeStream.format("parquet").option("path", f"{folder}/out")
+             .option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{folder}/out").count() == spark.read.parquet(f"{small_dir}/play_log.parquet").count()
