@@ -26,6 +26,9 @@ from roster_analytics.session import ensure_checkpoint_dir
 COUNTED = 6
 #: Sets that one task joins at a time; a larger group is cut into blocks and every two blocks are joined.
 GROUP_SETS = 2000
+#: Sets that chains of shared grams connect are joined as one group, each sent once, up to this size;
+#: beyond it each gram's sets are a group of their own.
+CLUSTER_SETS = 100_000
 
 
 def gram_sets(column: pa.Array, hasher: WordHasher, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -216,16 +219,22 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", size:
     groups = (postings.groupBy("gram").agg(F.count("*").alias("sets"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
               .where("sets > 1").groupBy("sets", "members").agg(F.min("gram").alias("gram")).select("gram", "sets"))
     candidates = postings.join(groups, "gram").checkpoint()
+    chains = connected_components(candidates.join(candidates.groupBy("gram").agg(F.min("id").alias("b")), "gram").select(F.col("id").alias("a"), "b"))
+    clusters = chains.groupBy("component").agg(F.count("*").alias("cluster_sets"))
+    in_cluster = F.expr(f"cluster_sets <= {CLUSTER_SETS}")
+    grouped = (candidates.join(chains.withColumnRenamed("node", "id"), "id").join(clusters, "component")
+               .select("id", "name", in_cluster.alias("whole"), F.when(in_cluster, F.col("component")).otherwise(F.col("gram")).alias("group"),
+                       F.when(in_cluster, F.col("cluster_sets")).otherwise(F.col("sets")).alias("sets")).distinct())
 
     wanted = candidates.select("id").distinct()
     contents = map_sets(texts.join(wanted, "id", "left_semi"), "text", size, "name bigint, grams array<bigint>",
                         lambda ids, names, grams, bounds: [signed(names), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), signed(grams))])
     # Every set of a group of several blocks goes to each pair of blocks that its own is part of.
     blocks = F.expr(f"ceil(sets / {GROUP_SETS})").cast("int")
-    dealt = (candidates.withColumn("blocks", blocks).withColumn("own", F.pmod(F.hash("id"), F.col("blocks")))
+    dealt = (grouped.withColumn("blocks", blocks).withColumn("own", F.pmod(F.hash("id"), F.col("blocks")))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .selectExpr("gram", "id", "name", "least(own, other) low", "greatest(own, other) high"))
-    links = (dealt.join(contents, "name").select("gram", "low", "high", "id", "grams").groupBy("gram", "low", "high")
+             .selectExpr("whole", "group", "id", "name", "least(own, other) low", "greatest(own, other) high"))
+    links = (dealt.join(contents, "name").select("whole", "group", "low", "high", "id", "grams").groupBy("whole", "group", "low", "high")
              .applyInArrow(join_group(threshold), "a bigint, b bigint"))
     components = connected_components(links).withColumnRenamed("node", "first_id")
     return (sets.join(members.selectExpr("name", "id first_id"), "name", "left").join(components, "first_id", "left")
