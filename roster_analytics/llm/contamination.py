@@ -22,6 +22,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Fingerprints this near are found without exception.
 RADIUS = 15
+#: Item shingles that are sent to every task (16 bytes each); more are joined by a shuffle.
+BROADCAST_SHINGLES = 1_000_000
 BLOCKS, BLOCK_BITS = 4, 16
 #: What a block of two fingerprints within the radius can differ by in the best block.
 NEAR_MASKS = [m for m in range(1 << BLOCK_BITS) if m.bit_count() <= RADIUS // BLOCKS]
@@ -72,7 +74,10 @@ def find_items(documents: DataFrame, items: DataFrame, id: str = "doc_id", item:
     # explode keeps the optimiser from computing the shingles a second time to filter out empty arrays.
     places = (texts.select("id", words_of("text").alias("words")).select("id", shingles("words").alias("grams"))
               .select("id", F.posexplode_outer("grams").alias("at", "gram")))
-    runs = (places.join(item_grams.select("gram", "length").distinct(), "gram").groupBy("id", "length")
+    sought = item_grams.select("gram", "length").distinct()
+    if sought.count() <= BROADCAST_SHINGLES:
+        sought = F.broadcast(sought)
+    runs = (places.join(sought, "gram").groupBy("id", "length")
             .agg(F.sort_array(F.collect_set("at")).alias("places"))
             .select("id", "length", F.explode(F.expr("filter(places, (at, k) -> k = 0 or places[k - 1] < at - 1)")).alias("start")))
     cuts = runs.groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("cuts"))

@@ -165,7 +165,7 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     filed = per_slice(originals, "id bigint, symbol bigint", file_windows)
     several = filed.where("symbol <> 0").groupBy("symbol").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("symbol")
     # Windows inside one long run have no symbol of their own and are always compared.
-    marked = (filed.join(several, "symbol").union(filed.where("symbol = 0")).groupBy("id").agg(F.collect_list("symbol").alias("symbols")))
+    marked = (filed.join(several, "symbol").select("id", "symbol").union(filed.where("symbol = 0")).groupBy("id").agg(F.collect_list("symbol").alias("symbols")))
     windows = per_slice(originals.join(marked, "id"), "id bigint, window bigint", compare_windows)
     earliest = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     repeats = (windows.join(earliest, "window").where("id > low").groupBy("id").agg(F.collect_list("window").alias("repeats")))
