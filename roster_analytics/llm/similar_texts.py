@@ -26,9 +26,9 @@ from roster_analytics.session import ensure_checkpoint_dir
 COUNTED = 6
 #: Sets that one task joins at a time; a larger group is cut into blocks and every two blocks are joined.
 GROUP_SETS = 2000
-#: Sets that chains of shared grams connect are joined as one group, each sent once, up to this size;
-#: beyond it each gram's sets are a group of their own.
-CLUSTER_SETS = 100_000
+#: Sets that chains of shared grams connect are joined as one group, each sent once, if one task can join them;
+#: in larger clusters each gram's sets are a group of their own.
+CLUSTER_SETS = 2000
 
 
 def gram_sets(column: pa.Array, hasher: WordHasher, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
