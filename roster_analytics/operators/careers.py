@@ -74,10 +74,9 @@ def season_rosters(feed: DataFrame) -> DataFrame:
     """Squad size, games, qualifying games and appearances per club, season and competition."""
     rows = current_appearances(feed).where(F.col("team_name").isNotNull() & F.col("season").isNotNull())
     return (rows.groupBy("team_name", "season", "competition_name")
-            .agg(F.size(F.collect_set("player_id")).cast("long").alias("players"),
-                 F.size(F.collect_set("game_id")).cast("long").alias("games"),
-                 F.size(F.collect_set(F.when(F.col("is_qualifier"), F.col("game_id")))).cast("long")
-                 .alias("qualifier_games"),
+            .agg(F.count_distinct("player_id").alias("players"),
+                 F.count_distinct("game_id").alias("games"),
+                 F.count_distinct(F.when(F.col("is_qualifier"), F.col("game_id"))).alias("qualifier_games"),
                  F.count(F.lit(1)).alias("appearances")))
 
 

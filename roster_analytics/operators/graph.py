@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
-MAX_ITERATIONS = 200
-# Nodes per partition of the static per-node tables in iterative jobs.
-NODES_PER_PARTITION = 50_000
-
 
 def club_components(feed: DataFrame) -> DataFrame:
     """Connected components of clubs linked by a shared player, labelled by their smallest club.
@@ -34,7 +30,7 @@ def club_components(feed: DataFrame) -> DataFrame:
     edges = (feed.where(~F.col("is_qualifier") & F.col("team_name").isNotNull())
              .select("player_id", "team_name").distinct().checkpoint())
     labels = edges.select("team_name").distinct().withColumn("label", F.col("team_name")).checkpoint()
-    for _ in range(MAX_ITERATIONS):
+    while True:
         player_min = (edges.join(labels, "team_name").groupBy("player_id").agg(F.min("label").alias("label")))
         club_min = (edges.join(player_min, "player_id").groupBy("team_name").agg(F.min("label").alias("hop")))
         stepped = (labels.join(club_min, "team_name", "left")
@@ -108,28 +104,18 @@ def walk_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     total change is ``c`` every ``y`` is within ``c * damping / (1 - damping)``
     of the solution; as ``y >= 1`` the ranks' relative error is at most twice
     that.  Iteration stops once this bound is below ``tolerance``.
-
-    The static tables are hash-partitioned on the club once, into a number
-    of partitions that grows with the node count (``NODES_PER_PARTITION``),
-    so small graphs do not pay for hundreds of near-empty tasks per step.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     out = edges.groupBy("from_team").agg(F.sum("weight").alias("_out"))
-    n_nodes = nodes.select("team_name").distinct().count()
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_nodes // NODES_PER_PARTITION + 1))
     moves = (edges.join(out, "from_team")
-             .select("from_team", "to_team", (F.col("weight") / F.col("_out")).alias("_p"))
-             .repartition(parts, "from_team").checkpoint())
-    nodes = nodes.select("team_name").distinct().repartition(parts, "team_name").checkpoint()
+             .select("from_team", "to_team", (F.col("weight") / F.col("_out")).alias("_p")).checkpoint())
+    nodes = nodes.select("team_name").distinct().checkpoint()
     y = nodes.select("team_name", F.lit(1.0).alias("y")).checkpoint()
-    for _ in range(MAX_ITERATIONS // steps_per_check):
+    while True:
         x = y
         for _ in range(steps_per_check):
-            # The one exchange of a step: by destination club, into ``parts``
-            # partitions, which the aggregation and both joins then reuse.
             flow = (moves.join(x.select(F.col("team_name").alias("from_team"), "y"), "from_team")
-                    .repartition(parts, "to_team")
                     .groupBy(F.col("to_team").alias("team_name")).agg(F.sum(F.col("y") * F.col("_p")).alias("_in")))
             x = (nodes.join(flow, "team_name", "left")
                  .select("team_name", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("y")))

@@ -3,39 +3,22 @@
 Logistic fits use MLlib's distributed L-BFGS with ``standardization=False``,
 so the penalty applies to the coefficients as written.  MLlib minimises the
 mean log-loss plus ``regParam / 2`` times the squared norm (intercept not
-penalised), which maps the two objectives below exactly:
+penalised), which maps the answer model's objective exactly:
 
-* answer model: mean loss + 0.005 * sum(w^2)  ->  ``regParam = 0.01``;
-* ability/difficulty model: summed loss + 0.5 * sum(a^2 + b^2)  ->
-  ``regParam = 1 / n`` with ``n`` training rows.
+mean loss + 0.005 * sum(w^2)  ->  ``regParam = 0.01``.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from .ordering import with_position
+from ..session import ensure_checkpoint_dir
 
 ANSWER_FEATURES = ["level", "n_teams", "number_of_seasons", "is_easy", "is_normal"]
-# Player coefficients up to this many (8 bytes each) are broadcast to look up
-# difficulties; beyond it they become a DataFrame joined by index.
-BROADCAST_COEFFICIENTS = 10_000_000
-# Training rows per partition: each optimiser iteration runs one task per
-# partition, so tiny partitions cost more in scheduling than in work.
-ROWS_PER_PARTITION = 200_000
-
-
-def _fit_partitions(df: DataFrame, rows: int) -> DataFrame:
-    """Merge partitions (no shuffle) down to about ``rows / ROWS_PER_PARTITION``."""
-    cap = 4 * df.sparkSession.sparkContext.defaultParallelism
-    return df.coalesce(max(1, min(cap, -(-rows // ROWS_PER_PARTITION))))
 # Convergence settings: tight enough that fitted values are far inside 0.1% of the optimum.
 TIGHT = {"maxIter": 1000, "tol": 1e-9, "elasticNetParam": 0.0, "standardization": False}
 
@@ -54,55 +37,45 @@ def answer_model_rows(training: DataFrame) -> DataFrame:
 def correct_answer_model(training: DataFrame) -> DataFrame:
     """Weights of P(correct) = logistic(w . x) over the answer features plus an intercept."""
     rows = VectorAssembler(inputCols=ANSWER_FEATURES, outputCol="features").transform(answer_model_rows(training))
-    rows = _fit_partitions(rows, training.count()).cache()
+    rows = rows.cache()
     model = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, fitIntercept=True,
                                **TIGHT).fit(rows)
     rows.unpersist()
+    if model.summary.totalIterations >= TIGHT["maxIter"]:
+        raise RuntimeError("the answer model did not converge")
     weights = [("intercept", float(model.intercept))]
     weights += [(name, float(w)) for name, w in zip(ANSWER_FEATURES, model.coefficients.toArray())]
     return training.sparkSession.createDataFrame(weights, "feature string, weight double")
 
 
-def _lookup_udf(coefficients, offset: int, sign: float):
-    """A pandas UDF reading ``sign * coefficients[offset + index]`` from a broadcast vector."""
-    @F.pandas_udf(T.DoubleType())
-    def lookup(index: pd.Series) -> pd.Series:
-        return pd.Series(sign * coefficients.value[offset + index.to_numpy()])
-    return lookup
-
-
-def player_difficulty_model(training: DataFrame) -> DataFrame:
+def player_difficulty_model(training: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Joint session ability ``a`` and player difficulty ``b`` with P(correct) = 1 / (1 + exp(b - a)).
 
-    Sessions and players are numbered with the distributed position operator
-    and one-hot encoded into one sparse vector per answer; the fitted
-    coefficients are ``a`` for sessions and ``-b`` for players.
+    Minimises the summed log-loss plus half the sum of all squares.  Sessions and
+    players take Newton steps in turn; every step is one grouped aggregation, so
+    no parameter vector ever leaves the executors.  The penalty makes the
+    objective strongly convex with constant 1, so no parameter is further from
+    the minimum than the length of the gradient, and the rounds end when that is
+    below ``tolerance``.
     """
-    spark = training.sparkSession
-    sessions = with_position(training.select("session_id").distinct(), ["session_id"], "_s")
-    players = with_position(training.select("player_name").distinct(), ["player_name"], "_p")
-    n_sessions = sessions.count()
-    rows = (training.join(sessions, "session_id").join(players, "player_name")
-            .select(F.col("y").cast("double"), (F.col("_s") - 1).cast("double").alias("_s"),
-                    (F.col("_p") - 1).cast("double").alias("_p"), "player_name"))
-    encoded = OneHotEncoder(inputCols=["_s", "_p"], outputCols=["_sv", "_pv"], dropLast=False).fit(rows).transform(rows)
-    n = rows.count()
-    data = _fit_partitions(VectorAssembler(inputCols=["_sv", "_pv"], outputCol="features").transform(encoded), n)
-    data = data.cache()
-    model = LogisticRegression(featuresCol="features", labelCol="y", regParam=1.0 / n, fitIntercept=False,
-                               **TIGHT).fit(data)
-    data.unpersist()
-    stats = training.groupBy("player_name").agg(F.count(F.lit(1)).alias("responses"),
-                                                F.sum(F.col("y").cast("long")).alias("correct"))
-    per_player = players.join(stats, "player_name")
-    player_coefficients = model.coefficients.toArray()[n_sessions:]
-    if player_coefficients.size <= BROADCAST_COEFFICIENTS:
-        lookup = _lookup_udf(spark.sparkContext.broadcast(player_coefficients), 0, -1.0)
-        return per_player.select("player_name", lookup((F.col("_p") - 1).cast("long")).alias("difficulty"),
-                                 "responses", "correct")
-    table = spark.createDataFrame(pd.DataFrame({
-        "_p": np.arange(1, player_coefficients.size + 1, dtype="int64"), "difficulty": -player_coefficients}))
-    return per_player.join(table, "_p").select("player_name", "difficulty", "responses", "correct")
+    ensure_checkpoint_dir(training.sparkSession)
+    answers = (training.groupBy("session_id", "player_name")
+               .agg(F.count("*").alias("n"), F.sum(F.col("y").cast("double")).alias("right")).checkpoint())
+    state = answers.withColumns({"a": F.lit(0.0), "b": F.lit(0.0)})
+    p = 1 / (1 + F.exp(F.col("b") - F.col("a")))
+    curve = F.sum(F.col("n") * p * (1 - p)) + 1
+    ability = F.sum(F.col("n") * p - F.col("right")) + F.first("a")
+    difficulty = F.sum(F.col("right") - F.col("n") * p) + F.first("b")
+    while True:
+        sessions = state.groupBy("session_id").agg((F.first("a") - ability / curve).alias("a"))
+        state = state.drop("a").join(sessions, "session_id")
+        players = state.groupBy("player_name").agg((F.first("b") - difficulty / curve).alias("b"))
+        state = state.drop("b").join(players, "player_name").select(*answers.columns, "a", "b").checkpoint()
+        slopes = (state.groupBy("session_id").agg(ability.alias("slope")).select("slope")
+                  .union(state.groupBy("player_name").agg(difficulty.alias("slope")).select("slope")))
+        if slopes.agg(F.coalesce(F.sum(F.col("slope") ** 2), F.lit(0.0))).first()[0] < tolerance ** 2:
+            return state.groupBy("player_name").agg(
+                F.first("b").alias("difficulty"), F.sum("n").alias("responses"), F.sum("right").cast("long").alias("correct"))
 
 
 CAREER_FEATURES = ["seasons", "clubs", "n_competitions", "games", "minutes"]
@@ -110,6 +83,7 @@ CAREER_FEATURES = ["seasons", "clubs", "n_competitions", "games", "minutes"]
 
 def career_clusters(summary: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """K-means clusters of careers over log-scaled, standardised career measures."""
+    summary = summary.persist()  # scaling, clustering and the result each read it
     rows = summary.select("player_id", "seasons", "clubs", F.size("competitions").alias("n_competitions"),
                           "games", "minutes")
     logged = rows.select("player_id", *CAREER_FEATURES,

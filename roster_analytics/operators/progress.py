@@ -14,17 +14,13 @@ Progress of an attempt is the unbroken run of levels from level 1 whose latest
 submission is correct.
 
 These are prefix scans in event order, and a window over a whole session
-puts one session's events into one task.  That is fine for ordinary
-sessions, so :func:`assign_attempts` first counts events per session; only
-sessions longer than ``segment_events`` are cut into segments of at most
-that many events: their events are numbered globally in
+would put one session's events into one task.  The log is therefore cut into
+segments of at most ``segment_events`` events: events are numbered globally in
 ``(session_id, ts, event_id)`` order with the distributed position operator,
 each (session, segment) piece is scanned on its own, and what crosses a piece
 boundary (difficulty in force, previous kind, attempts started and hints
 used so far) is carried through small per-piece summaries.  A session of any
-length is thus spread over many tasks.  ``assign_attempts_by_session`` and
-``hint_ledger_by_session`` are the plain per-session windows, used for
-ordinary sessions and as the baseline the segmented scans are tested against.
+length is thus spread over many tasks.
 """
 
 from __future__ import annotations
@@ -45,51 +41,6 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
-def assign_attempts_by_session(log: DataFrame) -> DataFrame:
-    """Add ``attempt`` and the ``difficulty`` in force to every distinct event (one window per session)."""
-    return _attempts_window(distinct_events(log))
-
-
-def _attempts_window(ev: DataFrame) -> DataFrame:
-    """Attempts of already distinct events, one window per session."""
-    ev = ev.withColumnRenamed("difficulty", "chosen")
-    order = Window.partitionBy("session_id").orderBy("ts", "event_id")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    chosen = F.when(F.col("kind") == "set_difficulty", F.col("chosen"))
-    prev_kind = F.lag("kind").over(order)
-    in_force_before = F.last(chosen, ignorenulls=True).over(before)
-    changes = ((F.col("kind") == "set_difficulty") & F.col("chosen").isNotNull()
-               & in_force_before.isNotNull() & (F.col("chosen") != in_force_before))
-    boundary = F.coalesce(prev_kind.isin("wrong", "replay"), F.lit(False)) | changes
-    return (ev
-            .withColumn("difficulty", F.last(chosen, ignorenulls=True).over(upto))
-            .withColumn("_boundary", boundary.cast("int"))
-            .withColumn("attempt", (F.lit(1) + F.sum("_boundary").over(upto)).cast("int"))
-            .drop("_boundary"))
-
-
-def hint_ledger_by_session(attempts: DataFrame) -> DataFrame:
-    """Add ``allowance``, ``granted`` and ``hints_left`` to events with attempts (one window per attempt).
-
-    A useful request (``hint`` with ``n_missing > 0``) is granted while fewer
-    than ``allowance`` useful requests came before it in the attempt, so the
-    granted count so far is ``least(useful so far, allowance)``.
-    """
-    order = Window.partitionBy("session_id", "attempt").orderBy("ts", "event_id")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    useful = ((F.col("kind") == "hint") & F.coalesce(F.col("n_missing") > 0, F.lit(False))).cast("int")
-    allowance = hint_allowance(F.first("difficulty").over(upto))
-    used = F.sum("_useful").over(upto)
-    return (attempts
-            .withColumn("_useful", useful)
-            .withColumn("allowance", allowance)
-            .withColumn("_used", used)
-            .withColumn("granted", (F.col("_useful") == 1) & (F.col("_used") <= F.col("allowance")))
-            .withColumn("hints_left", (F.col("allowance") - F.least("_used", "allowance")).cast("int"))
-            .drop("_useful", "_used"))
-
-
 def _pieces(ev: DataFrame, segment_events: int) -> DataFrame:
     """Number events in global (session, ts, id) order and tag their segment ``_seg``."""
     numbered = with_position(ev, ["session_id", "ts", "event_id"], "_g")
@@ -162,39 +113,17 @@ def _hint_ledger_segmented(attempts: DataFrame) -> DataFrame:
             .drop("_useful", "_used", "_u_in", "_g", "_seg"))
 
 
-ATTEMPT_COLUMNS = ["event_id", "session_id", "ts", "kind", "n_missing", "received_at", "difficulty", "attempt"]
-
-
 def assign_attempts(log: DataFrame, segment_events: int = SEGMENT_EVENTS) -> DataFrame:
     """Add ``attempt`` and the ``difficulty`` in force to every distinct event.
 
-    One aggregation finds sessions with more than ``segment_events`` events.
-    When there are none, every session is scanned by its own window; otherwise
-    only the long sessions are scanned piece by piece (columns ``_g`` and
-    ``_seg`` mark their rows) and the two parts are combined.
+    ``_g`` and ``_seg`` carry the event's place in the ordered log to :func:`hint_ledger`.
     """
-    ev = distinct_events(log)
-    long_ids = (ev.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > F.lit(int(segment_events))).select("session_id"))
-    if long_ids.isEmpty():
-        return _attempts_window(ev).select(*ATTEMPT_COLUMNS)
-    short = (_attempts_window(ev.join(long_ids, "session_id", "left_anti"))
-             .select(*ATTEMPT_COLUMNS, F.lit(None).cast("long").alias("_g"), F.lit(None).cast("long").alias("_seg")))
-    long = _assign_attempts_segmented(ev.join(long_ids, "session_id", "left_semi"), segment_events)
-    return short.unionByName(long)
+    return _assign_attempts_segmented(distinct_events(log), segment_events)
 
 
 def hint_ledger(attempts: DataFrame) -> DataFrame:
-    """Add ``allowance``, ``granted`` and ``hints_left`` to events from :func:`assign_attempts`.
-
-    Rows of long sessions (marked with ``_seg``) use the segmented scan, all
-    others one window per attempt.
-    """
-    if "_seg" not in attempts.columns:
-        return hint_ledger_by_session(attempts)
-    short = hint_ledger_by_session(attempts.where(F.col("_seg").isNull()).drop("_g", "_seg"))
-    long = _hint_ledger_segmented(attempts.where(F.col("_seg").isNotNull()))
-    return short.unionByName(long.select(*short.columns))
+    """Add ``allowance``, ``granted`` and ``hints_left`` to events from :func:`assign_attempts`."""
+    return _hint_ledger_segmented(attempts)
 
 
 def attempt_progress(graded: DataFrame) -> DataFrame:

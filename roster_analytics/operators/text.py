@@ -18,15 +18,13 @@ def question_text(questions: DataFrame, sizes: DataFrame, competition: str = COM
     """
     shown = F.broadcast(sizes.select("difficulty", "level", "displayed"))
     q = questions.where(F.col("player_name").isNotNull()).join(shown, ["difficulty", "level"], "left")
-    heading = F.format_string("Level %d: at least %d seasons played, %d players to pick from.",
+    heading = F.format_string("Round %d | careers of %d+ seasons | pool: %d",
                               F.col("level"), F.col("min_seasons"), F.col("displayed"))
     clubs = F.when(F.col("n_teams") == 1, F.lit("team")).otherwise(F.lit("teams"))
     prompt = F.concat(
-        F.lit("Your player is "), F.col("player_name"), F.lit(", who has played "),
-        F.coalesce(F.col("number_of_seasons").cast("string"), F.lit("an unknown number of")),
-        F.lit(" season(s) in the " + competition + ". They played for "),
-        F.col("n_teams").cast("string"), F.lit(" "), clubs, F.lit(" in the " + competition + ". Name "),
-        F.when(F.col("n_teams") == 1, F.lit("it.")).otherwise(F.lit("them all.")))
+        F.col("player_name"), F.lit(" | " + competition + " seasons: "),
+        F.coalesce(F.col("number_of_seasons").cast("string"), F.lit("not recorded")),
+        F.lit(" | to find: "), F.col("n_teams").cast("string"), F.lit(" "), clubs)
     return q.select("session_id", "attempt", "level", heading.alias("heading"), prompt.alias("prompt"))
 
 
@@ -41,10 +39,10 @@ def feedback_text(graded: DataFrame) -> DataFrame:
     out_of = F.when(known, F.size("matched") + F.size("missing"))
     wrong_list = F.when(wrong, F.array_join("wrong_teams", ", "))
     completed = correct & (F.col("level") == LEVELS)
-    message = (F.when(completed, F.lit("That is correct! You have completed the quiz, congratulations."))
-               .when(correct, F.lit("That is correct!"))
+    message = (F.when(completed, F.lit("Verdict: correct. All rounds are done; this run is completed."))
+               .when(correct, F.lit("Verdict: correct. On to the next round."))
                .when(wrong, F.format_string(
-                   "Unlucky, that is incorrect. You got %d out of %d team(s) correct. Incorrect team(s): %s.",
+                   "Verdict: wrong. Found %d of %d; not in this career: %s.",
                    F.col("score"), F.col("out_of"), F.col("wrong_list"))))
     return (graded
             .withColumn("score", F.when(known, F.col("score")))

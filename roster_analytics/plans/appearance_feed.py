@@ -212,9 +212,10 @@ def _store(spark: SparkSession, job: str, store_dir: str | None) -> TableStore:
     return TableStore(spark, store_dir or new_run_dir(spark, job))
 
 
-def current_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivery of every appearance."""
-    return ops.current_appearances(tables.feed(spark, data_dir))
+def current_appearances(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the deliveries into the stored table of every appearance's latest delivery."""
+    store, feed = _store(spark, "current_appearances", store_dir), tables.feed(spark, data_dir)
+    return store.merge("current_appearances", ops.current_appearances(feed), ["appearance_id"], ["loaded_at"]).select(*feed.columns)
 
 
 def season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,6 +317,7 @@ def load_appearance_feed(spark: SparkSession, data_dir: str, store_dir: str | No
     Both outputs are written as new versions, so a rerun on the same files
     leaves the readable tables equal to the previous run's.
     """
+    tables.check_columns(spark, data_dir, "match_appearances")
     store = _store(spark, "load_appearance_feed", store_dir)
     valid, quarantine = ops.split_valid(tables.feed(spark, data_dir))
     store.write("appearance_quarantine", quarantine)

@@ -58,7 +58,7 @@ def daily_challenge_draw(spark: SparkSession, data_dir: str, seed: int = DEFAULT
 def sampled_submission_review(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                               per_difficulty: int = 100) -> DataFrame:
     """A uniform sample of submissions per difficulty for manual review."""
-    subs = grading.distinct_submissions(tables.submissions(spark, data_dir))
+    subs = tables.submissions(spark, data_dir).select("submission_id", "session_id", "attempt", "level", "player_name").distinct()
     diff = attempt_difficulty(tables.sessions(spark, data_dir)).where(F.col("difficulty").isNotNull())
     candidates = subs.join(diff, ["session_id", "attempt"]).select(
         "submission_id", "difficulty", "session_id", "level", "player_name")

@@ -308,6 +308,25 @@ def grade_submissions(spark: SparkSession, data_dir: str, competition: str = COM
     return graded_submissions(spark, data_dir, competition)
 
 
+def issued_question_grading(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
+    """Grade every submission against the player its question was about, whoever the submission names.
+
+    ``other_player`` marks answers that were given for somebody else; case and
+    outer spaces do not count.  Without a stored question the verdict is ``not_issued``.
+    """
+    key = ["session_id", "attempt", "level"]
+    questions = (tables.issued_questions(spark, data_dir).where(F.col("player_name").isNotNull())
+                 .groupBy(*key).agg(F.min("player_name").alias("issued_player")))
+    rows = (grading.distinct_submissions(tables.submissions(spark, data_dir)).withColumnRenamed("player_name", "answered_player")
+            .join(questions, key, "left").withColumn("player_name", F.col("issued_player")))
+    plain = lambda c: F.regexp_replace(F.lower(c), r"(?U)^\s+|\s+$", "")
+    return (grading.grade_rows(rows, _key(spark, data_dir, competition))
+            .withColumn("other_player", plain("issued_player") != plain("answered_player"))
+            .withColumn("verdict", F.when(F.col("issued_player").isNull(), F.lit("not_issued")).otherwise(F.col("verdict")))
+            .select("submission_id", *key, "ts", "issued_player", "answered_player", "other_player", "verdict", "matched",
+                    "wrong_teams", "missing", "score"))
+
+
 def apply_hints(spark: SparkSession, data_dir: str, seed: int = 0, competition: str = COMPETITION) -> DataFrame:
     """Serve every hint request and regrade the selection it produces."""
     served = grading.apply_hints(tables.hint_requests(spark, data_dir), _key(spark, data_dir, competition), seed)
@@ -475,7 +494,7 @@ def submission_eligibility_audit(spark: SparkSession, data_dir: str,
     Eligibility compares the player's largest season count with the level's
     threshold, so the (difficulty, level, player) pool table is never built.
     """
-    subs = grading.distinct_submissions(tables.submissions(spark, data_dir))
+    subs = tables.submissions(spark, data_dir).select("submission_id", "session_id", "attempt", "level", "player_name").distinct()
     diff = attempt_difficulty(tables.sessions(spark, data_dir))
     maxima = sheet.player_maxima(tables.quiz_sheet(spark, data_dir), competition)
     ladder = F.broadcast(level_ladder(spark))

@@ -61,12 +61,17 @@ def load_quiz_sheet(spark: SparkSession, data_dir: str, store_dir: str | None =
               .when(F.col("competition_name").isNull(), F.lit("competition_name")))
     store.write("quiz_sheet_quarantine", rows.withColumn("reason", reason).where(F.col("reason").isNotNull()))
     usable = rows.where(F.col("player_name").isNotNull() & F.col("competition_name").isNotNull())
-    stored = store.write("quiz_sheet", usable, partition_by=["competition_name"])
+    # The folder names carry a copy: read back from a path, an empty or all-digits name would change.
+    stored = store.write("quiz_sheet", usable.withColumn("competition_folder", F.col("competition_name")),
+                         partition_by=["competition_folder"])
     return stored.select(*rows.columns)
 
 
 def load_submissions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge distinct submissions into the stored table, marking invalid ones."""
+    """Merge distinct submissions into the stored table, marking invalid ones.
+
+    A rerun judges a submission anew: its session may have arrived since.
+    """
     store = _store(spark, "load_submissions", store_dir)
     subs = grading.distinct_submissions(tables.submissions(spark, data_dir))
     known = attempt_difficulty(tables.sessions(spark, data_dir)).select(
@@ -123,14 +128,13 @@ def update_answer_key(store: TableStore, batch: DataFrame, batch_id: int,
                       competition: str = COMPETITION) -> DataFrame:
     """Merge one batch of new quiz-sheet rows into the stored answer key.
 
-    The batch is appended to the stored rows (replacing an earlier copy of
-    the same batch id), then only the players it touches are recomputed from
-    all their stored rows and merged by ``player_name``; other players keep
-    their stored row.  A repeated batch recomputes the same values.
+    The batch is appended to the stored rows (a batch id that is stored
+    already is not stored again), then only the players it touches are
+    recomputed from all their stored rows and replaced; other players keep
+    their stored row.  Batches may arrive in any order and more than once.
     """
     store.write_batch("received_sheet_rows", batch, batch_id)
     touched = (sheet.in_competition(batch, competition).where(F.col("player_name").isNotNull())
                .select("player_name").distinct())
     received = store.read_batches("received_sheet_rows").join(touched, "player_name", "left_semi")
-    fresh = sheet.answer_key(received, competition).withColumn("_version", F.lit(int(batch_id)))
-    return store.merge("answer_key", fresh, ["player_name"], ["_version"]).drop("_version")
+    return store.merge("answer_key", sheet.answer_key(received, competition), ["player_name"])

@@ -70,6 +70,14 @@ PLAY_LOG = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+ISSUED_QUESTIONS = T.StructType([
+    T.StructField("session_id", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("level", T.IntegerType()),
+    T.StructField("player_name", T.StringType()),
+    T.StructField("issued_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
     "match_appearances": MATCH_APPEARANCES,
     "quiz_appearances": QUIZ_APPEARANCES,
@@ -77,4 +85,5 @@ SCHEMAS = {
     "answer_submissions": ANSWER_SUBMISSIONS,
     "hint_requests": HINT_REQUESTS,
     "play_log": PLAY_LOG,
+    "issued_questions": ISSUED_QUESTIONS,
 }

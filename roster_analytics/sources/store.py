@@ -8,9 +8,11 @@ therefore see the old or the new table, never a partial one, and a failed
 write leaves the previous version readable.  The folder name records when the
 version was built.
 
-``merge`` upserts rows by key: for keys present in the update, the row with
-the greatest order value wins among the stored row and the new ones, so
-merging the same batch twice, or older rows after newer ones, changes nothing.
+``merge`` upserts rows by key and writes nothing but those rows: reading a
+merged table picks, per key, the row with the greatest order value and, where
+these are equal, the one merged last.  Merging the same batch twice, or older
+rows after newer ones, changes nothing.  ``compact`` joins what many merges
+have left into one version.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
+# Ends of the names of versions that hold one merge, or all merges up to then.
+PART, WHOLE = "-part", "-whole"
 
 
 def _now_micros() -> int:
@@ -66,14 +70,28 @@ class TableStore:
                     found.append(entry)
         return sorted(found)
 
-    def current_path(self, name: str) -> str | None:
-        found = self.versions(name)
-        return f"{self.root}/{name}/{found[-1]}" if found else None
-
     def read(self, name: str) -> DataFrame | None:
-        """The newest complete version, or ``None`` when the table was never written."""
-        path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
+        """The newest state of a table, or ``None`` when it was never written."""
+        merged = self._merged(name)
+        if merged is not None:
+            return merged.select("row.*")
+        found = self.versions(name)
+        return self.spark.read.parquet(f"{self.root}/{name}/{found[-1]}") if found else None
+
+    def _merged(self, name: str) -> DataFrame | None:
+        """Latest row per key (``key``, ``rank``, ``row``) of a merged table; ``None`` for other tables."""
+        parts = []
+        for version in reversed(self.versions(name)):
+            if not version.endswith((PART, WHOLE)):
+                break
+            parts.append(f"{self.root}/{name}/{version}")
+            if version.endswith(WHOLE):
+                break
+        if not parts:
+            return None
+        rows = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*parts)
+        return (rows.groupBy("key").agg(F.max_by(F.struct("rank", "row"), F.struct("rank", "v")).alias("latest"))
+                .select("key", "latest.rank", "latest.row"))
 
     def built_at(self, name: str) -> dt.datetime | None:
         """Build time of the newest complete version (UTC, without zone)."""
@@ -83,29 +101,34 @@ class TableStore:
         micros = int(found[-1][len(VERSION_PREFIX):].split("-")[0])
         return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
 
+    def _new_version(self, name: str, suffix: str = "") -> str:
+        return f"{self.root}/{name}/{VERSION_PREFIX}{_now_micros():016d}-{uuid.uuid4().hex[:8]}{suffix}"
+
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Store ``df`` as a new version and return a reader of that version."""
-        version = f"{VERSION_PREFIX}{_now_micros():016d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{name}/{version}"
+        path = self._new_version(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
-    def merge(self, name: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str],
-              partition_by: Sequence[str] | None = None) -> DataFrame:
-        """Upsert ``updates`` by ``keys``; per key the greatest ``order`` wins."""
-        current = self.read(name)
-        if current is None:
-            merged = latest_per_key(updates, keys, order)
-        else:
-            updates = updates.select(*current.columns)
-            touched = updates.select(*keys).distinct()
-            kept = current.join(touched, list(keys), "left_anti")
-            contested = current.join(touched, list(keys), "left_semi").unionByName(updates)
-            merged = kept.unionByName(latest_per_key(contested, keys, order).select(*current.columns))
-        return self.write(name, merged, partition_by)
+    def merge(self, name: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+        """Upsert ``updates`` by ``keys`` and return the table.
+
+        Per key the greatest ``order`` wins, among equals the latest merge;
+        without ``order`` a merge always replaces the rows of its keys.
+        """
+        rank = F.struct(*order) if order else F.struct(F.lit(0).alias("none"))
+        (updates.select(F.struct(*keys).alias("key"), rank.alias("rank"), F.struct(*updates.columns).alias("row"))
+         .write.mode("errorifexists").parquet(self._new_version(name, PART)))
+        return self.read(name)
+
+    def compact(self, name: str) -> None:
+        """Write the current rows of a merged table as one version; later reads start there."""
+        merged = self._merged(name)
+        if merged is not None:
+            merged.write.mode("errorifexists").parquet(self._new_version(name, WHOLE))
 
     def _complete_attempts(self, name: str, batch: str) -> list[str]:
         folder = self._path(name, batch)
@@ -119,7 +142,7 @@ class TableStore:
                     partition_by: Sequence[str] | None = None) -> bool:
         """Store batch ``batch_id`` of an append-only log once.
 
-        Each write goes to a new ``attempt=`` folder; a batch that already has
+        Each write goes to a new ``write_id=`` folder; a batch that already has
         a complete attempt is not written again (returns ``False``), so a
         replayed batch changes nothing and nothing is ever deleted.
         """
@@ -129,7 +152,7 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/{batch}/attempt={uuid.uuid4().hex}")
+        writer.parquet(f"{self.root}/{name}/{batch}/write_id={uuid.uuid4().hex}")
         return True
 
     def read_batches(self, name: str) -> DataFrame | None:
@@ -148,4 +171,4 @@ class TableStore:
         if not paths:
             return None
         return (self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
-                .drop("batch_id", "attempt"))
+                .drop("batch_id", "write_id"))

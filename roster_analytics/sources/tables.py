@@ -21,6 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def check_columns(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Raise if a stored table lacks a declared column or has it with another type."""
+    found = {f.name: f.dataType for f in spark.read.parquet(table_path(data_dir, name)).schema}
+    wrong = [f.name for f in SCHEMAS[name] if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"table {name}: missing or of another type than declared: {', '.join(wrong)}")
+
+
 def quiz_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quiz_appearances")
 
@@ -41,5 +49,9 @@ def hint_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hint_requests")
 
 
+def issued_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "issued_questions")
+
+
 def play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "play_log")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roster_analytics.functions.columns import hint_allowance
 from roster_analytics.operators import grading, progress
 from roster_analytics.plans import quiz_play as jobs
+from roster_analytics.sources.schemas import SCHEMAS
 
 from .conftest import assert_matches_sql, spark_rows
 
@@ -150,11 +153,51 @@ def test_event_log_golden(spark):
     assert got == {e: (a, g, h) for e, _, _, _, a, g, h in LOG}
 
 
+def attempts_by_session(log: DataFrame) -> DataFrame:
+    """Add ``attempt`` and the ``difficulty`` in force to every distinct event (one window per session)."""
+    ev = log.distinct().withColumnRenamed("difficulty", "chosen")
+    order = Window.partitionBy("session_id").orderBy("ts", "event_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    chosen = F.when(F.col("kind") == "set_difficulty", F.col("chosen"))
+    prev_kind = F.lag("kind").over(order)
+    in_force_before = F.last(chosen, ignorenulls=True).over(before)
+    changes = ((F.col("kind") == "set_difficulty") & F.col("chosen").isNotNull()
+               & in_force_before.isNotNull() & (F.col("chosen") != in_force_before))
+    boundary = F.coalesce(prev_kind.isin("wrong", "replay"), F.lit(False)) | changes
+    return (ev
+            .withColumn("difficulty", F.last(chosen, ignorenulls=True).over(upto))
+            .withColumn("_boundary", boundary.cast("int"))
+            .withColumn("attempt", (F.lit(1) + F.sum("_boundary").over(upto)).cast("int"))
+            .drop("_boundary"))
+
+
+def hint_ledger_by_session(attempts: DataFrame) -> DataFrame:
+    """Add ``allowance``, ``granted`` and ``hints_left`` to events with attempts (one window per attempt).
+
+    A useful request (``hint`` with ``n_missing > 0``) is granted while fewer
+    than ``allowance`` useful requests came before it in the attempt, so the
+    granted count so far is ``least(useful so far, allowance)``.
+    """
+    order = Window.partitionBy("session_id", "attempt").orderBy("ts", "event_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    useful = ((F.col("kind") == "hint") & F.coalesce(F.col("n_missing") > 0, F.lit(False))).cast("int")
+    allowance = hint_allowance(F.first("difficulty").over(upto))
+    used = F.sum("_useful").over(upto)
+    return (attempts
+            .withColumn("_useful", useful)
+            .withColumn("allowance", allowance)
+            .withColumn("_used", used)
+            .withColumn("granted", (F.col("_useful") == 1) & (F.col("_used") <= F.col("allowance")))
+            .withColumn("hints_left", (F.col("allowance") - F.least("_used", "allowance")).cast("int"))
+            .drop("_useful", "_used"))
+
+
 @pytest.mark.parametrize("segment_events", [3, 7])
 def test_segmented_scans_equal_session_windows(spark, odd_dir, segment_events):
     log = spark.read.parquet(f"{odd_dir}/play_log.parquet")
     cols = ["event_id", "session_id", "attempt", "difficulty", "granted", "hints_left"]
-    expected = progress.hint_ledger_by_session(progress.assign_attempts_by_session(log)).select(*cols)
+    expected = hint_ledger_by_session(attempts_by_session(log)).select(*cols)
     segmented = progress.hint_ledger(progress.assign_attempts(log, segment_events)).select(*cols)
     assert spark_rows(segmented) == spark_rows(expected)
 
@@ -200,3 +243,31 @@ def test_feedback_text(spark, small_dir):
         if g.verdict == "correct":
             assert "correct" in f.message and (("completed" in f.message) == f.completed)
 
+
+
+def test_long_session_and_questions_about_somebody_else(spark, tmp_path):
+    # Made-up log of one session that is many segments long.
+    t0 = dt.datetime(2026, 1, 1)
+    log = spark.createDataFrame(
+        [(k, 1, t0 + dt.timedelta(seconds=k), "wrong" if k % 5 == 4 else "correct", None, None, t0) for k in range(1, 200)]
+        + [(0, 1, t0, "set_difficulty", "Easy", None, t0)],
+        "event_id long, session_id long, ts timestamp_ntz, kind string, difficulty string, n_missing int, received_at timestamp_ntz")
+    rows = progress.hint_ledger(progress.assign_attempts(log, 7)).collect()
+    assert {(r.event_id, r.attempt) for r in rows} == {(k, k // 5 + 1) for k in range(200)}
+    assert {r.difficulty for r in rows} == {"Easy"}
+
+    # Made-up questions and answers: right, for another player, never stored, stored without a player.
+    day = dt.date(2020, 1, 1)
+    spark.createDataFrame([("Ann", "A", "Champions League", day, 2), ("Ann", "B", "Champions League", day, 2),
+                           ("Bob", "C", "Champions League", day, 1)],
+                          SCHEMAS["quiz_appearances"]).write.parquet(f"{tmp_path}/quiz_appearances.parquet")
+    spark.createDataFrame([(1, 1, 1, "Ann", t0), (1, 1, 1, "Ann", t0), (1, 1, 2, "Ann", t0), (1, 1, 4, None, t0)],
+                          SCHEMAS["issued_questions"]).write.parquet(f"{tmp_path}/issued_questions.parquet")
+    spark.createDataFrame([(1, 1, 1, 1, " ann ", ["B", "A"], t0, t0), (2, 1, 1, 2, "Bob", ["C", "A"], t0, t0),
+                           (3, 1, 1, 3, "Bob", ["C"], t0, t0), (4, 1, 1, 4, "Bob", ["C"], t0, t0)],
+                          SCHEMAS["answer_submissions"]).write.parquet(f"{tmp_path}/answer_submissions.parquet")
+    graded = {r.submission_id: r for r in jobs.issued_question_grading(spark, str(tmp_path)).collect()}
+    assert (graded[1].verdict, graded[1].other_player, graded[1].score) == ("correct", False, 2)
+    assert (graded[2].verdict, graded[2].other_player, graded[2].wrong_teams, graded[2].missing) == ("wrong", True, ["C"], ["B"])
+    assert all((graded[k].verdict, graded[k].issued_player, graded[k].other_player, graded[k].score)
+               == ("not_issued", None, None, None) for k in (3, 4))
