@@ -31,7 +31,7 @@ DECAY, SPAN = 0.6, 5
 #: Power of the similarity, which sets slight resemblance apart from a misspelling.
 SHARPNESS = 3
 #: Words less similar than this to every landmark count as neutral.
-NEUTRAL = 0.03
+NEUTRAL = 0.125
 #: Words whose similarities a task remembers; beyond it the memory is emptied and filled anew.
 REMEMBERED_WORDS = 200_000
 #: Texts read at a time.
@@ -94,13 +94,9 @@ class SubsequenceKernel:
         rows = self.row[codes]
         kept = rows > 0
         places, rows, weights = places[kept], rows[kept], weights[kept]
-        order = np.argsort(places, kind="stable")
-        places = places[order]
-        result = np.zeros((len(words), self.weights.shape[1]), np.float32)
-        if len(places):
-            starts = np.flatnonzero(np.diff(places, prepend=-1))
-            result[places[starts]] = np.add.reduceat(self.weights[rows[order]] * weights[order, None], starts)
-        return np.minimum(result / self.norms(words)[:, None].astype(np.float32), 1) ** SHARPNESS
+        width = len(self.weights)
+        counted = np.bincount(places * width + rows, weights, len(words) * width).reshape(-1, width).astype(np.float32)
+        return np.minimum(counted @ self.weights / self.norms(words)[:, None].astype(np.float32), 1) ** SHARPNESS
 
 
 class TextReader:
@@ -121,13 +117,16 @@ class TextReader:
         if len(self.rows) > REMEMBERED_WORDS:
             self.forget()
         new = sorted(set().union(*words).difference(self.rows))
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
+        added, total = [self.vectors], len(self.vectors)
+        for k in range(0, len(new), 1000):
+            part = new[k:k + 1000]
             close = self.kernel.similarities(part)
             near = np.flatnonzero(close.max(axis=1, initial=0) >= NEUTRAL)
             self.rows.update(dict.fromkeys(part, 0))
-            self.rows.update(zip([part[i] for i in near], range(len(self.vectors), len(self.vectors) + len(near))))
-            self.vectors = np.concatenate([self.vectors, close[near]])
+            self.rows.update(zip([part[i] for i in near], range(total, total + len(near))))
+            total += len(near)
+            added.append(close[near])
+        self.vectors = np.concatenate(added)
         find = self.rows.__getitem__
         features = np.zeros((len(texts), self.vectors.shape[1]), np.float32)
         for k, found in enumerate(words):
