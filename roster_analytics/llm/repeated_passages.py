@@ -70,9 +70,10 @@ class Windows:
         start, stop = recompress(words, texts)
         usable = (start >= 0) & (stop - start <= WINDOW)
         start, stop = start[usable], stop[usable]
-        # The name of a symbol with its context: all the words that decided its parsing.
+        # The name of a symbol with its context: all the words that decided its parsing.  48 bits do, as shared
+        # names only select windows to compare.
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers(FACTOR, len(words)))))
-        symbols = mix((sums[stop] - sums[start]) * powers(INVERSE, len(words) + 1)[start])
+        symbols = mix((sums[stop] - sums[start]) * powers(INVERSE, len(words) + 1)[start]) >> np.uint64(16)
         # Of the symbols inside a window the one with the smallest name is chosen; 0 where there is none.
         best = np.full(len(words) + 1, np.iinfo(np.uint64).max)
         for shift in range(WINDOW):
