@@ -34,8 +34,10 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A coarser split whose borders are always borders of PIECES too: words with the space before them.
 WORDS = f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+#: Rank of pairs that are never merged.
+UNMERGED = 2 ** 31
 #: Encoded words a task remembers; beyond it the memory is emptied and filled anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 
 def byte_characters() -> list[str]:
@@ -69,7 +71,10 @@ class Encoder:
         self.merges = vocabulary.merges
         #: Rank of each pair of symbols, the two ids packed into one integer.
         self.rank = {a << 20 | b: r for r, (a, b, _) in enumerate(self.merges)}
-        self.byte_ids = vocabulary.byte_ids
+        #: Symbol of each byte and of the border of a piece, and the rank of each pair of those.
+        self.first_symbols = np.array([*vocabulary.byte_ids, -1])
+        self.first_ranks = np.array([[self.rank.get(a << 20 | b, UNMERGED) if a >= 0 <= b else UNMERGED for b in self.first_symbols.tolist()]
+                                     for a in self.first_symbols.tolist()])
         self.words, self.pieces = re.compile(WORDS).findall, regex.compile(PIECES).findall
         self.special = {s: array("I", [i]).tobytes() for s, i in vocabulary.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
@@ -99,29 +104,25 @@ class Encoder:
 
     def merge(self, words: list[str]) -> list[bytes]:
         """Apply all merges to many words at once through the pair occurrence index."""
-        symbols: list[int] = []
-        starts = [0]
-        for word in words:
-            for piece in self.pieces(word):
-                symbols += map(self.byte_ids.__getitem__, piece.encode())
-                symbols.append(-1)
-            starts.append(len(symbols))
+        if not words:
+            return []
+        cut = [self.pieces(word) for word in words]
+        pieces = [piece.encode() for found in cut for piece in found]
+        borders = np.cumsum([len(piece) + 1 for piece in pieces]) - 1
+        starts = np.concatenate(([0], borders[np.cumsum([len(found) for found in cut]) - 1] + 1))
+        values = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64)
+        values[borders] = 256
+        symbols = self.first_symbols[values].tolist()
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
+
+        # The index: positions of every pair that has a merge, by the rank of the merge.
+        ranks = self.first_ranks[values[:-1], values[1:]]
+        order = np.argsort(ranks, kind="stable")[:np.count_nonzero(ranks < UNMERGED)]
+        active, begins = np.unique(ranks[order], return_index=True)
+        active = active.tolist()
+        places = dict(zip(active, (part.tolist() for part in np.split(order, begins[1:]))))
         rank = self.rank.get
-        places: dict[int, list[int]] = {}
-        active: list[int] = []
-
-        def note(left: int, right: int, at: int) -> None:
-            if left >= 0 and right >= 0 and (r := rank(left << 20 | right)) is not None:
-                if r in places:
-                    places[r].append(at)
-                else:
-                    places[r] = [at]
-                    heappush(active, r)
-
-        for at in range(len(symbols) - 1):
-            note(symbols[at], symbols[at + 1], at)
         while active:
             r = heappop(active)
             left, right, merged = self.merges[r]
@@ -132,9 +133,19 @@ class Encoder:
                 symbols[at], symbols[taken] = merged, -2
                 after[at] = end = after[taken]
                 before[end] = at
-                if (start := before[at]) >= 0:
-                    note(symbols[start], merged, start)
-                note(merged, symbols[end], at)
+                start = before[at]
+                if start >= 0 and (found := rank(symbols[start] << 20 | merged)) is not None:
+                    if found in places:
+                        places[found].append(start)
+                    else:
+                        places[found] = [start]
+                        heappush(active, found)
+                if (found := rank(merged << 20 | symbols[end])) is not None:
+                    if found in places:
+                        places[found].append(at)
+                    else:
+                        places[found] = [at]
+                        heappush(active, found)
         flat = np.array(symbols, dtype=np.int64)
         kept = flat >= 0
         packed = flat[kept].astype("<u4").tobytes()
