@@ -153,6 +153,8 @@ def fit_votes(df: DataFrame, rules: list[Rule] = RULES, tolerance: float = 1e-6)
 
 def judge_quality(signals: DataFrame, rules: list[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """``signals`` with one vote column per rule, ``p_good`` (probability) and ``good``."""
+    ensure_checkpoint_dir(signals.sparkSession)
+    signals = signals.checkpoint()  # the texts are read once, not for the fit and again for the verdict
     names = {"p_good", "good", *(r.name for r in rules)}
     voted = signals.select(*[f"`{c}`" for c in signals.columns if c not in names], *votes(rules))
     model = fit_votes(voted, rules)
@@ -161,8 +163,7 @@ def judge_quality(signals: DataFrame, rules: list[Rule] = RULES, threshold: floa
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict for every document: hard limits first, then the learned probability."""
-    ensure_checkpoint_dir(spark)
-    signals = text_signals(read_table(spark, data_dir, "documents").select("doc_id", "text")).checkpoint()
+    signals = text_signals(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judge_quality(signals).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
