@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import COMPETITION
+from ..functions.columns import ntz_micros
 from ..functions.ladder import DIFFICULTIES, LEVEL_ONE_THRESHOLD, level_ladder
 from ..operators import grading, pools, progress, sheet, text
 from ..sources import tables
@@ -327,6 +328,19 @@ def issued_question_grading(spark: SparkSession, data_dir: str, competition: str
                     "wrong_teams", "missing", "score"))
 
 
+def answer_times_by_level(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
+    """Questions per difficulty and level, how many were answered, and the median seconds until the first answer."""
+    key = ["session_id", "attempt", "level"]
+    questions = tables.issued_questions(spark, data_dir).where(F.col("player_name").isNotNull()).distinct()
+    answers = (issued_question_grading(spark, data_dir, competition).where(F.col("verdict").isin("correct", "wrong"))
+               .groupBy(*key).agg(F.min("ts").alias("answered_at")))
+    seconds = (ntz_micros("answered_at") - ntz_micros("issued_at")) / 1e6
+    return (questions.join(attempt_difficulty(tables.sessions(spark, data_dir)), ["session_id", "attempt"], "left")
+            .join(answers, key, "left").groupBy("difficulty", "level")
+            .agg(F.count("*").alias("issued"), F.count("answered_at").alias("answered"),
+                 _count_if(F.col("answered_at").isNull()).alias("unanswered"), F.median(seconds).alias("median_seconds")))
+
+
 def apply_hints(spark: SparkSession, data_dir: str, seed: int = 0, competition: str = COMPETITION) -> DataFrame:
     """Serve every hint request and regrade the selection it produces."""
     served = grading.apply_hints(tables.hint_requests(spark, data_dir), _key(spark, data_dir, competition), seed)

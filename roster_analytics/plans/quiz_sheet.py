@@ -170,6 +170,54 @@ SELECT club_key, list_sort(list(DISTINCT team_name)) AS variants, count(*) AS n_
 FROM keyed GROUP BY club_key HAVING count(DISTINCT team_name) >= 2"""
 
 
+CLUB_CANONICAL_NAMES_SQL = r"""
+WITH names AS (
+  SELECT team_name FROM match_appearances WHERE team_name IS NOT NULL
+  UNION ALL
+  SELECT team_name FROM quiz_appearances WHERE team_name IS NOT NULL
+), spellings AS (
+  SELECT team_name, lower(regexp_replace(team_name, '^\s+|\s+$', '', 'g')) AS club_key, count(*) AS n FROM names GROUP BY ALL
+)
+SELECT team_name, club_key, first_value(team_name) OVER (PARTITION BY club_key ORDER BY n DESC, team_name) AS canonical_name
+FROM spellings"""
+
+SHEET_NAMESAKE_COLLISIONS_SQL = """
+SELECT player_name, count(DISTINCT player_id)::INT AS n_players, list_sort(list(DISTINCT player_id)) AS player_ids
+FROM quiz_players WHERE player_name = raw_name AND player_name IN (SELECT player_name FROM quiz_appearances)
+GROUP BY player_name HAVING count(DISTINCT player_id) > 1"""
+
+PLAYERS_OF_BOTH_CLUBS_SQL = """
+WITH pairs AS (SELECT DISTINCT player_name, team_name FROM quiz_appearances
+               WHERE competition_name = 'Champions League' AND player_name IS NOT NULL AND team_name IS NOT NULL)
+SELECT a.team_name AS team_a, b.team_name AS team_b, player_name
+FROM pairs a JOIN pairs b USING (player_name) WHERE a.team_name < b.team_name"""
+
+
+def club_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club spelling with the most common spelling of the same club."""
+    names = (tables.feed(spark, data_dir).select("team_name").unionByName(tables.quiz_sheet(spark, data_dir).select("team_name"))
+             .where(F.col("team_name").isNotNull()))
+    spellings = names.groupBy("team_name").agg(F.count("*").alias("n")).withColumn("club_key", club_key("team_name"))
+    common = spellings.groupBy("club_key").agg(F.min(F.struct(-F.col("n"), "team_name"))["team_name"].alias("canonical_name"))
+    return spellings.join(common, "club_key").select("team_name", "club_key", "canonical_name")
+
+
+def sheet_namesake_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain names in the quiz sheet behind which several registered players stand."""
+    unlabelled = tables.quiz_players(spark, data_dir).where("player_name = raw_name").groupBy("player_name").agg(
+        F.array_sort(F.collect_set("player_id")).alias("player_ids")).where(F.size("player_ids") > 1)
+    shown = tables.quiz_sheet(spark, data_dir).select("player_name").distinct()
+    return unlabelled.join(shown, "player_name", "left_semi").select("player_name", F.size("player_ids").alias("n_players"), "player_ids")
+
+
+def players_of_both_clubs(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
+    """For every two clubs, the players who appeared for both; pairs are made inside each player's own list of clubs."""
+    pairs = F.expr("""explode(flatten(transform(teams, (a, k) ->
+        transform(slice(teams, k + 2, size(teams)), b -> struct(a as team_a, b as team_b)))))""")
+    key = ops.answer_key(tables.quiz_sheet(spark, data_dir), competition)
+    return key.select("player_name", pairs.alias("pair")).select("pair.team_a", "pair.team_b", "player_name")
+
+
 def easy_level_one_answers(spark: SparkSession, data_dir: str, n: int = 17,
                            competition: str = COMPETITION) -> DataFrame:
     """Answer sheet of the players eligible for the first Easy level (17 seasons).

@@ -78,6 +78,13 @@ ISSUED_QUESTIONS = T.StructType([
     T.StructField("issued_at", T.TimestampNTZType()),
 ])
 
+QUIZ_PLAYERS = T.StructType([
+    T.StructField("player_id", T.LongType()),
+    T.StructField("raw_name", T.StringType()),
+    T.StructField("nationality", T.StringType()),
+    T.StructField("player_name", T.StringType()),
+])
+
 SCHEMAS = {
     "match_appearances": MATCH_APPEARANCES,
     "quiz_appearances": QUIZ_APPEARANCES,
@@ -86,4 +93,5 @@ SCHEMAS = {
     "hint_requests": HINT_REQUESTS,
     "play_log": PLAY_LOG,
     "issued_questions": ISSUED_QUESTIONS,
+    "quiz_players": QUIZ_PLAYERS,
 }

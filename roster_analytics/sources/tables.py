@@ -49,6 +49,10 @@ def hint_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hint_requests")
 
 
+def quiz_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "quiz_players")
+
+
 def issued_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "issued_questions")
 

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["match_appearances", "quiz_appearances", "quiz_sessions", "answer_submissions",
-          "hint_requests", "play_log"]
+          "hint_requests", "play_log", "issued_questions", "quiz_players"]
 
 
 def data_root() -> str:

@@ -15,6 +15,9 @@ from roster_analytics.plans import quiz_sheet as jobs
 from .conftest import assert_matches_sql, spark_rows
 
 SQL_CASES = [
+    (jobs.club_canonical_names, jobs.CLUB_CANONICAL_NAMES_SQL),
+    (jobs.sheet_namesake_collisions, jobs.SHEET_NAMESAKE_COLLISIONS_SQL),
+    (jobs.players_of_both_clubs, jobs.PLAYERS_OF_BOTH_CLUBS_SQL),
     (jobs.easy_level_one_answers, jobs.EASY_LEVEL_ONE_ANSWERS_SQL),
     (jobs.latest_game_date, jobs.LATEST_GAME_DATE_SQL),
     (jobs.eligible_players, jobs.ELIGIBLE_PLAYERS_SQL),
