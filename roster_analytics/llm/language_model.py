@@ -61,7 +61,7 @@ def bit_numbers(grams: np.ndarray, entries: np.ndarray, segments: int) -> Iterat
     base = (grams % np.uint64(segments)) * np.uint64(8 * SEGMENT_BYTES)
     stride = mix(entries) | np.uint64(1)
     for k in range(PROBES):
-        yield base + (entries + np.uint64(k) * stride) % np.uint64(8 * SEGMENT_BYTES)
+        yield base + ((entries + np.uint64(k) * stride) & np.uint64(8 * SEGMENT_BYTES - 1))
 
 
 @dataclass(frozen=True)
@@ -76,10 +76,12 @@ class CountFilter:
         left, step = np.flatnonzero(grams != 0), 1
         segments = len(self.content) // SEGMENT_BYTES
         while len(left):
-            held = np.ones(len(left), bool)
-            for bit in bit_numbers(grams[left], step_entries(grams[left], step), segments):
-                held &= (self.content[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left = left[held]
+            # Most absent n-grams fail their first probe, so later ones look at few.
+            for probe in range(PROBES):
+                entries = step_entries(grams[left], step)
+                bit = (grams[left] % np.uint64(segments)) * np.uint64(8 * SEGMENT_BYTES) + (
+                    (entries + np.uint64(probe) * (mix(entries) | np.uint64(1))) & np.uint64(8 * SEGMENT_BYTES - 1))
+                left = left[(self.content[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
             reached[left] = step
             step += 1
         return np.where(reached > 0, LEAST_COUNT * STEP ** (reached - 0.5), 0.0)
