@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster_analytics.llm.columns import read_table
@@ -22,8 +22,6 @@ from roster_analytics.llm.components import connected_components
 from roster_analytics.llm.word_hashes import WordHasher, mix, shingle_hashes
 from roster_analytics.session import ensure_checkpoint_dir
 
-#: One in so many grams, chosen by hash, comes first in the common order and has its frequency counted.
-COUNTED = 6
 #: Sets that one task joins at a time; a larger group is cut into blocks and every two blocks are joined.
 GROUP_SETS = 2000
 #: Sets that chains of shared grams connect are joined as one group, each sent once, if one task can join them;
@@ -184,10 +182,13 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", size:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     share = round(100 * threshold)
+    # Grams with these hashes come first in the common order and have their frequency counted.  They are
+    # two thirds more than a set has to look up, so few sets run short of them.
+    one_in = max(1, 60 // max(1, 100 - share))
     texts = df.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
 
     def summary(ids, names, grams, bounds):
-        counted = np.concatenate(([0], np.cumsum(grams.view(np.int64) % COUNTED == 0)))
+        counted = np.concatenate(([0], np.cumsum(grams.view(np.int64) % one_in == 0)))
         return [ids, signed(names), pa.array(np.diff(bounds)), pa.array(counted[bounds[1:]] - counted[bounds[:-1]])]
 
     sets = map_sets(texts, "text", size, "id bigint, name bigint, n bigint, counted bigint", summary).checkpoint()
@@ -196,7 +197,7 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", size:
         # The counted grams, or all where they are too few to hold the first ones of the common order.
         sizes = np.diff(bounds)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        counted = grams.view(np.int64) % COUNTED == 0
+        counted = grams.view(np.int64) % one_in == 0
         enough = np.bincount(text[counted], minlength=len(sizes)) >= sizes - (share * sizes + 99) // 100 + 1
         kept = counted | ~enough[text]
         return [signed(names[text[kept]]), signed(grams[kept])]
@@ -205,16 +206,21 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", size:
     shared = grams.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
     # Grams of one text only come first in the common order; they link nothing and only take up places.
     frequent = grams.join(shared, "gram").groupBy("name").agg(F.sort_array(F.collect_set(F.struct(
-        F.expr(f"int(pmod(gram, {COUNTED}) <> 0)").alias("late"), "texts", "gram"))).alias("grams"))
+        F.expr(f"int(pmod(gram, {one_in}) <> 0)").alias("late"), "texts", "gram"))).alias("grams"))
     members = sets.where("id is not null and n > 0").groupBy("name").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("counted").alias("counted"))
     postings = (frequent.join(members, "name")
                 .withColumns({"early": F.filter("grams", lambda g: g["late"] == 0), "late": F.filter("grams", lambda g: g["late"] == 1)})
                 .withColumn("left", F.expr(f"n - (({share} * n + 99) div 100) + 1 - (counted - size(early))"))
                 .withColumn("left_late", F.expr("left - size(early) - (n - counted - size(late))"))
-                .select("id", "name", F.explode(F.expr("""
+                .select("id", "name", "n", F.explode(F.expr("""
                     concat(slice(early, 1, int(greatest(left, 0))), slice(late, 1, int(greatest(left_late, 0))))""")).alias("gram"))
-                .select("id", "name", "gram.gram").checkpoint())
+                .select("id", "name", "n", "gram.gram"))
+    # Similar sets are of similar size: where the sizes of a gram's sets leap, its group falls into parts.
+    by_size = Window.partitionBy("gram").orderBy("n")
+    leap = F.expr(f"int(100 * smaller < {share} * n)")
+    postings = (postings.withColumn("smaller", F.lag("n").over(by_size)).withColumn("part", F.sum(F.coalesce(leap, F.lit(0))).over(by_size))
+                .select("id", "name", F.xxhash64("gram", "part").alias("gram")).checkpoint())
     # Groups with the same members say the same; one of them is enough.
     groups = (postings.groupBy("gram").agg(F.count("*").alias("sets"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
               .where("sets > 1").groupBy("sets", "members").agg(F.min("gram").alias("gram")).select("gram", "sets"))
