@@ -24,7 +24,7 @@ def question_text(questions: DataFrame, sizes: DataFrame, competition: str = COM
     prompt = F.concat(
         F.col("player_name"), F.lit(" | " + competition + " seasons: "),
         F.coalesce(F.col("number_of_seasons").cast("string"), F.lit("not recorded")),
-        F.lit(" | to find: "), F.col("n_teams").cast("string"), F.lit(" "), clubs)
+        F.lit(" | to find: "), F.col("n_teams").cast("string"), F.lit(" "), clubs, F.lit(" in all"))
     return q.select("session_id", "attempt", "level", heading.alias("heading"), prompt.alias("prompt"))
 
 
