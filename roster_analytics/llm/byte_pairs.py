@@ -37,7 +37,7 @@ WORDS = f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 #: Rank of pairs that are never merged.
 UNMERGED = 2 ** 31
 #: Encoded words a task remembers; beyond it the memory is emptied and filled anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 
 def byte_characters() -> list[str]:
@@ -166,8 +166,8 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", toke
 
         def compute(column: pa.Array) -> list[pa.Array]:
             encoded = []
-            for k in range(0, len(column), 1024):
-                encoded += encoder.encode(column.slice(k, 1024).to_pylist())
+            for k in range(0, len(column), 512):
+                encoded += encoder.encode(column.slice(k, 512).to_pylist())
             return [pa.array(encoded, pa.binary())]
 
         return compute
