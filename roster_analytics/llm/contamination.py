@@ -6,8 +6,8 @@ differ in at most ``RADIUS`` bits differ in few bits of at least one of four
 blocks, so looking up every near value of each block finds all of them.  What is
 found is verified by the weighted similarity of five-word shingles.
 
-Only windows that begin with a shingle of some item are cut: any other window
-either shares none or is a shifted copy of one that does.
+Windows are cut where a run of shingles of one item begins, for each item by
+itself: items that overlap share shingles, and one may begin inside the other's run.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Fingerprints this near are found without exception.
 RADIUS = 15
-#: Item shingles that are sent to every task (16 bytes each); more are joined by a shuffle.
+#: Item shingles that are sent to every task (24 bytes each); more are joined by a shuffle.
 BROADCAST_SHINGLES = 1_000_000
 BLOCKS, BLOCK_BITS = 4, 16
 #: What a block of two fingerprints within the radius can differ by in the best block.
@@ -74,13 +74,13 @@ def find_items(documents: DataFrame, items: DataFrame, id: str = "doc_id", item:
     # explode keeps the optimiser from computing the shingles a second time to filter out empty arrays.
     places = (texts.select("id", words_of("text").alias("words")).select("id", shingles("words").alias("grams"))
               .select("id", F.posexplode_outer("grams").alias("at", "gram")))
-    sought = item_grams.select("gram", "length").distinct()
+    sought = item_grams
     if sought.count() <= BROADCAST_SHINGLES:
         sought = F.broadcast(sought)
-    runs = (places.join(sought, "gram").groupBy("id", "length")
+    runs = (places.join(sought, "gram").groupBy("id", "item_key", "length")
             .agg(F.sort_array(F.collect_set("at")).alias("places"))
             .select("id", "length", F.explode(F.expr("filter(places, (at, k) -> k = 0 or places[k - 1] < at - 1)")).alias("start")))
-    cuts = runs.groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("cuts"))
+    cuts = runs.groupBy("id").agg(F.collect_set(F.struct("start", "length")).alias("cuts"))
     windows = (texts.join(cuts, "id").select("id", words_of("text").alias("words"), "cuts")
                .select("id", "words", F.explode("cuts").alias("cut"))
                .select("id", "cut.start", "cut.length", F.expr("slice(words, cut.start + 1, cut.length)").alias("words"))

@@ -85,6 +85,14 @@ def test_benchmark_items_are_found_whole_and_slightly_changed(spark, odd_documen
     assert contamination.find_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_overlapping_items_of_equal_length_are_each_found(spark):
+    passage = [f"w{k}" for k in range(90)]
+    items = spark.createDataFrame([(1, " ".join(passage[:50])), (2, " ".join(passage[25:75]))], "item_id long, text string")
+    documents = spark.createDataFrame([(1, " ".join(passage[10:75])), (2, " ".join(passage))], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start) for r in contamination.find_items(documents, items).collect()}
+    assert found == {(1, 2, 15), (2, 1, 0), (2, 2, 25)}
+
+
 def test_word_scores_are_exact_and_pairs_help(spark, odd_documents, no_documents, monkeypatch):
     monkeypatch.setattr(language_model, "SENT_WORDS", 50)  # the rest takes the join
     documents = odd_documents.select("doc_id", "text")
