@@ -106,3 +106,29 @@ def test_word_scores_are_exact_and_pairs_help(spark, odd_documents, no_documents
     assert all(r.score < 0 and r.train_tokens == total for r in got)
     empty, none = language_model.fit_model(no_documents)
     assert language_model.score_texts(documents, empty, none).where("n_known = 0").count() == documents.count()
+
+
+def test_every_ngram_counts_however_many_parts_the_filter_has(spark, monkeypatch):
+    rnd = random.Random(4)
+    rows = [(k, " ".join(f"w{int(rnd.paretovariate(0.5)) % 5000}" for _ in range(60))) for k in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {k: [*text.split(), None] for k, text in rows}
+    order = language_model.ORDER
+    seen = collections.Counter(tuple(t[at:at + n]) for k, t in texts.items() if k % 2 for n in range(1, order + 1) for at in range(len(t) - n + 1))
+    total, distinct = sum(len(t) for k, t in texts.items() if k % 2), sum(len(gram) == 1 for gram in seen)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (seen[gram] + 0.1) / (total + 0.1 * (distinct + 1))
+        before, shorter = seen[gram[:-1]], chance(gram[1:])
+        return 0.6 * seen[gram] / before + 0.4 * shorter if before else shorter
+
+    want = {k: sum(math.log10(chance(tuple(t[max(at - order + 1, 0):at + 1]))) for at in range(len(t))) for k, t in texts.items()}
+    monkeypatch.setattr(language_model, "BUCKET_GRAMS", 500)
+    for part, parts in ((2 ** 26, 1), (1000, 4)):
+        monkeypatch.setattr(language_model, "PART_BYTES", part)
+        model, counts = language_model.fit_model(documents.where("doc_id % 2 = 1"))
+        assert len(model.filter.parts) >= parts
+        got = {r.doc_id: r.score for r in language_model.score_texts(documents, model, counts).collect()}
+        # Counts above 3 are kept roughly, and about 1 in 100 absent n-grams seems present.
+        assert all(abs(got[k] - want[k]) < 0.05 * abs(want[k]) for k in texts)
