@@ -13,19 +13,18 @@ session in ``(ts, event_id)`` order, so arrival order never matters:
 Progress of an attempt is the unbroken run of levels from level 1 whose latest
 submission is correct.
 
-These are prefix scans in event order, and a window over a whole session
-would put one session's events into one task.  The log is therefore cut into
-segments of at most ``segment_events`` events: events are numbered globally in
-``(session_id, ts, event_id)`` order with the distributed position operator,
-each (session, segment) piece is scanned on its own, and what crosses a piece
-boundary (difficulty in force, previous kind, attempts started and hints
-used so far) is carried through small per-piece summaries.  A session of any
-length is thus spread over many tasks.
+These are scans in event order.  A session that one task can scan is scanned
+whole.  Where the log holds longer ones, events are numbered globally in
+``(session_id, ts, event_id)`` order and cut into segments of at most
+``segment_events``.  Each event then carries what is known from its own segment
+alone, which makes a segment a function from the state before it to the state
+after it.  Composing these functions gives the state before every segment, and an
+event's values follow from both by plain arithmetic, without another scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import hint_allowance
@@ -35,95 +34,107 @@ from .ordering import with_position
 # Longest run of one session's events scanned by a single task.
 SEGMENT_EVENTS = 1_000_000
 
+# State between two events: difficulty in force, whether the next event starts an attempt, and the running attempt's
+# number, hint allowance and useful hint requests.
+STATE = "struct<difficulty: string, ended: boolean, attempt: bigint, allowance: int, used: bigint>"
+
 
 def distinct_events(log: DataFrame) -> DataFrame:
     """One row per event id; repeated deliveries of an event are identical rows."""
     return log.distinct()
 
 
-def _pieces(ev: DataFrame, segment_events: int) -> DataFrame:
-    """Number events in global (session, ts, id) order and tag their segment ``_seg``."""
-    numbered = with_position(ev, ["session_id", "ts", "event_id"], "_g")
-    return numbered.withColumn("_seg", F.floor((F.col("_g") - 1) / F.lit(int(segment_events))))
-
-
-def _prior(keys: list[str], order: str):
-    return (Window.partitionBy(*keys).orderBy(order)
-            .rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _assign_attempts_segmented(ev: DataFrame, segment_events: int) -> DataFrame:
-    """Attempts of distinct events computed piece by piece (see the module notes)."""
-    ev = _pieces(ev.withColumnRenamed("difficulty", "chosen"), segment_events)
-    piece = ["session_id", "_seg"]
-    w = Window.partitionBy(*piece).orderBy("_g")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    chosen = F.when(F.col("kind") == "set_difficulty", F.col("chosen"))
-    local = (ev.withColumn("_c", chosen)
-             .withColumn("_f_loc", F.last("_c", ignorenulls=True).over(upto))
-             .withColumn("_b_loc", F.last("_c", ignorenulls=True).over(before))
-             .withColumn("_p_loc", F.lag("kind").over(w))
-             .withColumn("_first", F.row_number().over(w) == 1))
-    # Per piece: last chosen difficulty and last kind; carried into later pieces.
-    ends = (local.groupBy(*piece)
-            .agg(F.max_by("_c", F.when(F.col("_c").isNotNull(), F.col("_g"))).alias("_last_c"),
-                 F.max_by("kind", "_g").alias("_last_k")))
-    carry = ends.select(*piece,
-                        F.last("_last_c", ignorenulls=True).over(_prior(["session_id"], "_seg")).alias("_f_in"),
-                        F.lag("_last_k").over(Window.partitionBy("session_id").orderBy("_seg")).alias("_p_in"))
-    b = F.coalesce("_b_loc", "_f_in")
-    p = F.when(F.col("_first"), F.col("_p_in")).otherwise(F.col("_p_loc"))
-    changes = F.col("_c").isNotNull() & b.isNotNull() & (F.col("_c") != b)
-    marked = (local.join(carry, piece)
-              .withColumn("difficulty", F.coalesce("_f_loc", "_f_in"))
-              .withColumn("_boundary", (F.coalesce(p.isin("wrong", "replay"), F.lit(False)) | changes).cast("long"))
-              .withColumn("_run", F.sum("_boundary").over(upto)))
-    started = marked.groupBy(*piece).agg(F.sum("_boundary").alias("_n"))
-    before_piece = started.select(*piece, F.coalesce(F.sum("_n").over(_prior(["session_id"], "_seg")),
-                                                     F.lit(0)).alias("_a_in"))
-    return (marked.join(before_piece, piece)
-            .withColumn("attempt", (F.lit(1) + F.col("_a_in") + F.col("_run")).cast("int"))
-            .select("event_id", "session_id", "ts", "kind", "n_missing", "received_at", "difficulty", "attempt",
-                    "_g", "_seg"))
-
-
-def _hint_ledger_segmented(attempts: DataFrame) -> DataFrame:
-    """Hint budget of events carrying ``_g`` and ``_seg``, computed piece by piece.
-
-    The allowance comes from the difficulty at the attempt's first event
-    (``min_by`` over the attempt, combinable map-side); hints used so far are
-    the useful requests of the attempt in earlier pieces plus the running
-    count inside the piece.
+def _segments(log: DataFrame, segment_events: int) -> tuple[DataFrame, bool]:
+    """Distinct events with the segment ``_seg`` they are scanned in, and whether any session has several."""
+    longest = log.groupBy("session_id").count().agg(F.max("count")).first()[0] or 0
+    if longest <= segment_events:
+        # Events are dealt by session once, which serves both the removal of repeats and the scan.
+        return distinct_events(log.repartition("session_id")).withColumn("_seg", F.lit(0).cast("bigint")), False
+    numbered = with_position(distinct_events(log), ["session_id", "ts", "event_id"], "_g")
+    return numbered.withColumn("_seg", F.floor((F.col("_g") - 1) / F.lit(int(segment_events)))).drop("_g"), True
+
+
+def _scan(events: DataFrame) -> DataFrame:
+    """Add ``_here``: what an event's own segment says about it.
+
+    ``n`` is its place in the segment, ``difficulty`` the last one chosen so far, ``boundaries`` the attempts that
+    certainly started since the segment's first event, ``useful`` the useful hint requests.  ``last`` describes the
+    latest such start; ``first`` the first choice of a difficulty, which may start an attempt as well, depending on
+    the difficulty before the segment.  Both hold the useful requests before them.
     """
-    key = ["session_id", "attempt"]
-    useful = ((F.col("kind") == "hint") & F.coalesce(F.col("n_missing") > 0, F.lit(False))).cast("long")
-    rows = attempts.withColumn("_useful", useful)
-    first = rows.groupBy(*key).agg(hint_allowance(F.min_by("difficulty", "_g")).alias("allowance"))
-    part = ["session_id", "attempt", "_seg"]
-    per_part = rows.groupBy(*part).agg(F.sum("_useful").alias("_u"))
-    earlier = per_part.select(*part, F.coalesce(F.sum("_u").over(_prior(key, "_seg")),
-                                                F.lit(0)).alias("_u_in"))
-    upto = Window.partitionBy(*part).orderBy("_g").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    used = F.col("_u_in") + F.sum("_useful").over(upto)
-    return (rows.join(earlier, part).join(first, key)
-            .withColumn("_used", used)
-            .withColumn("granted", (F.col("_useful") == 1) & (F.col("_used") <= F.col("allowance")))
-            .withColumn("hints_left", (F.col("allowance") - F.least("_used", "allowance")).cast("int"))
-            .drop("_useful", "_used", "_u_in", "_g", "_seg"))
+    order = Window.partitionBy("session_id", "_seg").orderBy("ts", "event_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    placed = (events.withColumn("_chosen", F.when(F.col("kind") == "set_difficulty", F.col("difficulty")))
+              .withColumn("_useful", ((F.col("kind") == "hint") & F.coalesce(F.col("n_missing") > 0, F.lit(False))).cast("bigint"))
+              .select("*", F.row_number().over(order).alias("_n"), F.last("_chosen", ignorenulls=True).over(upto).alias("_difficulty"),
+                      F.last("_chosen", ignorenulls=True).over(before).alias("_held"), F.lag("kind").over(order).alias("_kind"),
+                      F.sum("_useful").over(upto).alias("_requests")))
+    starts = F.coalesce(F.col("_kind").isin("wrong", "replay"), F.lit(False)) | F.coalesce(F.col("_chosen") != F.col("_held"), F.lit(False))
+    mark = F.struct(F.col("_n").alias("n"), F.col("_difficulty").alias("difficulty"), F.col("_starts").alias("starts"),
+                    (F.col("_requests") - F.col("_useful")).alias("useful"))
+    return (placed.withColumn("_starts", starts)
+            .withColumn("_here", F.struct(
+                F.col("_n").alias("n"), F.col("_difficulty").alias("difficulty"), F.col("_requests").alias("useful"),
+                F.sum(F.col("_starts").cast("bigint")).over(upto).alias("boundaries"),
+                F.last(F.when(F.col("_starts"), mark), ignorenulls=True).over(upto).alias("last"),
+                F.first(F.when(F.col("_chosen").isNotNull(), mark), ignorenulls=True).over(upto).alias("first")))
+            .drop("_chosen", "_n", "_difficulty", "_held", "_kind", "_requests", "_starts"))
+
+
+def _state_after(state: Column, here: Column, kind: Column) -> Column:
+    """The state after an event, from the state before its segment and what its segment says."""
+    first, last = here["first"], here["last"]
+    at_once = state["ended"] & (first["n"] == 1)
+    changed = F.coalesce((first["difficulty"] != state["difficulty"]) & ~first["starts"] & ~at_once, F.lit(False))
+    by_change = changed & F.coalesce(last["n"] < first["n"], F.lit(True))
+    begun = by_change | last.isNotNull() | state["ended"]
+    opening = (F.when(by_change, first["difficulty"]).when(last.isNotNull(), F.coalesce(last["difficulty"], state["difficulty"]))
+               .otherwise(F.coalesce(F.when(first["n"] == 1, first["difficulty"]), state["difficulty"])))
+    earlier = F.when(by_change, first["useful"]).when(last.isNotNull(), last["useful"]).otherwise(F.lit(0))
+    return F.struct(
+        F.coalesce(here["difficulty"], state["difficulty"]).alias("difficulty"), kind.isin("wrong", "replay").alias("ended"),
+        (state["attempt"] + here["boundaries"] + state["ended"].cast("bigint") + changed.cast("bigint")).alias("attempt"),
+        F.when(begun, hint_allowance(opening)).otherwise(state["allowance"]).alias("allowance"),
+        (here["useful"] - earlier + F.when(begun, 0).otherwise(state["used"])).alias("used")).cast(STATE)
+
+
+def _states_before(scanned: DataFrame, start: Column) -> DataFrame:
+    """The state before each segment of each session: the segments' functions, composed in order."""
+    ends = scanned.groupBy("session_id", "_seg").agg(F.max_by(F.struct("_here", "kind"), "_here.n").alias("end"))
+    # A session has no more segments than the log.
+    ordered = ends.groupBy("session_id").agg(F.array_sort(F.collect_list(F.struct("_seg", "end"))).alias("_ends"))
+    states = F.aggregate("_ends", F.array(start), lambda passed, piece: F.concat(passed, F.array(
+        _state_after(F.element_at(passed, -1), piece["end"]["_here"], piece["end"]["kind"]))))
+    return (ordered.select("session_id", F.explode(F.arrays_zip(F.col("_ends._seg").alias("_seg"), states.alias("_state"))).alias("_piece"))
+            .where("_piece._seg is not null").select("session_id", "_piece.*"))
 
 
 def assign_attempts(log: DataFrame, segment_events: int = SEGMENT_EVENTS) -> DataFrame:
     """Add ``attempt`` and the ``difficulty`` in force to every distinct event.
 
-    ``_g`` and ``_seg`` carry the event's place in the ordered log to :func:`hint_ledger`.
+    ``_after`` and ``_useful`` carry the hint budget to :func:`hint_ledger`.
     """
-    return _assign_attempts_segmented(distinct_events(log), segment_events)
+    events, several = _segments(log, segment_events)
+    scanned = _scan(events)
+    # Before its first event a session stands as if an attempt 0 had just ended.
+    start = F.struct(F.lit(None), F.lit(True), F.lit(0), F.lit(0), F.lit(0)).cast(STATE)
+    if several:
+        scanned = scanned.checkpoint()
+        scanned = scanned.join(_states_before(scanned, start), ["session_id", "_seg"])
+    state = F.col("_state") if several else start
+    return (scanned.withColumn("_after", _state_after(state, F.col("_here"), F.col("kind")))
+            .select("event_id", "session_id", "ts", "kind", "n_missing", "received_at", F.col("_after.difficulty").alias("difficulty"),
+                    F.col("_after.attempt").cast("int").alias("attempt"), "_after", "_useful"))
 
 
 def hint_ledger(attempts: DataFrame) -> DataFrame:
     """Add ``allowance``, ``granted`` and ``hints_left`` to events from :func:`assign_attempts`."""
-    return _hint_ledger_segmented(attempts)
+    allowance, used = F.col("_after.allowance"), F.col("_after.used")
+    return (attempts.withColumn("allowance", allowance)
+            .withColumn("granted", (F.col("_useful") == 1) & (used <= allowance))
+            .withColumn("hints_left", (allowance - F.least(used, allowance)).cast("int"))
+            .drop("_after", "_useful"))
 
 
 def attempt_progress(graded: DataFrame) -> DataFrame:
