@@ -148,6 +148,12 @@ def attempt_progress(graded: DataFrame) -> DataFrame:
               .agg(F.max_by("verdict", F.struct("ts", "submission_id")).alias("verdict")))
     per_attempt = (latest.groupBy("session_id", "attempt")
                    .agg(F.map_from_entries(F.collect_list(F.struct("level", "verdict"))).alias("_v")))
+    return progress_of_levels(per_attempt, F.col("_v"))
+
+
+def progress_of_levels(attempts: DataFrame, verdicts: Column) -> DataFrame:
+    """Levels passed and status of attempts from a map of each level's latest verdict."""
+    attempts = attempts.withColumn("_v", verdicts)
     passed = F.aggregate(
         F.sequence(F.lit(1), F.lit(LEVELS)), F.lit(0),
         lambda acc, lvl: F.when((acc == lvl - 1) & (F.try_element_at("_v", lvl) == "correct"), lvl)
@@ -155,6 +161,6 @@ def attempt_progress(graded: DataFrame) -> DataFrame:
     status = (F.when(F.col("levels_passed") == LEVELS, F.lit("completed"))
               .when(F.try_element_at("_v", F.col("levels_passed") + 1) == "wrong", F.lit("failed"))
               .otherwise(F.lit("open")))
-    return (per_attempt.withColumn("levels_passed", passed.cast("int"))
+    return (attempts.withColumn("levels_passed", passed.cast("int"))
             .withColumn("status", status)
             .select("session_id", "attempt", "levels_passed", "status"))

@@ -43,11 +43,16 @@ def grade_stream(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 
 def session_state_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Attempt, difficulty and hint budget per logged action, kept current as actions stream in."""
+                         max_files_per_trigger: int | None = None, idle_timeout: str | None = None,
+                         segment_seconds: int = 3600) -> DataFrame:
+    """Attempt, difficulty and hint budget per logged action, kept current as actions stream in.
+
+    ``idle_timeout`` (for example ``"2 hours"``) ends the state of sessions that stay idle for so long.
+    """
     root, store = _setup(spark, "session_state_stream", store_dir)
     log = read_stream(spark, data_dir, "play_log", max_files_per_trigger)
-    _run(queries.session_state_stream(log, store, "ledger", f"{root}/_checkpoints/ledger"))
+    _run(queries.session_state_stream(log, store, "ledger", f"{root}/_checkpoints/ledger",
+                                      idle_timeout=idle_timeout, segment_seconds=segment_seconds))
     return store.read("ledger").drop("_version")
 
 

@@ -10,19 +10,23 @@ batch of a log once), so a batch replayed after a failure changes nothing.
 
 Stateful operators keep per-key state in the state store; for very large
 state, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
-provider before starting.
+provider before starting.  The session state stream always uses that provider.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.columns import ntz_micros
+from ..functions.ladder import LEVELS
 from ..operators import feed as feed_ops
 from ..operators import grading
+from ..operators.progress import progress_of_levels
 from ..sources.store import TableStore
 from . import state
 
@@ -45,36 +49,60 @@ def grade_stream(submissions: DataFrame, key: DataFrame, output: str, checkpoint
 
 
 def session_state_stream(log: DataFrame, store: TableStore, table: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Attempt, difficulty and hint budget per event, recomputed per session as events arrive.
-
-    Each session's distinct events live in its state; a late event re-emits
-    the values of every event of its session, and the sink upserts them by
-    ``event_id`` (the newest batch wins).  State is kept without expiry, so a
-    late event always finds its session.
+                         trigger: dict | None = None, idle_timeout: str | None = None,
+                         segment_seconds: int = 3600) -> StreamingQuery:
+    """Attempt, difficulty and hint budget per event, corrected as late events arrive.
+
+    A session's events live in its state in segments of ``segment_seconds`` of
+    event time; only values that are new or have changed are upserted by
+    ``event_id`` (the newest batch wins).
+
+    Without ``idle_timeout`` state is kept for good, so a late event always
+    finds its session.  With it, for example ``"2 hours"``, a session's state
+    ends once event time has moved on for that long after its last event.
+    Events later than that are left out, and a session that goes on afterwards
+    starts again at attempt 1.
     """
-    events = log.select("session_id", "event_id", ntz_micros("ts").alias("ts_us"), "kind", "difficulty",
-                        "n_missing")
-    ledger = events.groupBy("session_id").applyInPandasWithState(
-        state.ledger_state_fn, state.LEDGER_OUTPUT, state.LEDGER_STATE, "update", GroupStateTimeout.NoTimeout)
+    events = log.select("session_id", "event_id", ntz_micros("ts").alias("ts_us"), "kind", "difficulty", "n_missing",
+                        F.timestamp_micros(ntz_micros("ts")).alias("event_time"))
+    if idle_timeout:
+        events = events.withWatermark("event_time", idle_timeout)
+    ledger = events.groupBy("session_id").transformWithStateInPandas(
+        state.SessionLedger(segment_seconds * 1_000_000, expires=bool(idle_timeout)), state.LEDGER_OUTPUT, "Update",
+        "EventTime" if idle_timeout else "None")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.merge(table, batch.withColumn("_version", F.lit(batch_id)), ["event_id"], ["_version"])
-    return _start(ledger.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
+    with _state_in_rocksdb(log.sparkSession):
+        return _start(ledger.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
+
+
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, which state with several parts needs."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
 def progress_stream(graded: DataFrame, store: TableStore, table: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Levels passed and status per attempt, kept current as graded submissions arrive."""
-    rows = graded.select("session_id", "attempt", "level", ntz_micros("ts").alias("ts_us"), "submission_id",
-                         "verdict")
-    progress = rows.groupBy("session_id", "attempt").applyInPandasWithState(
-        state.progress_state_fn, state.PROGRESS_OUTPUT, state.PROGRESS_STATE, "update",
-        GroupStateTimeout.NoTimeout)
+    """Levels passed and status per attempt, kept current as graded submissions arrive.
+
+    The state of an attempt is the latest verdict of each level.
+    """
+    latest = [F.max_by("verdict", F.when(F.col("level") == level, F.struct(ntz_micros("ts"), "submission_id"))).alias(f"_{level}")
+              for level in range(1, LEVELS + 1)]
+    verdicts = F.map_from_arrays(F.array(*map(F.lit, range(1, LEVELS + 1))), F.array(*[f"_{k}" for k in range(1, LEVELS + 1)]))
+    rows = progress_of_levels(graded.groupBy("session_id", "attempt").agg(*latest), verdicts)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.merge(table, batch.withColumn("_version", F.lit(batch_id)), ["session_id", "attempt"], ["_version"])
-    return _start(progress.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
+    return _start(rows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
 def feed_upsert_stream(feed: DataFrame, store: TableStore, table: str, checkpoint: str,
@@ -126,8 +154,10 @@ def daily_activity_stream(submissions: DataFrame, key: DataFrame, store: TableSt
         *grading.GRADED_COLUMNS, F.to_date("ts").alias("activity_date"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         store.write_batch(f"{table}_graded", batch, batch_id, partition_by=["activity_date"])
         days = [r[0] for r in batch.select("activity_date").distinct().collect()]
+        batch.unpersist()
         if not days:
             return
         stored = (store.read_batches(f"{table}_graded").where(F.col("activity_date").isin(days))

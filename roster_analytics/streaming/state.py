@@ -1,111 +1,121 @@
-"""Per-key state functions for ``applyInPandasWithState``.
-
-Each function keeps a small, bounded state per key (one session's events, or
-one attempt's latest submission per level), merges the rows of the
-micro-batch into it and re-emits the key's current values.  Rows may arrive
-in any order and more than once: the state is keyed by event or level and
-everything is recomputed in ``(ts, id)`` order, so the final values equal the
-batch computation over all rows.
+"""The state of quiz sessions whose actions stream in.
+
+A session's log is kept in segments of event time, each with its events and the
+state of the session after it.  New events touch only the segments they belong
+to.  Later segments are read again only while the state that reaches them has
+changed, and only rows whose values changed are sent out.  Rows may arrive in any
+order and more than once; the final values equal those of the batch job.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..functions.columns import HINT_ALLOWANCE
-from ..functions.ladder import LEVELS
 
-LEDGER_STATE = ("event_ids array<long>, ts_us array<long>, kinds array<string>, "
-                "chosen array<string>, n_missing array<int>")
 LEDGER_OUTPUT = ("event_id long, session_id long, attempt int, difficulty string, "
                  "granted boolean, hints_left int")
+EVENTS = "event_ids array<long>, ts_us array<long>, kinds array<string>, chosen array<string>, n_missing array<int>"
+CARRIED = "difficulty string, ended boolean, attempt int, allowance int, used int"
 
-PROGRESS_STATE = "levels array<int>, ts_us array<long>, submission_ids array<long>, verdicts array<string>"
-PROGRESS_OUTPUT = "session_id long, attempt int, levels_passed int, status string"
 
+class Carried(NamedTuple):
+    """What one event hands on to the next: ``ended`` says that the next one starts an attempt."""
 
-def _value(x):
-    if x is None:
-        return None
-    if isinstance(x, float) and math.isnan(x):
-        return None
-    return x
+    difficulty: str | None = None
+    ended: bool = True
+    attempt: int = 0
+    allowance: int = 0
+    used: int = 0
 
 
-def session_ledger(events: list[tuple]) -> list[tuple]:
-    """Attempts, difficulty and hint budget of one session's distinct events.
+def ledger(events: Iterable[tuple], before: Carried) -> tuple[dict[int, tuple], Carried]:
+    """Attempt, difficulty and hint budget per event id, and the state after the last event.
 
-    ``events`` holds ``(event_id, ts_us, kind, chosen, n_missing)``; returns
-    ``(event_id, attempt, difficulty, granted, hints_left)`` per event.
+    ``events`` holds ``(event_id, ts_us, kind, chosen, n_missing)`` in any order.
     """
-    out = []
-    attempt, in_force, prev_kind = 1, None, None
-    allowance, used = 0, 0
-    for i, (event_id, _, kind, chosen, n_missing) in enumerate(sorted(events, key=lambda e: (e[1], e[0]))):
+    rows = {}
+    difficulty, ended, attempt, allowance, used = before
+    for event_id, _, kind, chosen, n_missing in sorted(events, key=lambda e: (e[1], e[0])):
         chosen = chosen if kind == "set_difficulty" else None
-        changes = kind == "set_difficulty" and chosen is not None and in_force is not None and chosen != in_force
-        boundary = prev_kind in ("wrong", "replay") or changes
-        if boundary:
-            attempt += 1
-        if chosen is not None:
-            in_force = chosen
-        if i == 0 or boundary:
-            allowance, used = HINT_ALLOWANCE.get(in_force, 0), 0
+        starts = ended or (chosen is not None and difficulty is not None and chosen != difficulty)
+        difficulty = chosen if chosen is not None else difficulty
+        if starts:
+            attempt, allowance, used = attempt + 1, HINT_ALLOWANCE.get(difficulty, 0), 0
         useful = kind == "hint" and n_missing is not None and n_missing > 0
-        used += int(useful)
-        out.append((event_id, attempt, in_force, useful and used <= allowance, allowance - min(used, allowance)))
-        prev_kind = kind
-    return out
-
-
-def ledger_state_fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Merge a session's new events into its state and emit all its events' values."""
-    known = {}
-    if state.exists:
-        for row in zip(*state.get):
-            known[row[0]] = row
-    for pdf in batches:
-        for row in pdf[["event_id", "ts_us", "kind", "difficulty", "n_missing"]].itertuples(index=False):
-            eid = int(row.event_id)
-            n = _value(row.n_missing)
-            known[eid] = (eid, int(row.ts_us), _value(row.kind), _value(row.difficulty),
-                          None if n is None else int(n))
-    events = list(known.values())
-    state.update(tuple(list(col) for col in zip(*events)))
-    rows = session_ledger(events)
-    yield pd.DataFrame({
-        "event_id": [r[0] for r in rows], "session_id": [key[0]] * len(rows),
-        "attempt": [r[1] for r in rows], "difficulty": [r[2] for r in rows],
-        "granted": [r[3] for r in rows], "hints_left": [r[4] for r in rows]})
-
-
-def attempt_status(latest: dict[int, str]) -> tuple[int, str]:
-    """Levels passed in an unbroken run from level 1, and the attempt's status."""
-    passed = 0
-    while passed < LEVELS and latest.get(passed + 1) == "correct":
-        passed += 1
-    if passed == LEVELS:
-        return passed, "completed"
-    return passed, "failed" if latest.get(passed + 1) == "wrong" else "open"
-
-
-def progress_state_fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep each level's latest submission of an attempt and emit the attempt's progress."""
-    best = {}
-    if state.exists:
-        for level, ts_us, sid, verdict in zip(*state.get):
-            best[level] = (ts_us, sid, verdict)
-    for pdf in batches:
-        for row in pdf[["level", "ts_us", "submission_id", "verdict"]].itertuples(index=False):
-            level, candidate = int(row.level), (int(row.ts_us), int(row.submission_id), row.verdict)
-            if level not in best or candidate[:2] > best[level][:2]:
-                best[level] = candidate
-    levels = sorted(best)
-    state.update(([int(x) for x in levels], [best[x][0] for x in levels], [best[x][1] for x in levels],
-                  [best[x][2] for x in levels]))
-    passed, status = attempt_status({x: best[x][2] for x in levels})
-    yield pd.DataFrame({"session_id": [key[0]], "attempt": [key[1]], "levels_passed": [passed],
-                        "status": [status]})
+        used += useful
+        rows[event_id] = attempt, difficulty, useful and used <= allowance, allowance - min(used, allowance)
+        ended = kind in ("wrong", "replay")
+    return rows, Carried(difficulty, ended, attempt, allowance, used)
+
+
+class SessionLedger(StatefulProcessor):
+    """Emits the values of a session's events as they become known or change.
+
+    ``segment_us`` is the length of a segment.  With ``expires`` a session's state ends as soon as event time has
+    passed its last event by the delay of the stream's watermark; a later event then starts the session anew.
+    """
+
+    def __init__(self, segment_us: int, expires: bool = False):
+        self.segment_us, self.expires = segment_us, expires
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.events = handle.getMapState("events", "segment long", EVENTS)
+        self.carried = handle.getMapState("carried", "segment long", CARRIED)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        fresh: dict[int, dict[int, tuple]] = {}
+        for frame in rows:
+            frame = frame[["event_id", "ts_us", "kind", "difficulty", "n_missing"]].astype(object)
+            for event in frame.where(frame.notna(), None).itertuples(index=False, name=None):
+                event_id, ts_us, kind, chosen, n_missing = event
+                fresh.setdefault(int(ts_us) // self.segment_us, {})[int(event_id)] = (
+                    int(event_id), int(ts_us), kind, chosen, None if n_missing is None else int(n_missing))
+        changed = self.apply(fresh)
+        if self.expires:
+            self.expire_after(max(e[1] for events in fresh.values() for e in events.values()), timerValues)
+        yield pd.DataFrame([(event_id, key[0], *values) for event_id, values in changed.items()],
+                           columns=["event_id", "session_id", "attempt", "difficulty", "granted", "hints_left"])
+
+    def apply(self, fresh: dict[int, dict[int, tuple]]) -> dict[int, tuple]:
+        """Add new events by segment; returns the values that are new or have changed, by event id."""
+        after = {segment[0]: Carried(*state) for segment, state in self.carried.iterator()}
+        changed: dict[int, tuple] = {}
+        old = new = Carried()
+        for segment in sorted(after.keys() | fresh.keys()):
+            if segment not in fresh and old == new:
+                old = new = after[segment]
+                continue
+            known = {e[0]: e for e in zip(*self.events.getValue((segment,)))} if segment in after else {}
+            values, _ = ledger(known.values(), old)
+            old = after.get(segment, old)
+            if segment in fresh:
+                known |= fresh[segment]
+                self.events.updateValue((segment,), tuple(list(column) for column in zip(*known.values())))
+            current, new = ledger(known.values(), new)
+            changed |= {event_id: row for event_id, row in current.items() if values.get(event_id) != row}
+            if after.get(segment) != new:
+                self.carried.updateValue((segment,), tuple(new))
+        return changed
+
+    def expire_after(self, last_us: int, timerValues) -> None:
+        """Let one timer run, which goes off when the watermark has passed the session's last event."""
+        known = max((t for t in self.handle.listTimers()), default=0)
+        expiry = max(last_us // 1000, timerValues.getCurrentWatermarkInMs()) + 1
+        if expiry > known:
+            if known:
+                self.handle.deleteTimer(known)
+            self.handle.registerTimer(expiry)
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.events.clear()
+        self.carried.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass

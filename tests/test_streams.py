@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from roster_analytics.plans import appearance_feed, quiz_play, quiz_streams
+from roster_analytics.sources.store import TableStore
+from roster_analytics.streaming import queries
 from roster_analytics.streaming.sources import read_stream
 
 from .conftest import spark_rows
@@ -91,3 +95,49 @@ def test_single_file_table_streams_whole(spark, small_dir):
              .option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.read.parquet(f"{folder}/out").count() == spark.read.parquet(f"{small_dir}/play_log.parquet").count()
+
+
+def _play(folder: str, order: int, events: list[tuple]) -> None:
+    """Add a file of made-up actions (event_id, session_id, minute, kind, difficulty, n_missing) to a streamed log."""
+    start = dt.datetime(2026, 1, 1)
+    rows = [{"event_id": e, "session_id": s, "ts": start + dt.timedelta(minutes=m), "kind": k, "difficulty": d, "n_missing": n,
+             "received_at": start} for e, s, m, k, d, n in events]
+    types = {"event_id": pa.int64(), "session_id": pa.int64(), "ts": pa.timestamp("us"), "kind": pa.string(),
+             "difficulty": pa.string(), "n_missing": pa.int32(), "received_at": pa.timestamp("us")}
+    path = f"{tempfile.mkdtemp(prefix='play-')}/part-{order}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), path)
+    os.makedirs(f"{folder}/play_log.parquet", exist_ok=True)
+    _deliver(folder, "play_log", path, order)
+
+
+def _ledger(spark, folder: str, **options) -> dict:
+    """Run the session stream to the end; event id to (attempt, difficulty, granted, hints left, batch that sent it last)."""
+    store = TableStore(spark, f"{folder}/store")
+    queries.session_state_stream(read_stream(spark, folder, "play_log", 1), store, "ledger", f"{folder}/checkpoint",
+                                 **options).awaitTermination()
+    return {r.event_id: (r.attempt, r.difficulty, r.granted, r.hints_left, r._version) for r in store.read("ledger").collect()}
+
+
+def test_a_late_event_sends_only_values_that_change(spark):
+    folder = tempfile.mkdtemp(prefix="late-event-")
+    _play(folder, 0, [(1, 7, 0, "set_difficulty", "Hard", None), (3, 7, 10, "correct", None, None), (4, 7, 70, "hint", None, 2),
+                      (5, 7, 80, "wrong", None, None), (6, 7, 130, "hint", None, 1), (7, 7, 250, "correct", None, None)])
+    first = _ledger(spark, folder)
+    assert first == {1: (1, "Hard", False, 1, 0), 3: (1, "Hard", False, 1, 0), 4: (1, "Hard", True, 0, 0), 5: (1, "Hard", False, 0, 0),
+                     6: (2, "Hard", True, 0, 0), 7: (2, "Hard", False, 0, 0)}
+    # A hint in the first hour uses up the attempt's only one; the next attempt stays as it was.
+    _play(folder, 1, [(2, 7, 5, "hint", None, 1), (3, 7, 10, "correct", None, None)])
+    assert _ledger(spark, folder) == first | {2: (1, "Hard", True, 0, 1), 3: (1, "Hard", False, 0, 1), 4: (1, "Hard", False, 0, 1)}
+
+
+def test_idle_sessions_end_and_the_stream_still_stops(spark):
+    folder = tempfile.mkdtemp(prefix="idle-session-")
+    _play(folder, 0, [(1, 7, 0, "set_difficulty", "Easy", None), (2, 7, 1, "wrong", None, None), (3, 8, 0, "set_difficulty", "Easy", None),
+                      (4, 8, 1, "wrong", None, None)])
+    _play(folder, 1, [(5, 8, 50, "correct", None, None)])
+    _play(folder, 2, [(6, 8, 100, "correct", None, None)])
+    _ledger(spark, folder, idle_timeout="1 hour")
+    # Session 7 was idle for more than an hour and starts anew; session 8 goes on in its second attempt.
+    _play(folder, 3, [(7, 7, 101, "hint", None, 1), (8, 8, 101, "hint", None, 1)])
+    after = _ledger(spark, folder, idle_timeout="1 hour")
+    assert after[7][:4] == (1, None, False, 0) and after[8][:4] == (2, "Easy", True, 2)
