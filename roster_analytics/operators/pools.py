@@ -17,9 +17,13 @@ from .sheet import player_maxima
 
 def level_pools(df: DataFrame, ladder: DataFrame, competition: str = COMPETITION) -> DataFrame:
     """One row per (difficulty, level, eligible player) with the player's maximum."""
-    maxima = player_maxima(df, competition)
+    return pools_of(player_maxima(df, competition), ladder)
+
+
+def pools_of(players: DataFrame, ladder: DataFrame) -> DataFrame:
+    """:func:`level_pools` from players (``player_name``) with their ``max_seasons``."""
     lad = F.broadcast(ladder.select("difficulty", "level", "min_seasons"))
-    return (maxima.join(lad, maxima["max_seasons"] >= lad["min_seasons"])
+    return (players.join(lad, players["max_seasons"] >= lad["min_seasons"])
             .select("difficulty", "level", "player_name", "max_seasons"))
 
 
@@ -28,11 +32,17 @@ def pool_sizes(df: DataFrame, ladder: DataFrame, competition: str = COMPETITION)
 
     ``displayed`` is the pool size at level 1 and ``pool_size - level`` later,
     as the quiz page shows it (it can be negative); ``remaining`` is what is
-    really left after ``level - 1`` earlier draws.  Sizes come from a histogram
-    of player maxima, which has one row per distinct maximum.
+    really left after ``level - 1`` earlier draws.
+    """
+    return pool_sizes_of(player_maxima(df, competition), ladder)
+
+
+def pool_sizes_of(players: DataFrame, ladder: DataFrame) -> DataFrame:
+    """:func:`pool_sizes` from players with their ``max_seasons``.
+
+    Sizes come from a histogram of the maxima, which has one row per distinct maximum.
     """
-    histogram = (player_maxima(df, competition)
-                 .groupBy("max_seasons").agg(F.count(F.lit(1)).alias("players")))
+    histogram = players.groupBy("max_seasons").agg(F.count(F.lit(1)).alias("players"))
     lad = ladder.select("difficulty", "level", "min_seasons")
     # Inner range join with the fixed ladder broadcast; the left join back to
     # the ladder (both sides at most one row per ladder entry) keeps empty pools.

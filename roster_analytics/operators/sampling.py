@@ -11,8 +11,8 @@ largest season count (descending) makes every pool a prefix ``1..N`` of the
 numbering, and the ``r``-th unused position of a prefix is found by walking the
 attempt's earlier picks in ascending order.  The fold over levels runs inside
 one row per attempt (``aggregate`` over the level sequence), and the picked
-positions are joined back to the numbered players: the work is proportional
-to players plus attempts, with no session x player product.
+positions are joined to the numbered players, who carry their answers along: one
+scan of the sheet and one join, with no session x player product.
 """
 
 from __future__ import annotations
@@ -22,21 +22,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .. import COMPETITION
 from ..functions.columns import draw_hash
 from ..functions.ladder import DIFFICULTIES
 from .ordering import top_k_per_group, with_position
+from .pools import pool_sizes_of
+from .sheet import in_competition, player_aggregates
 
 
-def numbered_players(maxima: DataFrame) -> DataFrame:
-    """Eligible players numbered 1..N by largest count descending, then name."""
-    return with_position(maxima, [F.col("max_seasons").desc(), F.col("player_name")])
+def numbered_players(df: DataFrame, competition: str = COMPETITION) -> DataFrame:
+    """Eligible players with their answers, numbered 1..N by largest season count descending, then name.
+
+    Their order is stored once, so the pools of all levels can be read off the same table.
+    """
+    rows = in_competition(df, competition).where(F.col("player_name").isNotNull())
+    players = (player_aggregates(rows, ["player_name"]).where(F.col("max_seasons").isNotNull())
+               .select("player_name", "max_seasons", "teams", "n_teams", "number_of_seasons"))
+    return with_position(players, [F.col("max_seasons").desc(), F.col("player_name")])
 
 
-def pool_size_arrays(sizes: DataFrame) -> DataFrame:
-    """One row per difficulty with the pool sizes of levels 1..n as an array."""
-    ordered = F.array_sort(F.collect_list(F.struct("level", "pool_size")))
-    return (sizes.groupBy("difficulty")
-            .agg(F.transform(ordered, lambda x: x["pool_size"].cast("long")).alias("_sizes")))
+def pools_by_difficulty(sizes: DataFrame) -> DataFrame:
+    """One row per difficulty with the thresholds (``_seasons``) and pool sizes (``_sizes``) of levels 1..n as arrays."""
+    ordered = F.array_sort(F.collect_list(F.struct("level", "min_seasons", "pool_size")))
+    return (sizes.groupBy("difficulty").agg(ordered.alias("_levels"))
+            .select("difficulty", F.col("_levels.min_seasons").alias("_seasons"), F.col("_levels.pool_size").alias("_sizes")))
 
 
 def _next_free(used: Column, r: Column) -> Column:
@@ -61,28 +70,23 @@ def draw_positions(attempts: DataFrame, seed: int, levels: int) -> DataFrame:
     return attempts.withColumn("_picks", F.aggregate(F.sequence(F.lit(1), F.lit(levels)), start, step)["picks"])
 
 
-def draw_questions(sessions: DataFrame, maxima: DataFrame, sizes: DataFrame, ladder: DataFrame,
-                   key: DataFrame, seed: int, levels: int) -> DataFrame:
+def draw_questions(sessions: DataFrame, players: DataFrame, ladder: DataFrame, seed: int, levels: int) -> DataFrame:
     """Ten (``levels``) different players per quiz attempt, with their answers.
 
-    ``sessions`` has ``session_id, attempt, difficulty``; ``maxima`` the
-    eligible players' largest counts; ``sizes`` the per-level pool sizes;
-    ``ladder`` the thresholds; ``key`` the answer key.  Thresholds must not
+    ``sessions`` has ``session_id, attempt, difficulty``; ``players`` comes from
+    :func:`numbered_players`; ``ladder`` holds the thresholds, which must not
     rise from one level to the next.
     """
     attempts = (sessions.select("session_id", "attempt", "difficulty").distinct()
                 .where(F.col("difficulty").isin(*DIFFICULTIES))
-                .join(F.broadcast(pool_size_arrays(sizes)), "difficulty"))
+                .join(F.broadcast(pools_by_difficulty(pool_sizes_of(players, ladder))), "difficulty"))
     drawn = (draw_positions(attempts, seed, levels)
-             .select("session_id", "attempt", "difficulty", F.posexplode("_picks").alias("_i", "_pick"))
-             .select("session_id", "attempt", "difficulty", (F.col("_i") + 1).alias("level"),
-                     (F.col("_pick") + 1).alias("position")))
-    players = numbered_players(maxima).select("position", "player_name")
-    lad = F.broadcast(ladder.select("difficulty", "level", "min_seasons"))
-    return (drawn.join(players, "position", "left").join(lad, ["difficulty", "level"])
-            .join(key.select("player_name", "teams", "n_teams", "number_of_seasons"), "player_name", "left")
-            .select("session_id", "attempt", "difficulty", F.col("level").cast("int"), "min_seasons",
-                    "player_name", "teams", "n_teams", "number_of_seasons"))
+             .select("session_id", "attempt", "difficulty", F.posexplode(F.arrays_zip("_picks", "_seasons")).alias("_i", "_draw"))
+             .select("session_id", "attempt", "difficulty", (F.col("_i") + 1).cast("int").alias("level"),
+                     F.col("_draw._seasons").alias("min_seasons"), (F.col("_draw._picks") + 1).alias("position")))
+    return (drawn.join(players, "position", "left")
+            .select("session_id", "attempt", "difficulty", "level", "min_seasons", "player_name", "teams", "n_teams",
+                    "number_of_seasons"))
 
 
 def exclude_used(candidates: DataFrame, used: DataFrame) -> DataFrame:
@@ -100,22 +104,6 @@ def draw_player(candidates: DataFrame, keys: Sequence[str], seed: int, salt: Seq
     return candidates.groupBy(*keys).agg(F.min_by("player_name", h).alias("player_name"))
 
 
-def daily_challenge(maxima: DataFrame, sizes: DataFrame, seed: int, challenge_date: str) -> DataFrame:
-    """One uniformly drawn pool member per (difficulty, level) with a non-empty pool.
-
-    The drawn position is a seeded hash of (date, difficulty, level) modulo
-    the pool size, joined to the numbered players; draws for different levels
-    and dates are independent.
-    """
-    day = F.lit(challenge_date).cast("date")
-    h = draw_hash(F.lit(int(seed)), day.cast("string"), F.col("difficulty"), F.col("level"))
-    picks = (sizes.where(F.col("pool_size") > 0)
-             .select("difficulty", "level", (F.pmod(h, F.col("pool_size")) + 1).alias("position")))
-    players = numbered_players(maxima).select("position", "player_name")
-    return (picks.join(players, "position")
-            .select(day.alias("challenge_date"), "difficulty", F.col("level").cast("int"), "player_name"))
-
-
 def sample_per_group(df: DataFrame, group: str, k: int, seed: int, id_col: str) -> DataFrame:
     """``min(k, group size)`` rows per group, every subset of that size equally likely.
 

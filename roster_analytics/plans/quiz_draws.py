@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import COMPETITION
 from ..functions.ladder import LEVELS, level_ladder
-from ..operators import grading, pools, sampling, sheet, text
+from ..operators import pools, sampling, text
 from ..session import new_run_dir
 from ..sources import tables
 from ..sources.store import TableStore
@@ -21,38 +21,33 @@ from .quiz_play import attempt_difficulty
 DEFAULT_SEED = 42
 
 
-def issued_questions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                     competition: str = COMPETITION) -> DataFrame:
-    """Draw the questions of every session attempt (not stored)."""
-    sheet_df = tables.quiz_sheet(spark, data_dir)
-    ladder = level_ladder(spark)
-    return sampling.draw_questions(
-        tables.sessions(spark, data_dir), sheet.player_maxima(sheet_df, competition),
-        pools.pool_sizes(sheet_df, ladder, competition), ladder,
-        sheet.answer_key(sheet_df, competition), seed, LEVELS)
+def issued_questions(spark: SparkSession, data_dir: str, players: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw the questions of every session attempt from numbered players (not stored)."""
+    return sampling.draw_questions(tables.sessions(spark, data_dir), players, level_ladder(spark), seed, LEVELS)
 
 
 def issue_questions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                     store_dir: str | None = None, competition: str = COMPETITION) -> DataFrame:
     """Draw ten different players for every attempt, attach their answers and store the draw."""
     store = TableStore(spark, store_dir or new_run_dir(spark, "issue_questions"))
-    return store.write("issued_questions", issued_questions(spark, data_dir, seed, competition))
+    players = sampling.numbered_players(tables.quiz_sheet(spark, data_dir), competition)
+    return store.write("issued_questions", issued_questions(spark, data_dir, players, seed))
 
 
 def question_text(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                   competition: str = COMPETITION) -> DataFrame:
     """Heading and prompt of every issued question."""
-    sizes = pools.pool_sizes(tables.quiz_sheet(spark, data_dir), level_ladder(spark), competition)
-    return text.question_text(issued_questions(spark, data_dir, seed, competition), sizes, competition)
+    players = sampling.numbered_players(tables.quiz_sheet(spark, data_dir), competition)
+    return text.question_text(issued_questions(spark, data_dir, players, seed), pools.pool_sizes_of(players, level_ladder(spark)), competition)
 
 
 def daily_challenge_draw(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                          challenge_date: str = "2026-01-01", competition: str = COMPETITION) -> DataFrame:
-    """One shared challenge player per difficulty and level for a date."""
-    sheet_df = tables.quiz_sheet(spark, data_dir)
-    return sampling.daily_challenge(sheet.player_maxima(sheet_df, competition),
-                                    pools.pool_sizes(sheet_df, level_ladder(spark), competition),
-                                    seed, challenge_date)
+    """One shared challenge player per difficulty and level for a date; empty pools have none."""
+    day = F.lit(challenge_date).cast("date")
+    candidates = pools.level_pools(tables.quiz_sheet(spark, data_dir), level_ladder(spark), competition)
+    return (sampling.draw_player(candidates, ["difficulty", "level"], seed, salt=[day.cast("string")])
+            .select(day.alias("challenge_date"), "difficulty", F.col("level").cast("int"), "player_name"))
 
 
 def sampled_submission_review(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
@@ -75,10 +70,9 @@ def draw_uniformity_check(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     ``z_score`` is the Wilson-Hilferty normal approximation of the statistic;
     ``uniform`` is false when it exceeds 3.5 (p < 0.0003).
     """
-    sheet_df = tables.quiz_sheet(spark, data_dir)
-    ladder = level_ladder(spark)
-    issued = issued_questions(spark, data_dir, seed, competition).where(F.col("player_name").isNotNull())
-    sizes = F.broadcast(pools.pool_sizes(sheet_df, ladder, competition)
+    players, ladder = sampling.numbered_players(tables.quiz_sheet(spark, data_dir), competition), level_ladder(spark)
+    issued = issued_questions(spark, data_dir, players, seed).where(F.col("player_name").isNotNull())
+    sizes = F.broadcast(pools.pool_sizes_of(players, ladder)
                         .select("difficulty", "level", "pool_size", "remaining"))
     attempts = issued.groupBy("difficulty", "level").agg(F.count(F.lit(1)).alias("attempts"))
     observed = issued.groupBy("difficulty", "level", "player_name").agg(F.count(F.lit(1)).alias("observed"))
@@ -91,7 +85,7 @@ def draw_uniformity_check(spark: SparkSession, data_dir: str, seed: int = DEFAUL
                        F.explode(F.filter("_picks", lambda p: p["level"] < F.col("_now.level"))).alias("_before"))
                .groupBy("difficulty", "level", F.col("_before.player_name").alias("player_name"))
                .agg(F.count(F.lit(1)).alias("used_before")))
-    cells = (pools.level_pools(sheet_df, ladder, competition).select("difficulty", "level", "player_name")
+    cells = (pools.pools_of(players, ladder).select("difficulty", "level", "player_name")
              .join(F.broadcast(attempts), ["difficulty", "level"])
              .join(sizes, ["difficulty", "level"])
              .join(observed, ["difficulty", "level", "player_name"], "left")

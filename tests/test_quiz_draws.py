@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roster_analytics.functions.ladder import level_ladder
-from roster_analytics.operators import pools, sampling, sheet
+from roster_analytics.operators import sampling, sheet
 from roster_analytics.plans import quiz_draws as jobs
 from roster_analytics.plans import quiz_sheet
 
@@ -50,16 +50,17 @@ def test_answers_attached(spark, odd_dir, issued):
 
 
 def test_draw_is_reproducible_across_partitionings(spark, odd_dir, issued):
-    again = jobs.issued_questions(spark, odd_dir, seed=5)
+    draw = lambda seed=5: jobs.issued_questions(spark, odd_dir, sampling.numbered_players(spark.read.parquet(f"{odd_dir}/quiz_appearances.parquet")), seed=seed)
+    again = draw()
     cols = ["session_id", "attempt", "level", "player_name"]
     assert spark_rows(issued.select(*cols)) == spark_rows(again.select(*cols))
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        third = jobs.issued_questions(spark, odd_dir, seed=5)
+        third = draw()
         assert spark_rows(third.select(*cols)) == spark_rows(issued.select(*cols))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    other = jobs.issued_questions(spark, odd_dir, seed=6)
+    other = draw(6)
     assert spark_rows(other.select(*cols)) != spark_rows(issued.select(*cols))
 
 
@@ -76,9 +77,7 @@ def test_exhausted_pool_gives_nulls_from_there_on(spark):
     ladder = level_ladder(spark)
     sessions = spark.createDataFrame([(1, 1, "Easy"), (2, 1, "Easy"), (2, 1, "Easy")],
                                      "session_id long, attempt int, difficulty string")
-    got = sampling.draw_questions(sessions, sheet.player_maxima(sheet_df, "CL"),
-                                  pools.pool_sizes(sheet_df, ladder, "CL"), ladder,
-                                  sheet.answer_key(sheet_df, "CL"), 11, 10).collect()
+    got = sampling.draw_questions(sessions, sampling.numbered_players(sheet_df, "CL"), ladder, 11, 10).collect()
     by = {(r.session_id, r.level): r.player_name for r in got}
     assert len(got) == 20
     for s in (1, 2):
@@ -94,9 +93,7 @@ def test_draws_are_uniform_over_the_remaining_pool(spark):
     ladder = level_ladder(spark)
     sessions = spark.range(8000).select(F.col("id").alias("session_id"), F.lit(1).alias("attempt"),
                                         F.lit("Easy").alias("difficulty"))
-    got = sampling.draw_questions(sessions, sheet.player_maxima(sheet_df, "CL"),
-                                  pools.pool_sizes(sheet_df, ladder, "CL"), ladder,
-                                  sheet.answer_key(sheet_df, "CL"), 3, 10)
+    got = sampling.draw_questions(sessions, sampling.numbered_players(sheet_df, "CL"), ladder, 3, 10)
     rows = got.where(F.col("level") <= 2).select("session_id", "level", "player_name").collect()
     first = Counter(r.player_name for r in rows if r.level == 1)
     assert set(first) == {"P0", "P1", "P2", "P3"}
