@@ -105,7 +105,8 @@ def club_key(team: str | Column) -> Column:
     return F.lower(F.regexp_replace(col(team), r"(?U)^\s+|\s+$", ""))
 
 
-def _search_key_value(name: str | None) -> str | None:
+def search_key_of(name: str | None) -> str | None:
+    """The :func:`search_key` of one string."""
     if name is None:
         return None
     decomposed = unicodedata.normalize("NFD", name)
@@ -115,7 +116,7 @@ def _search_key_value(name: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def _search_key_udf(names: pd.Series) -> pd.Series:
-    return names.map(_search_key_value)
+    return names.map(search_key_of)
 
 
 def search_key(name: str | Column) -> Column:

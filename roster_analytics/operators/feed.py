@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from ..sources.store import latest_per_key
 
 REQUIRED_FIELDS = ["raw_name", "team_name", "game_date", "season"]
@@ -81,6 +82,30 @@ def build_quiz_sheet(feed: DataFrame, current: DataFrame | None = None) -> DataF
                     "number_of_seasons"))
 
 
+def answer_changes(feed: DataFrame, previous_at: str, competition: str) -> DataFrame:
+    """Players whose clubs in the competition differ between the quiz sheets built at ``previous_at`` and now.
+
+    One pass over the feed finds both states of every appearance: its latest delivery up to then, and its latest of all.
+    """
+    ensure_checkpoint_dir(feed.sparkSession)
+    values = F.struct("player_id", "raw_name", "nationality", "team_name", "competition_name", "season", "is_qualifier")
+    known = F.when(F.col("loaded_at") <= F.lit(previous_at).cast("timestamp_ntz"), F.col("loaded_at"))
+    states = feed.groupBy("appearance_id").agg(F.max_by(values, known).alias("earlier"), F.max_by(values, "loaded_at").alias("later")).checkpoint()
+
+    def answers(state: str) -> DataFrame:
+        # Only players with a name are in the sheet.
+        rows = states.where(F.col(state).isNotNull()).select(f"{state}.*")
+        clubs = F.when(F.col("competition_name") == competition, F.col("team_name"))
+        return (rows.where(~F.col("is_qualifier")).groupBy("player_id").agg(F.array_sort(F.collect_set(clubs)).alias(f"_{state}"))
+                .join(namesake_labels(feed, rows).select("player_id", F.col("player_name").alias(f"_{state}_name")), "player_id"))
+
+    none = F.array().cast("array<string>")
+    earlier, later = F.coalesce("_earlier", none), F.coalesce("_later", none)
+    return (answers("later").join(answers("earlier"), "player_id", "full").where(later != earlier)
+            .select("player_id", F.coalesce("_later_name", "_earlier_name").alias("player_name"),
+                    F.array_except(later, earlier).alias("teams_added"), F.array_except(earlier, later).alias("teams_removed")))
+
+
 def feed_quality_report(feed: DataFrame, late_days: int = 30) -> DataFrame:
     """Daily delivery counts: rows, exact repeats, corrections, late rows and missing fields.
 

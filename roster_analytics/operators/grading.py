@@ -57,6 +57,21 @@ def grade(submissions: DataFrame, key: DataFrame) -> DataFrame:
     return grade_rows(distinct_submissions(submissions), key).select(*GRADED_COLUMNS)
 
 
+def merge_clubs(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """``rows`` with each club in an array column replaced by its ``canonical_name``, without repeats and in order.
+
+    ``names`` has one row per ``team_name``; clubs that it lacks stay.  Only rows that hold a club to be renamed are
+    joined, club by club; ``rows`` need a unique first column.
+    """
+    key = rows.columns[0]
+    renamed = names.where("team_name <> canonical_name").select(F.col("team_name").alias("_club"), "canonical_name")
+    clubs = rows.select(key, F.explode(column).alias("_club")).join(renamed, "_club").groupBy(key).agg(
+        F.collect_list("_club").alias("_from"), F.collect_list("canonical_name").alias("_to"))
+    kept = F.array_union(F.array_except(column, "_from"), F.col("_to"))
+    return (rows.join(clubs, key, "left").withColumn(column, F.array_sort(F.when(F.col("_from").isNull(), F.col(column)).otherwise(kept)))
+            .drop("_from", "_to"))
+
+
 def apply_hints(requests: DataFrame, key: DataFrame, seed: int = 0) -> DataFrame:
     """Serve hint requests: reveal one missing club when the budget allows.
 

@@ -49,7 +49,7 @@ def club_components(feed: DataFrame) -> DataFrame:
 
 
 def player_separation(feed: DataFrame, source: int | None = None) -> DataFrame:
-    """Teammate steps from ``source`` to every reachable player (breadth-first search).
+    """Teammate steps from ``source`` (the smallest id by default) to every reachable player (breadth-first search).
 
     Teammates share a (club, season).  Each round expands the newest
     frontier into the groups it belongs to that were not expanded before, and
@@ -58,13 +58,12 @@ def player_separation(feed: DataFrame, source: int | None = None) -> DataFrame:
     """
     spark = feed.sparkSession
     ensure_checkpoint_dir(spark)
-    if source is None:
-        first = feed.where(~F.col("is_qualifier")).agg(F.min("player_id")).first()[0]
-        if first is None:
-            return spark.createDataFrame([], "player_id long, hops int")
-        source = int(first)
     member = (feed.where(~F.col("is_qualifier") & F.col("team_name").isNotNull() & F.col("season").isNotNull())
               .select("player_id", "team_name", "season").distinct().checkpoint())
+    if source is None:
+        source = member.agg(F.min("player_id")).first()[0]
+        if source is None:
+            return spark.createDataFrame([], "player_id long, hops int")
     reached = (member.where(F.col("player_id") == F.lit(int(source))).select("player_id").distinct()
                .withColumn("hops", F.lit(0)).checkpoint())
     frontier = reached

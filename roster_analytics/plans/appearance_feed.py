@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import COMPETITION
 from ..operators import approx, careers, feed as ops
 from ..session import new_run_dir
 from ..sources import tables
@@ -56,6 +57,40 @@ FROM current c JOIN labels l USING (player_id)
 LEFT JOIN counts s USING (player_id, competition_name)
 WHERE NOT c.is_qualifier"""
 
+ANSWER_KEY_DIFF_SQL = """
+WITH state_earlier AS (
+  SELECT * FROM match_appearances WHERE loaded_at <= TIMESTAMP '2020-07-01'
+  QUALIFY row_number() OVER (PARTITION BY appearance_id ORDER BY loaded_at DESC) = 1
+), named_earlier AS (
+  SELECT player_id, max(raw_name) AS raw_name, max(nationality) AS nationality, min(season) AS s1, max(season) AS s2
+  FROM state_earlier WHERE NOT is_qualifier AND raw_name IS NOT NULL GROUP BY player_id
+), earlier AS (
+  SELECT player_id, CASE WHEN count(*) OVER (PARTITION BY raw_name) = 1 THEN raw_name ELSE
+           format('{} ({}, {}-{}, {})', raw_name, coalesce(nationality, 'unknown'), coalesce(s1::VARCHAR, 'unknown'),
+                  coalesce(s2::VARCHAR, 'unknown'), player_id) END AS player_name,
+         coalesce((SELECT list_sort(list(DISTINCT team_name)) FROM state_earlier s WHERE s.player_id = n.player_id AND NOT is_qualifier
+                   AND competition_name = 'Champions League' AND team_name IS NOT NULL), []) AS teams
+  FROM named_earlier n
+), state_later AS (
+  SELECT * FROM match_appearances WHERE loaded_at <= TIMESTAMP '9999-01-01'
+  QUALIFY row_number() OVER (PARTITION BY appearance_id ORDER BY loaded_at DESC) = 1
+), named_later AS (
+  SELECT player_id, max(raw_name) AS raw_name, max(nationality) AS nationality, min(season) AS s1, max(season) AS s2
+  FROM state_later WHERE NOT is_qualifier AND raw_name IS NOT NULL GROUP BY player_id
+), later AS (
+  SELECT player_id, CASE WHEN count(*) OVER (PARTITION BY raw_name) = 1 THEN raw_name ELSE
+           format('{} ({}, {}-{}, {})', raw_name, coalesce(nationality, 'unknown'), coalesce(s1::VARCHAR, 'unknown'),
+                  coalesce(s2::VARCHAR, 'unknown'), player_id) END AS player_name,
+         coalesce((SELECT list_sort(list(DISTINCT team_name)) FROM state_later s WHERE s.player_id = n.player_id AND NOT is_qualifier
+                   AND competition_name = 'Champions League' AND team_name IS NOT NULL), []) AS teams
+  FROM named_later n
+)
+SELECT player_id, coalesce(l.player_name, e.player_name) AS player_name,
+       list_sort(list_filter(coalesce(l.teams, []), lambda t: NOT list_contains(coalesce(e.teams, []), t))) AS teams_added,
+       list_sort(list_filter(coalesce(e.teams, []), lambda t: NOT list_contains(coalesce(l.teams, []), t))) AS teams_removed
+FROM later l FULL JOIN earlier e USING (player_id)
+WHERE coalesce(l.teams, []) <> coalesce(e.teams, [])"""
+
 FEED_QUALITY_REPORT_SQL = """
 WITH firsts AS (
   SELECT appearance_id, min(loaded_at) AS first_load FROM match_appearances GROUP BY appearance_id
@@ -241,6 +276,12 @@ def build_quiz_sheet(spark: SparkSession, data_dir: str, store_dir: str | None =
         current.unpersist()
 
 
+def answer_key_diff(spark: SparkSession, data_dir: str, previous_at: str = "2020-07-01 00:00:00",
+                    competition: str = COMPETITION) -> DataFrame:
+    """Players whose answer changed since the quiz sheet built at ``previous_at``, with the clubs added and removed."""
+    return ops.answer_changes(tables.feed(spark, data_dir), previous_at, competition)
+
+
 def feed_quality_report(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
     """Daily data-quality counts of the appearance feed."""
     return ops.feed_quality_report(tables.feed(spark, data_dir), late_days)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import COMPETITION
-from ..functions.columns import ntz_micros
+from ..functions.columns import normalised_selection, ntz_micros, verdict
 from ..functions.ladder import DIFFICULTIES, LEVEL_ONE_THRESHOLD, level_ladder
 from ..operators import grading, pools, progress, sheet, text
 from ..sources import tables
-from .quiz_sheet import ANSWER_KEY_CTES, LADDER_CTES
+from .quiz_sheet import ANSWER_KEY_CTES, CLUB_CANONICAL_NAMES_SQL, LADDER_CTES, club_canonical_names
 
 # Graded distinct submissions, as CTEs after the answer key.
 GRADED_CTES = ANSWER_KEY_CTES + """,
@@ -275,6 +275,28 @@ LEFT JOIN asked a ON a.session_id = l.session_id AND a.attempt = l.attempt
 GROUP BY l.session_id, l.attempt, l.level, l.difficulty, z.pool_size"""
 
 
+REGRADE_MERGED_CLUBS_SQL = "WITH canonical AS (" + CLUB_CANONICAL_NAMES_SQL + "), " + ANSWER_KEY_CTES + """,
+graded AS (
+  SELECT s.submission_id, s.session_id, s.attempt, s.level, q.player_name AS issued_player, k.teams,
+         list_sort(list_distinct(list_filter(coalesce(s.selection, []), lambda t: t IS NOT NULL))) AS selection
+  FROM (SELECT DISTINCT * FROM answer_submissions) s
+  JOIN (SELECT DISTINCT session_id, attempt, level, player_name FROM issued_questions) q USING (session_id, attempt, level)
+  JOIN answer_key k ON k.player_name = q.player_name
+), merged AS (
+  SELECT *, coalesce((SELECT list_sort(list(DISTINCT coalesce(canonical_name, t))) FROM unnest(selection) u(t)
+                      LEFT JOIN canonical ON team_name = t), []) AS merged_selection,
+         coalesce((SELECT list_sort(list(DISTINCT coalesce(canonical_name, t))) FROM unnest(teams) u(t)
+                   LEFT JOIN canonical ON team_name = t), []) AS merged_teams
+  FROM graded
+), verdicts AS (
+  SELECT *, CASE WHEN len(selection) <> len(teams) THEN 'pending' WHEN selection = teams THEN 'correct' ELSE 'wrong' END AS verdict,
+         CASE WHEN len(merged_selection) <> len(merged_teams) THEN 'pending'
+              WHEN merged_selection = merged_teams THEN 'correct' ELSE 'wrong' END AS merged_verdict
+  FROM merged
+)
+SELECT submission_id, session_id, attempt, level, issued_player, verdict, merged_verdict FROM verdicts WHERE verdict <> merged_verdict"""
+
+
 def attempt_difficulty(sessions: DataFrame) -> DataFrame:
     """Difficulty of every (session, attempt); repeated session rows are identical."""
     return sessions.select("session_id", "attempt", "difficulty").distinct()
@@ -309,6 +331,12 @@ def grade_submissions(spark: SparkSession, data_dir: str, competition: str = COM
     return graded_submissions(spark, data_dir, competition)
 
 
+def issued_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player (``issued_player``) that each stored question was about."""
+    return (tables.issued_questions(spark, data_dir).where(F.col("player_name").isNotNull())
+            .groupBy("session_id", "attempt", "level").agg(F.min("player_name").alias("issued_player")))
+
+
 def issued_question_grading(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     """Grade every submission against the player its question was about, whoever the submission names.
 
@@ -316,10 +344,8 @@ def issued_question_grading(spark: SparkSession, data_dir: str, competition: str
     outer spaces do not count.  Without a stored question the verdict is ``not_issued``.
     """
     key = ["session_id", "attempt", "level"]
-    questions = (tables.issued_questions(spark, data_dir).where(F.col("player_name").isNotNull())
-                 .groupBy(*key).agg(F.min("player_name").alias("issued_player")))
     rows = (grading.distinct_submissions(tables.submissions(spark, data_dir)).withColumnRenamed("player_name", "answered_player")
-            .join(questions, key, "left").withColumn("player_name", F.col("issued_player")))
+            .join(issued_players(spark, data_dir), key, "left").withColumn("player_name", F.col("issued_player")))
     plain = lambda c: F.regexp_replace(F.lower(c), r"(?U)^\s+|\s+$", "")
     return (grading.grade_rows(rows, _key(spark, data_dir, competition))
             .withColumn("other_player", plain("issued_player") != plain("answered_player"))
@@ -328,6 +354,25 @@ def issued_question_grading(spark: SparkSession, data_dir: str, competition: str
                     "wrong_teams", "missing", "score"))
 
 
+def regrade_merged_clubs(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
+    """Submissions whose verdict changes when all spellings of a club count as the same club.
+
+    ``verdict`` is that of :func:`issued_question_grading`, ``merged_verdict`` the one with one name per club.
+    """
+    names = club_canonical_names(spark, data_dir)
+    key = _key(spark, data_dir, competition).select("player_name", "teams")
+    answers = (grading.merge_clubs(key, "teams", names).withColumnRenamed("teams", "_merged").join(key, "player_name")
+               .withColumnRenamed("player_name", "issued_player"))
+    rows = (grading.distinct_submissions(tables.submissions(spark, data_dir)).drop("player_name")
+            .join(issued_players(spark, data_dir), ["session_id", "attempt", "level"])
+            .select("submission_id", "session_id", "attempt", "level", "issued_player", normalised_selection("selection").alias("selection")))
+    merged = grading.merge_clubs(rows.withColumn("_selection", F.col("selection")), "_selection", names)
+    return (merged.join(answers, "issued_player")
+            .select("submission_id", "session_id", "attempt", "level", "issued_player", verdict("selection", "teams").alias("verdict"),
+                    verdict("_selection", "_merged").alias("merged_verdict"))
+            .where("verdict <> merged_verdict"))
+
+
 def answer_times_by_level(spark: SparkSession, data_dir: str, competition: str = COMPETITION) -> DataFrame:
     """Questions per difficulty and level, how many were answered, and the median seconds until the first answer."""
     key = ["session_id", "attempt", "level"]

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import COMPETITION
-from ..functions.columns import club_key, search_key
+from ..functions.columns import club_key, search_key, search_key_of
 from ..functions.ladder import level_ladder
 from ..operators import pools, sheet as ops
+from ..operators.ordering import with_position
 from ..sources import tables
 
 # Answer sheet of the Champions League as CTEs: clubs per player and the shown
@@ -307,6 +308,18 @@ def player_name_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.select("player_name", search_key("player_name").alias("search_key"))
 
 
+def player_search(spark: SparkSession, data_dir: str, search: str | None = " MÁR") -> DataFrame:
+    """Players whose name contains the search string, closest names first; case, accents and spacing do not count.
+
+    ``extra_chars`` is what a name's key has besides the searched one.  A blank search string finds nobody.
+    """
+    wanted = search_key_of(search) or ""
+    found = (player_name_index(spark, data_dir).where(F.contains("search_key", F.lit(wanted)) & F.lit(wanted != ""))
+             .select("player_name", (F.length("search_key") - len(wanted)).alias("extra_chars")))
+    return (with_position(found, ["extra_chars", "player_name"])
+            .select("player_name", "extra_chars", F.col("position").cast("int").alias("closeness_rank")))
+
+
 def club_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Club spellings that differ only in case or surrounding white space."""
     names = (tables.feed(spark, data_dir).select("team_name")

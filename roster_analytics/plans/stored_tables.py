@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import COMPETITION
 from ..functions.ladder import DIFFICULTIES, LEVELS, level_ladder
-from ..operators import grading, pools, sheet
+from ..operators import feed as feed_ops, grading, pools, sheet
 from ..session import new_run_dir
 from ..sources import tables
 from ..sources.store import TableStore
+from .appearance_feed import BUILD_QUIZ_SHEET_SQL
 from .quiz_play import attempt_difficulty
+from .quiz_sheet import ANSWER_KEY_CTES, CLUB_CANONICAL_NAMES_SQL, club_canonical_names
 
 LOG_KINDS = ("set_difficulty", "hint", "correct", "wrong", "replay")
 
@@ -45,6 +48,12 @@ SELECT event_id, session_id, ts, kind, difficulty, n_missing, received_at,
 FROM ev"""
 
 
+# The answer key's own SQL, over a sheet built from the feed with one name per club.
+PUBLISH_ANSWER_KEY_SQL = ("WITH canonical AS (" + CLUB_CANONICAL_NAMES_SQL + "), built AS (" + BUILD_QUIZ_SHEET_SQL + """),
+quiz_appearances AS (SELECT b.* REPLACE (c.canonical_name AS team_name) FROM built b LEFT JOIN canonical c USING (team_name)), """
+                          + ANSWER_KEY_CTES + " SELECT player_name, teams, n_teams, number_of_seasons FROM answer_key")
+
+
 def _store(spark: SparkSession, job: str, store_dir: str | None) -> TableStore:
     return TableStore(spark, store_dir or new_run_dir(spark, job))
 
@@ -124,6 +133,27 @@ def refresh_quiz_tables(spark: SparkSession, data_dir: str, max_age_s: int = 120
                                          "built_at timestamp_ntz")
 
 
+def publish_answer_key(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                       competition: str = COMPETITION) -> DataFrame:
+    """The whole way from the raw feed to the answer sheet, with each club under one name; returns the answers.
+
+    The quiz sheet with merged club names and the answers made from it are published together as ``quiz``.
+    A run that fails halfway leaves the pair published before in place.
+    """
+    store = _store(spark, "publish_answer_key", store_dir)
+    names = club_canonical_names(spark, data_dir).select("team_name", "canonical_name")
+    feed = tables.feed(spark, data_dir)
+    current = feed_ops.current_appearances(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged = (feed_ops.build_quiz_sheet(feed, current).join(names, "team_name", "left")
+                  .select("player_name", F.col("canonical_name").alias("team_name"), "competition_name", "game_date", "number_of_seasons"))
+        paths = {"sheet": store.stage("quiz_sheet", merged)}
+    finally:
+        current.unpersist()
+    paths["answers"] = store.stage("quiz_answers", sheet.answer_key(spark.read.parquet(paths["sheet"]), competition))
+    return store.switch("quiz", paths)["answers"]
+
+
 def update_answer_key(store: TableStore, batch: DataFrame, batch_id: int,
                       competition: str = COMPETITION) -> DataFrame:
     """Merge one batch of new quiz-sheet rows into the stored answer key.

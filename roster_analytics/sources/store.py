@@ -80,16 +80,23 @@ class TableStore:
 
     def _merged(self, name: str) -> DataFrame | None:
         """Latest row per key (``key``, ``rank``, ``row``) of a merged table; ``None`` for other tables."""
-        parts = []
+        parts, base = [], None
         for version in reversed(self.versions(name)):
             if not version.endswith((PART, WHOLE)):
+                base = version
                 break
             parts.append(f"{self.root}/{name}/{version}")
             if version.endswith(WHOLE):
                 break
         if not parts:
             return None
-        rows = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*parts)
+        rows = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*parts).select("key", "rank", "row", "v")
+        if base:
+            # The merges tell which columns are the key, the order and the row of the table they were merged into.
+            stored = self.spark.read.parquet(f"{self.root}/{name}/{base}")
+            parts_of = {field: rows.schema[field].dataType.names for field in ("key", "rank", "row")}
+            rank = F.struct(*parts_of["rank"]) if set(parts_of["rank"]) <= set(stored.columns) else F.struct(F.lit(0).alias("none"))
+            rows = rows.union(stored.select(F.struct(*parts_of["key"]), rank, F.struct(*parts_of["row"]), F.lit(base[len(VERSION_PREFIX):])))
         return (rows.groupBy("key").agg(F.max_by(F.struct("rank", "row"), F.struct("rank", "v")).alias("latest"))
                 .select("key", "latest.rank", "latest.row"))
 
@@ -106,12 +113,26 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Store ``df`` as a new version and return a reader of that version."""
+        return self.spark.read.parquet(self.stage(name, df, partition_by))
+
+    def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None) -> str:
+        """Store ``df`` as a new version and return its path."""
         path = self._new_version(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return path
+
+    def switch(self, name: str, paths: dict[str, str]) -> dict[str, DataFrame]:
+        """Publish staged tables together under ``name``; until this ends, readers see those published before."""
+        self.write(name, self.spark.createDataFrame(list(paths.items()), "table_name string, path string"))
+        return self.published(name)
+
+    def published(self, name: str) -> dict[str, DataFrame]:
+        """The tables last published together under ``name``; none before the first time."""
+        listed = self.read(name)
+        return {r.table_name: self.spark.read.parquet(r.path) for r in listed.collect()} if listed else {}
 
     def merge(self, name: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """Upsert ``updates`` by ``keys`` and return the table.
@@ -125,10 +146,13 @@ class TableStore:
         return self.read(name)
 
     def compact(self, name: str) -> None:
-        """Write the current rows of a merged table as one version; later reads start there."""
-        merged = self._merged(name)
-        if merged is not None:
-            merged.write.mode("errorifexists").parquet(self._new_version(name, WHOLE))
+        """Write the current rows of a merged table as one version; later reads start there.
+
+        It is named after the last version that it holds, so a merge that ends in the meantime still follows it.
+        """
+        merged, last = self._merged(name), (self.versions(name) or [""])[-1]
+        if merged is not None and not last.endswith(WHOLE):
+            merged.write.mode("errorifexists").parquet(f"{self.root}/{name}/{last}{WHOLE}")
 
     def _complete_attempts(self, name: str, batch: str) -> list[str]:
         folder = self._path(name, batch)

@@ -30,6 +30,7 @@ SQL_CASES = [
     (jobs.competition_overlap, jobs.COMPETITION_OVERLAP_SQL),
     (jobs.club_squad_turnover, jobs.CLUB_SQUAD_TURNOVER_SQL),
     (jobs.build_quiz_sheet, jobs.BUILD_QUIZ_SHEET_SQL),
+    (jobs.answer_key_diff, jobs.ANSWER_KEY_DIFF_SQL),
     (jobs.load_appearance_feed, jobs.LOAD_APPEARANCE_FEED_SQL),
 ]
 

@@ -48,7 +48,7 @@ def test_separation_matches_bfs(spark, small_dir):
     for pid, team, season in rows:
         groups[(team, season)].add(pid)
         of_player[pid].add((team, season))
-    source = duck_rows("SELECT min(player_id) FROM match_appearances WHERE NOT is_qualifier", small_dir)[0][0]
+    source = duck_rows("SELECT min(player_id) FROM match_appearances WHERE NOT is_qualifier AND team_name IS NOT NULL AND season IS NOT NULL", small_dir)[0][0]
     dist = {source: 0} if source in of_player else {}
     queue = deque(dist)
     while queue:

@@ -31,6 +31,7 @@ SQL_CASES = [
     (jobs.hint_effectiveness, jobs.HINT_EFFECTIVENESS_SQL),
     (jobs.submission_eligibility_audit, jobs.SUBMISSION_ELIGIBILITY_AUDIT_SQL),
     (jobs.remaining_candidates, jobs.REMAINING_CANDIDATES_SQL),
+    (jobs.regrade_merged_clubs, jobs.REGRADE_MERGED_CLUBS_SQL),
 ]
 
 

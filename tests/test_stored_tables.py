@@ -20,6 +20,7 @@ SQL_CASES = [
     (jobs.load_quiz_sheet, jobs.LOAD_QUIZ_SHEET_SQL),
     (jobs.load_submissions, jobs.LOAD_SUBMISSIONS_SQL),
     (jobs.load_play_log, jobs.LOAD_PLAY_LOG_SQL),
+    (jobs.publish_answer_key, jobs.PUBLISH_ANSWER_KEY_SQL),
 ]
 
 
