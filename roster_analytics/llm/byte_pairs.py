@@ -36,6 +36,8 @@ SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 #: Rank of pairs that are never merged.
 UNMERGED = 2 ** 31
+#: Texts encoded at a time, and new words merged at a time.
+TEXTS, MERGED_WORDS = 128, 10_000
 #: Encoded words a task remembers; beyond it the memory is emptied and filled anew.
 REMEMBERED_WORDS = 150_000
 
@@ -98,7 +100,8 @@ class Encoder:
         if not self.known:
             self.known |= self.special
         new = list(set().union(*cut).difference(self.known))
-        self.known.update(zip(new, self.merge(new)))
+        for k in range(0, len(new), MERGED_WORDS):
+            self.known.update(zip(new[k:k + MERGED_WORDS], self.merge(new[k:k + MERGED_WORDS])))
         find = self.known.__getitem__
         return [b"".join(map(find, words)) for words in cut]
 
@@ -166,8 +169,8 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", toke
 
         def compute(column: pa.Array) -> list[pa.Array]:
             encoded = []
-            for k in range(0, len(column), 512):
-                encoded += encoder.encode(column.slice(k, 512).to_pylist())
+            for k in range(0, len(column), TEXTS):
+                encoded += encoder.encode(column.slice(k, TEXTS).to_pylist())
             return [pa.array(encoded, pa.binary())]
 
         return compute

@@ -35,8 +35,10 @@ ENTRY_BITS, PROBES = 10, 4
 BUCKET_GRAMS = 2 ** 17
 #: Buckets are sent to the tasks in parts of about so many bytes.
 PART_BYTES = 2 ** 26
-#: Tokens that a task gathers before it counts or looks up their n-grams.
+#: Tokens that a task gathers before it counts their n-grams.
 HELD_TOKENS = 2 ** 21
+#: Tokens whose n-grams are looked up at a time.
+SCORED_TOKENS = 2 ** 20
 #: N-grams probed at once, so that what is computed for them stays in the processor's cache.
 PROBED_GRAMS = 2 ** 17
 #: Words whose exact counts are sent to every task, at most; rarer ones are looked up by a join.
@@ -88,7 +90,11 @@ class CountFilter:
     def steps(self, grams: np.ndarray) -> np.ndarray:
         """Highest step reached without a gap; 0 if the first is missing."""
         # Frequent n-grams take the most probes, so each is looked up once.
-        grams, inverse = np.unique(grams, return_inverse=True)
+        places_of = np.argsort(grams)
+        grams = grams[places_of]
+        starts = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
+        times = np.diff(starts, append=len(grams))
+        grams = grams[starts]
         reached = np.zeros(len(grams), np.uint8)
         parts = np.where(grams != 0, self.part[bucket_of(grams, len(self.part))], len(self.parts)).astype(np.uint16)
         order = np.argsort(parts, kind="stable")
@@ -102,7 +108,9 @@ class CountFilter:
                 if len(self.parts) > 1 and hasattr(shared, "_path"):
                     # A worker would keep every part that it has read; this one can be read again.
                     del shared._value
-        return reached[inverse]
+        result = np.empty(len(places_of), np.uint8)
+        result[places_of] = np.repeat(reached, times)
+        return result
 
     def part_steps(self, content: np.ndarray, grams: np.ndarray) -> np.ndarray:
         reached = np.zeros(len(grams), np.uint8)
@@ -168,6 +176,11 @@ class LanguageModel:
     words: int
     frequent: Broadcast
 
+    def unload(self) -> None:
+        """Free the executors of the model; a later use sends it again."""
+        for shared in (*self.filter.parts, self.frequent):
+            shared.unpersist()
+
     def single(self, counts: np.ndarray) -> np.ndarray:
         """Smoothed probability of words from their counts."""
         return (counts + 0.1) / (self.tokens + 0.1 * (self.words + 1))
@@ -272,7 +285,7 @@ def score_texts(df: DataFrame, model: LanguageModel, words: DataFrame) -> DataFr
             for first, last, grams, texts in slices_of(batch, hasher):
                 held.append(([batch.column(f.name).slice(first, last - first) for f in others], grams, texts))
                 size += len(texts)
-                if size >= HELD_TOKENS:
+                if size >= SCORED_TOKENS:
                     yield from score_slices(held)
                     held, size = [], 0
         if held:
@@ -300,4 +313,6 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     documents = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     model, words = fit_model(documents.where("not held_out"))
-    return score_texts(documents, model, words)
+    scored = score_texts(documents, model, words)
+    model.unload()
+    return scored
