@@ -3,18 +3,17 @@
 A suffix automaton of labelled text recognises every substring of that text.  A
 new text is parsed greedily into the longest phrases the automaton knows; text
 in the same language needs few, long phrases.  The language with the fewest
-phrases per character wins.
+phrases for the text wins.  Texts are read as UTF-8 bytes, so every script counts
+in full however many characters it has.
 """
 
 from __future__ import annotations
 
-import re
-import sys
-from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,20 +24,18 @@ UNKNOWN = "und"
 #: Sampled documents per language and the characters of each that enter the automaton.
 SAMPLE_DOCUMENTS = 64
 SAMPLE_CHARACTERS = 600
-#: The most frequent characters of a language that its automaton tells apart; others never match.
-ALPHABET = 120
-#: Texts are parsed in blocks of so many characters; no phrase crosses a border.
+#: Texts are parsed in blocks of so many bytes; no phrase crosses a border.
 BLOCK = 512
 #: Texts parsed side by side.
 TEXTS = 512
-#: Everything that is not a letter separates words.
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Everything but letters and the marks upon them separates words.
+NOT_LETTERS, LETTER = regex.compile(r"[^\p{L}\p{M}]+"), regex.compile(r"\p{L}")
 
 
 def letters_of(text: str | None) -> str:
     """The words of a text in lower case, letters only, one space around each; empty without letters."""
     words = NOT_LETTERS.sub(" ", text or "").strip()
-    return f" {words.lower()} " if words else ""
+    return f" {words.lower()} " if LETTER.search(words) else ""
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -73,15 +70,16 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 
 class Language:
-    """Counts the phrases of many texts at once, one character of every block per step."""
+    """Counts the phrases of many texts at once, one byte of every block per step."""
 
     def __init__(self, sample: str):
-        letters = letters_of(sample)
-        alphabet = [c for c, _ in Counter(letters).most_common(ALPHABET)]
-        #: Symbol of each code point; 0 pads the last block of a text, 1 is foreign to the language.
-        self.symbols = np.ones(sys.maxunicode + 1, np.uint8)
-        self.symbols[[0, *map(ord, alphabet)]] = [0, *range(2, len(alphabet) + 2)]
-        follow = suffix_automaton(self.symbols[code_points(letters)].tolist())
+        letters = bytes_of(letters_of(sample))
+        alphabet = np.unique(letters)
+        #: Symbol of each byte; 0 pads the last block of a text, 1 is foreign to the language.
+        self.symbols = np.ones(256, np.uint8)
+        self.symbols[0] = 0
+        self.symbols[alphabet] = np.arange(2, len(alphabet) + 2)
+        follow = suffix_automaton(self.symbols[letters].tolist())
         # Next state by state and symbol; -1 ends the phrase.
         self.width = len(alphabet) + 2
         table = np.full((len(follow), self.width), -1, np.int32)
@@ -91,10 +89,10 @@ class Language:
         self.table, self.restart = table.ravel(), np.maximum(table[0], 0)
 
     def phrases(self, blocks: np.ndarray) -> np.ndarray:
-        """Phrases in each block of code points (a column per block).
+        """Phrases in each block of bytes (a column per block).
 
         A phrase is the longest known string from its start on; a foreign
-        character starts a phrase and belongs to it.
+        byte starts a phrase and belongs to it.
         """
         state = np.zeros(blocks.shape[1], np.int32)
         ended = np.zeros(blocks.shape[1], np.int32)
@@ -106,8 +104,8 @@ class Language:
         return ended + 1
 
 
-def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+def bytes_of(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
 
 
 class LanguageParser:
@@ -119,11 +117,11 @@ class LanguageParser:
 
     def languages_of(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language of each text and how far it is ahead: 0 for a tie with the second best, near 1 for no contest."""
-        letters = [letters_of(text) for text in texts]
+        letters = [letters_of(text).encode("utf-8", "replace") for text in texts]
         sizes = np.array([-(-len(text) // BLOCK) for text in letters], np.int64)
         if not self.languages or not sizes.sum():
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
-        blocks = code_points("".join(text.ljust(n * BLOCK, "\0") for text, n in zip(letters, sizes))).reshape(-1, BLOCK)
+        blocks = np.frombuffer(b"".join(text.ljust(n * BLOCK, b"\0") for text, n in zip(letters, sizes)), np.uint8).reshape(-1, BLOCK)
         known = np.flatnonzero(sizes)
         starts = (np.cumsum(sizes) - sizes)[known]
         columns = np.ascontiguousarray(blocks.T)
@@ -137,14 +135,15 @@ class LanguageParser:
 
 
 def sample_languages(labelled: DataFrame, text: str = "text", language: str = "lang") -> dict[str, str]:
-    """A bounded sample of text per language: evenly hashed documents, an excerpt from each.
+    """A bounded sample of text per language: evenly hashed documents, an excerpt from anywhere in each.
 
     Rows with a null text or language are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text is not null and lang is not null")
     key = F.xxhash64("text")
     chosen = rows.groupBy("lang", F.pmod(key, F.lit(SAMPLE_DOCUMENTS)).alias("slot")).agg(F.min(key).alias("key"))
-    excerpts = (rows.select("lang", key.alias("key"), F.substring("text", 1, SAMPLE_CHARACTERS).alias("excerpt"))
+    start = F.pmod(key, F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1) + 1
+    excerpts = (rows.select("lang", key.alias("key"), F.substring("text", start, F.lit(SAMPLE_CHARACTERS)).alias("excerpt"))
                 .join(F.broadcast(chosen), ["lang", "key"]).select("lang", "key", "excerpt").distinct()
                 .orderBy("lang", "key").collect())
     samples: dict[str, str] = {}

@@ -71,12 +71,12 @@ def test_toxicity_finds_insults_with_gaps_and_leaves_clean_texts(spark, odd_docu
 
 def test_phrases_and_languages(spark, odd_documents, no_documents):
     samples = {"en": "the ship left the harbour with grain and men on the third day", "de": "das schiff verließ den hafen mit getreide und männern am dritten tag"}
-    known, language = languages.letters_of(samples["en"]), languages.Language(samples["en"])
+    known, language = languages.letters_of(samples["en"]).encode(), languages.Language(samples["en"])
 
     def phrases(text):
         n = 0
         while text:
-            foreign, k = text[0] not in known, 1
+            foreign, k = text[:1] not in known, 1
             while k < len(text) and text[foreign:k + 1] in known:
                 k += 1
             n, text = n + 1, text[k:]
@@ -84,11 +84,16 @@ def test_phrases_and_languages(spark, odd_documents, no_documents):
 
     import numpy as np
     for text in (" the third ship ", " harbours ", " äpfel und the men "):
-        block = np.zeros((languages.BLOCK, 1), np.uint32)
-        block[:len(text), 0] = languages.code_points(text)
-        assert language.phrases(block)[0] == phrases(text)
+        block = np.zeros((languages.BLOCK, 1), np.uint8)
+        block[:len(text.encode()), 0] = languages.bytes_of(text)
+        assert language.phrases(block)[0] == phrases(text.encode())
     asked = spark.createDataFrame([("the men with the ship",), ("den männern und dem schiff",), ("123",), (None,)], "text string")
     assert [r.lang_pred for r in languages.identify_languages(asked, samples).collect()] == ["en", "de", "und", "und"]
+    # Scripts with many characters, and with marks that belong to their letters.
+    samples |= {"zh": "我们今天去市场买新鲜的蔬菜和水果然后回家做饭", "ja": "私たちは今日市場へ行って新鮮な野菜と果物を買いました",
+                "hi": "हम आज बाज़ार जाकर ताज़ी सब्ज़ियाँ और फल खरीदेंगे", "mr": "आम्ही आज बाजारात जाऊन ताज्या भाज्या आणि फळे विकत घेऊ"}
+    asked = spark.createDataFrame([("今天买水果",), ("市場へ行って",), ("फल और सब्ज़ियाँ",), ("भाज्या आणि फळे",), ("½ ²",), ("\u0301",)], "text string")
+    assert [r.lang_pred for r in languages.identify_languages(asked, samples).collect()] == ["zh", "ja", "hi", "mr", "und", "und"]
     assert languages.identify_languages(odd_documents, samples).count() == odd_documents.count()
     assert languages.identify_languages(no_documents, {}).count() == 0 and languages.sample_languages(no_documents) == {}
 
