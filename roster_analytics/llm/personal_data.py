@@ -3,8 +3,9 @@
 Generators with high recall propose spans that may overlap.  Boosted trees judge
 each by its format and context.  They learn from the corpus itself: candidates
 that the strict rules confirm against those that a checksum, a range or a digit
-count refutes.  A candidate is taken when its score reaches the threshold at
-which the rules agree with the trees almost always.
+count refutes.  Both also count in looser writing, in the place where they stand,
+so that the marks the strict rules go by do not decide.  A candidate is taken when
+its score reaches the threshold at which the trees are right almost always.
 """
 
 from __future__ import annotations
@@ -38,6 +39,16 @@ GENERATORS = {
     "card": (r"(?<![0-9])[0-9](?:[ ./-]?+[0-9]){12,18}+(?![0-9])", "not luhn_check(regexp_replace(x.value, '[^0-9]', ''))"),
     "phone": (r"(?<![0-9])[+(]{0,2}+[0-9](?:[ ().-]{0,2}+[0-9]){5,18}+(?![0-9])", "x.digits not between 9 and 15"),
 }
+#: Numbers inside longer words are parts of a code.
+INSIDE_WORD = r"x.kind <> 'email' and (before rlike r'\p{L}$' or after rlike r'^\p{L}')"
+#: Looser writings of a candidate that the strict rules confirm, and of one that is refuted: a number of no
+#: such kind is cut to the length of a phone number.
+LOOSER = r"""case when x.kind = 'email' then array(replace(replace(x.value, '@', ' (at) '), '.', ' (dot) '), replace(x.value, '@', '[at]'))
+    when x.kind = 'ip' then array()
+    when label = 0 then array(left(regexp_replace(x.value, '[^0-9]', ''), 11))
+    when x.kind = 'card' then array(regexp_replace(regexp_replace(x.value, '[^0-9]', ''), '([0-9]{4})(?=[0-9])', '$1.'),
+                                    regexp_replace(x.value, '[^0-9]', ''))
+    else array(ltrim('+', x.value), translate(ltrim('+', x.value), ' -', '..')) end"""
 #: Expressions on a candidate ``x`` and the text before and after it.
 FEATURES = {
     "kind_number": "array_position(array('email', 'ip', 'card', 'phone'), x.kind)",
@@ -55,7 +66,7 @@ FEATURES = {
     "letter_after": r"int(after rlike r'^[\p{L}_=/\"%]')",
     "named": r"int(lower(before) rlike r'(phone|tel|call|fax|mobile|mail|contact|card|visa|credit|address|host|server|\bip)\W*\w*\W*$')",
 }
-#: Judged candidates that the trees are fitted on, at most, and characters of context on either side.
+#: Judged candidates that the trees are fitted on, at most, and characters of context on either side.  All others set the threshold.
 TRAINING_CANDIDATES = 20_000
 CONTEXT = 24
 #: Share of accepted training candidates that the rules must confirm.
@@ -114,30 +125,33 @@ def candidates_of(texts: DataFrame) -> DataFrame:
     """A row per candidate that no certain span covers or that is certain itself, with its features.
 
     ``label`` is 1 where a strict rule confirms the candidate, 0 where its kind's
-    check refutes it, else null.
+    check refutes it, else null.  Judged candidates have further rows for their looser writings.
     """
+    versions = f"""concat(array(x), if(label is null, array(), transform({LOOSER},
+        v -> struct(x.kind, x.start, x.stop, v as value, length(regexp_replace(v, '[^0-9]', '')) as digits))))"""
     return (texts.where(F.col("text").rlike(f"[0-9]|{AT_SIGNS}"))
             .select("key", "text", "certain", F.explode_outer(matches("text", GENERATORS)).alias("x")).where("x is not null")
             .withColumns({"before": F.expr(f"substring(text, greatest(x.start - {CONTEXT}, 0) + 1, least(x.start, {CONTEXT}))"),
                           "after": F.expr(f"substring(text, x.stop + 1, {CONTEXT})"),
                           "label": F.expr(f"""case when exists(certain, y -> y.kind = x.kind and y.start = x.start and y.stop = x.stop) then 1
-                              when {overlaps('certain')} then -1 when {holds(GENERATORS)} then 0 end""")})
-            .where("label is null or label >= 0")
+                              when {overlaps('certain')} then -1 when {holds(GENERATORS)} or {INSIDE_WORD} then 0 end""")})
+            .where("label is null or label >= 0").withColumn("x", F.explode(F.expr(versions)))
             .select("key", "label", "x.kind", "x.start", "x.stop", *[F.expr(e).cast("double").alias(name) for name, e in FEATURES.items()]))
 
 
 def fit_candidates(candidates: DataFrame) -> CandidateModel:
     """Fit the trees on judged candidates and find the threshold that keeps :data:`PRECISION`.
 
-    Half of the sample, by hash, fits the trees and the other half sets the
+    Half of them, by hash, can fit the trees and the other half sets the
     threshold.  If either half lacks one of the two labels, nothing is learned.
     """
     judged = (candidates.where("label is not null").withColumn("order", F.xxhash64("key", "start", "stop", "kind"))
-              .orderBy("order").limit(TRAINING_CANDIDATES).withColumn("half", F.pmod("order", F.lit(2))).checkpoint())
-    if judged.select("half", "label").distinct().count() < 4:
+              .withColumn("half", F.pmod("order", F.lit(2))))
+    sample = judged.where("half = 0").orderBy("order", *FEATURES).limit(TRAINING_CANDIDATES).checkpoint()
+    if sample.select("label").distinct().count() + judged.where("half = 1").select("label").distinct().count() < 4:
         return CandidateModel(None, 1.0)
     trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=8, maxDepth=4, seed=7).fit(
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(judged.where("half = 0")))
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample))
     by_score = (scored(judged.where("half = 1"), trees).groupBy(F.floor(F.col("score") * 100).alias("percent"))
                 .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("percent")).collect())
     threshold, right, total = 1.01, 0, 0
@@ -155,12 +169,17 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     Positions count code points, ends are exclusive.  A null text has no spans.
     Repeated rows get equal spans.  Columns with those names are replaced.
     """
+    spans = ("certain", "likely")
+    return spans_of(df, text).select(*[F.col(f"row.`{c}`") for c in df.columns if c not in spans], *spans)
+
+
+def spans_of(df: DataFrame, text: str) -> DataFrame:
+    """Each row of ``df`` as one column (``row``), so that no name clashes, with its ``text``, ``certain`` and ``likely`` spans."""
     ensure_checkpoint_dir(df.sparkSession)
-    others = [f"`{c}`" for c in df.columns if c not in ("certain", "likely", "key")]
-    keyed = df.select(*others, F.xxhash64(text).alias("key"))
+    keyed = df.select(F.struct(*[f"`{c}`" for c in df.columns]).alias("row"), F.col(f"`{text}`").alias("text"), F.xxhash64(f"`{text}`").alias("key"))
     certain = F.expr(f"transform(filter(found, x -> {holds(RULES)}), x -> struct(x.kind, x.start, x.stop))")
-    strict = keyed.select("*", matches(f"coalesce(`{text}`, '')", RULES).alias("found")).withColumn("certain", certain).drop("found")
-    candidates = candidates_of(strict.select("key", F.col(text).alias("text"), "certain")).distinct().checkpoint()
+    strict = keyed.select("*", matches("coalesce(text, '')", RULES).alias("found")).withColumn("certain", certain).drop("found")
+    candidates = candidates_of(strict.select("key", "text", "certain")).distinct().checkpoint()
     rank = "array_position(array('email', 'ip', 'card', 'phone'), kind)"
     likely = (fit_candidates(candidates).taken(candidates.where("label is null")).groupBy("key")
               .agg(F.sort_array(F.collect_set(F.expr(f"struct({rank} as rank, start, stop, kind)"))).alias("likely"))
@@ -180,13 +199,14 @@ def redact(df: DataFrame, text: str = "text") -> DataFrame:
     Where spans of different kinds overlap, the one that starts first names the
     whole stretch.
     """
-    found = find_personal_data(df, text).withColumn("spans", F.expr(
+    found = spans_of(df, text).withColumn("spans", F.expr(
         "array_sort(transform(concat(certain, likely), x -> struct(x.start, -x.stop as back, x.stop, x.kind)))"))
     replaced = F.expr(f"""aggregate(spans, cast(struct(0, array()) as struct<at:int,parts:array<string>>),
         (done, x) -> if(x.start < done.at, struct(greatest(done.at, x.stop) as at, done.parts as parts), struct(x.stop as at,
-            concat(done.parts, array(substring(`{text}`, done.at + 1, x.start - done.at), concat('[', upper(x.kind), ']'))) as parts)),
-        done -> concat(array_join(done.parts, ''), substring(`{text}`, done.at + 1)))""")
-    return found.withColumn(text, F.when(F.size("spans") > 0, replaced).otherwise(F.col(text))).select(*[f"`{c}`" for c in df.columns])
+            concat(done.parts, array(substring(text, done.at + 1, x.start - done.at), concat('[', upper(x.kind), ']'))) as parts)),
+        done -> concat(array_join(done.parts, ''), substring(text, done.at + 1)))""")
+    blanked = F.when(F.size("spans") > 0, replaced).otherwise(F.col("text"))
+    return found.select(*[blanked.alias(c) if c == text else F.col(f"row.`{c}`") for c in df.columns])
 
 
 def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:

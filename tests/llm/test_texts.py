@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import os
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -134,3 +135,34 @@ def test_digest_is_of_the_token_bytes(odd_documents):
     vocabulary = byte_pairs.Vocabulary(byte_pairs.vocabulary_path())
     row = byte_pairs.encode_texts(odd_documents.where("doc_id = 9").limit(1), vocabulary).select("tokens", F.sha2("tokens", 256).alias("sha")).first()
     assert row.sha == hashlib.sha256(bytes(row.tokens)).hexdigest()
+
+
+def test_loosely_written_personal_data_is_found(spark):
+    # Made-up addresses and numbers: most texts hold strict forms to learn from, every tenth a loose one.
+    rnd = random.Random(9)
+    digits = lambda n: "".join(rnd.choice("123456789") for _ in range(n))
+
+    def card():
+        start = digits(15)
+        return next(start + c for c in "0123456789" if allowed("card", start + c))
+
+    strict = {"email": lambda: f"ann{digits(3)}@mail{digits(2)}.com", "phone": lambda: f"+{digits(2)} {digits(3)} {digits(3)} {digits(4)}",
+              "card": lambda: (lambda c: " ".join(c[k:k + 4] for k in range(0, 16, 4)))(card())}
+    loose = {"email": lambda: f"bob{digits(3)} (at) mail{digits(2)} (dot) com", "phone": lambda: f"{digits(2)} {digits(3)} {digits(3)} {digits(4)}",
+             "card": lambda: (lambda c: ".".join(c[k:k + 4] for k in range(0, 16, 4)))(card())}
+    intro = {"email": "mail me:", "phone": "call", "card": "card"}
+    rows, planted = [], {}
+    for k in range(1500):
+        kind = rnd.choice(list(strict))
+        value = (loose if k % 10 == 0 else strict)[kind]()
+        before = f"order {digits(rnd.choice([7, 8, 11, 12, 17]))} went out, {intro[kind]} "
+        rows.append((k, f"{before}{value} today", "key", "found", 1, 2))
+        if k % 10 == 0:
+            planted[k] = (kind, len(before), len(before) + len(value))
+    documents = spark.createDataFrame(rows, "doc_id int, text string, key string, found string, spans int, row int")
+    result = personal_data.find_personal_data(documents).collect()
+    hits = sum(planted[r.doc_id] in [tuple(x) for x in r.likely] for r in result if r.doc_id in planted)
+    assert hits >= 0.9 * len(planted)
+    # Order numbers are no phone numbers.
+    assert sum(len(r.likely) for r in result) <= 1.1 * len(planted)
+    assert {(r.key, r.found, r.spans, r.row) for r in personal_data.redact(documents).collect()} == {("key", "found", 1, 2)}
