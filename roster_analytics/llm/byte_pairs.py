@@ -156,11 +156,19 @@ class Encoder:
         return [packed[a:b] for a, b in zip(ends, ends[1:])]
 
 
-def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", tokens: str = "tokens") -> DataFrame:
+def decode(packed: list[bytes | None], token_bytes: dict[int, bytes]) -> pa.Array:
+    """The texts of packed token ids."""
+    find = token_bytes.__getitem__
+    return pa.array([b"".join(map(find, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace") for ids in packed], pa.string())
+
+
+def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", tokens: str = "tokens", decoded: str | None = None) -> DataFrame:
     """``df`` with a binary column of packed token ids.
 
     Null and empty texts have no tokens (an empty value).  Repeated rows are
-    encoded alike; all other columns pass unchanged.
+    encoded alike; all other columns pass unchanged.  ``decoded`` names a further
+    column for the text that the ids decode to, as :func:`decode_tokens` adds it,
+    without a second pass through Python.
     """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -171,11 +179,12 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", toke
             encoded = []
             for k in range(0, len(column), TEXTS):
                 encoded += encoder.encode(column.slice(k, TEXTS).to_pylist())
-            return [pa.array(encoded, pa.binary())]
+            return [pa.array(encoded, pa.binary())] + ([decode(encoded, shared.value.token_bytes)] if decoded else [])
 
         return compute
 
-    return add_columns(df, text, [T.StructField(tokens, T.BinaryType())], make)
+    fields = [T.StructField(tokens, T.BinaryType())] + ([T.StructField(decoded, T.StringType())] if decoded else [])
+    return add_columns(df, text, fields, make)
 
 
 def decode_tokens(df: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
@@ -186,17 +195,8 @@ def decode_tokens(df: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens",
     """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary.token_bytes)
 
-    def make():
-        find = shared.value.__getitem__
-
-        def compute(column: pa.Array) -> list[pa.Array]:
-            texts = [b"".join(map(find, np.frombuffer(packed or b"", "<u4").tolist())).decode("utf-8", "replace")
-                     for packed in column.to_pylist()]
-            return [pa.array(texts, pa.string())]
-
-        return compute
-
-    return add_columns(df, tokens, [T.StructField(text, T.StringType())], make)
+    return add_columns(df, tokens, [T.StructField(text, T.StringType())],
+                       lambda: lambda column: [decode(column.to_pylist(), shared.value)])
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
@@ -208,8 +208,7 @@ def token_digests(spark: SparkSession, data_dir: str, path: str | None = None) -
     """Encode and decode every document; digests of the ids and of the decoded text prove the round trip."""
     vocabulary = Vocabulary(path or vocabulary_path())
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(documents, vocabulary).select("doc_id", "tokens")
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_texts(documents, vocabulary, decoded="decoded").select(
         "doc_id",
         F.expr("bigint(length(tokens) div 4)").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),

@@ -23,6 +23,8 @@ def test_tokens_equal_the_reference_tokenizer_and_decode_to_the_text(spark, odd_
     special = spark.createDataFrame([(1, "a<|endoftext|><|endoftext|> it's \x1c\x85 we'll　 <|endof")], "doc_id long, text string")
     texts = odd_documents.select("doc_id", "text").union(special).withColumn("tokens", F.lit("replaced"))
     rows = byte_pairs.decode_tokens(byte_pairs.encode_texts(texts, vocabulary), vocabulary).collect()
+    at_once = byte_pairs.encode_texts(texts, vocabulary, decoded="decoded").select(*texts.columns, "decoded")
+    assert counted((r.doc_id, bytes(r.tokens), r.decoded) for r in at_once.collect()) == counted((r.doc_id, bytes(r.tokens), r.decoded) for r in rows)
     theirs = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for row in rows:
         ids = theirs.encode(row.text or "", add_special_tokens=False).ids
