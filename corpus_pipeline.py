@@ -44,8 +44,8 @@ def blank_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (packed 32-bit integers), their number, and whether they decode to the same text."""
     vocabulary = byte_pairs.Vocabulary(byte_pairs.vocabulary_path())
-    encoded = byte_pairs.encode_texts(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), vocabulary)
-    return byte_pairs.decode_tokens(encoded, vocabulary).select(
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return byte_pairs.encode_texts(texts, vocabulary, decoded="decoded").select(
         "doc_id", "tokens", F.expr("bigint(length(tokens) div 4)").alias("n_tokens"), F.expr("decoded = text").alias("intact"))
 
 
