@@ -21,8 +21,14 @@ from .quiz_play import attempt_difficulty
 DEFAULT_SEED = 42
 
 
-def issued_questions(spark: SparkSession, data_dir: str, players: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw the questions of every session attempt from numbered players (not stored)."""
+def issued_questions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, competition: str = COMPETITION,
+                     players: DataFrame | None = None) -> DataFrame:
+    """Draw the questions of every session attempt (not stored).
+
+    ``players`` may pass the numbered players when the caller already has them.
+    """
+    if players is None:
+        players = sampling.numbered_players(tables.quiz_sheet(spark, data_dir), competition)
     return sampling.draw_questions(tables.sessions(spark, data_dir), players, level_ladder(spark), seed, LEVELS)
 
 
@@ -30,15 +36,15 @@ def issue_questions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
                     store_dir: str | None = None, competition: str = COMPETITION) -> DataFrame:
     """Draw ten different players for every attempt, attach their answers and store the draw."""
     store = TableStore(spark, store_dir or new_run_dir(spark, "issue_questions"))
-    players = sampling.numbered_players(tables.quiz_sheet(spark, data_dir), competition)
-    return store.write("issued_questions", issued_questions(spark, data_dir, players, seed))
+    return store.write("issued_questions", issued_questions(spark, data_dir, seed, competition))
 
 
 def question_text(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                   competition: str = COMPETITION) -> DataFrame:
     """Heading and prompt of every issued question."""
     players = sampling.numbered_players(tables.quiz_sheet(spark, data_dir), competition)
-    return text.question_text(issued_questions(spark, data_dir, players, seed), pools.pool_sizes_of(players, level_ladder(spark)), competition)
+    return text.question_text(issued_questions(spark, data_dir, seed, competition, players),
+                              pools.pool_sizes_of(players, level_ladder(spark)), competition)
 
 
 def daily_challenge_draw(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
@@ -71,7 +77,7 @@ def draw_uniformity_check(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     ``uniform`` is false when it exceeds 3.5 (p < 0.0003).
     """
     players, ladder = sampling.numbered_players(tables.quiz_sheet(spark, data_dir), competition), level_ladder(spark)
-    issued = issued_questions(spark, data_dir, players, seed).where(F.col("player_name").isNotNull())
+    issued = issued_questions(spark, data_dir, seed, competition, players).where(F.col("player_name").isNotNull())
     sizes = F.broadcast(pools.pool_sizes_of(players, ladder)
                         .select("difficulty", "level", "pool_size", "remaining"))
     attempts = issued.groupBy("difficulty", "level").agg(F.count(F.lit(1)).alias("attempts"))
