@@ -85,7 +85,7 @@ def player_separation(feed: DataFrame, source: int | None = None) -> DataFrame:
     return reached.select("player_id", F.col("hops").cast("int"))
 
 
-def walk_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
+def walk_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
               steps_per_check: int = 5) -> DataFrame:
     """Stationary distribution of a damped random walk over weighted edges (PageRank).
 
@@ -99,10 +99,11 @@ def walk_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     rows), normalised to sum 1.  The Jacobi steps ``y <- 1 + damping * P^T y``
     need no global sum, so ``steps_per_check`` of them run as one plan between
     checkpoints.  Starting from ``y = 1`` the steps only increase ``y`` and
-    each step shrinks the total change by ``damping``, so after a block whose
-    total change is ``c`` every ``y`` is within ``c * damping / (1 - damping)``
-    of the solution; as ``y >= 1`` the ranks' relative error is at most twice
-    that.  Iteration stops once this bound is below ``tolerance``.
+    each step shrinks the total change by ``damping``, so a block of ``k`` steps
+    shrinks it by ``s = damping ** k``.  After a block whose total change is ``c``
+    every ``y`` is within ``c * s / (1 - s)`` of the solution; as ``y >= 1`` the
+    ranks' relative error is at most twice that.  Iteration stops once this bound
+    is below ``tolerance``.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -111,6 +112,7 @@ def walk_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
              .select("from_team", "to_team", (F.col("weight") / F.col("_out")).alias("_p")).checkpoint())
     nodes = nodes.select("team_name").distinct().checkpoint()
     y = nodes.select("team_name", F.lit(1.0).alias("y")).checkpoint()
+    shrink = damping ** steps_per_check
     while True:
         x = y
         for _ in range(steps_per_check):
@@ -122,7 +124,7 @@ def walk_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         change = (x.alias("n").join(y.alias("o"), "team_name")
                   .agg(F.sum(F.abs(F.col("n.y") - F.col("o.y")))).first()[0])
         y = x
-        if 2 * change * damping / (1 - damping) < tolerance:
+        if 2 * change * shrink / (1 - shrink) < tolerance:
             break
     total = y.select(F.sum("y")).scalar()
     return y.select("team_name", (F.col("y") / total).alias("walk_rank"))
