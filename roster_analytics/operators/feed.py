@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import season_of_date
 from ..session import ensure_checkpoint_dir
 from ..sources.store import latest_per_key
 
@@ -106,6 +107,33 @@ def answer_changes(feed: DataFrame, previous_at: str, competition: str) -> DataF
                     F.array_except(later, earlier).alias("teams_added"), F.array_except(earlier, later).alias("teams_removed")))
 
 
+def fill_gaps(rows: DataFrame, source: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """``rows`` with nulls of ``columns`` filled where all values in the rows of ``source`` with the same ``keys`` are equal."""
+    # Only keys with a gap are joined, a small part of the table; count(a, b) leaves out rows with a null.
+    gaps = F.expr(f"count(*) - count({', '.join(columns)})")
+    facts = (source.groupBy(*keys).agg(gaps.alias("_gaps"), *[F.when(F.min(c) == F.max(c), F.min(c)).alias(f"_{c}") for c in columns])
+             .where("_gaps > 0").drop("_gaps"))
+    return (rows.join(facts, keys, "left").withColumns({c: F.coalesce(c, f"_{c}") for c in columns})
+            .drop(*[f"_{c}" for c in columns]))
+
+
+def repair_appearances(current: DataFrame) -> DataFrame:
+    """The latest deliveries with gaps filled from related rows, and the names of the columns ``filled`` in each row.
+
+    Date and season come from the same game, name and nationality from the same player; a season that is still
+    missing follows from the date.  The club then comes from the player's other games of that competition and season.
+    ``current`` is read several times: pass a stored table.
+    """
+    fillable = ["game_date", "nationality", "raw_name", "season", "team_name"]
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in fillable]))
+    dated = (fill_gaps(current.withColumn("_missing", missing), current, ["game_id"], ["game_date", "season"])
+             .withColumn("season", F.coalesce("season", season_of_date("game_date"))))
+    named = fill_gaps(dated, current, ["player_id"], ["raw_name", "nationality"])
+    whole = fill_gaps(named, dated, ["player_id", "competition_name", "season"], ["team_name"])
+    left = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in fillable]))
+    return whole.select(*current.columns, F.array_except("_missing", left).alias("filled"))
+
+
 def feed_quality_report(feed: DataFrame, late_days: int = 30) -> DataFrame:
     """Daily delivery counts: rows, exact repeats, corrections, late rows and missing fields.
 

@@ -56,6 +56,19 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos
             .drop("_pid", "_idx", "_off"))
 
 
+def with_place(df: DataFrame, keys: Sequence[str], order: Sequence[str], unique: Sequence[str], name: str = "place") -> DataFrame:
+    """Add each row's place in its group of ``keys``: 1 plus the number of rows before it in ``order``.
+
+    Rows equal in ``order`` share a place.  ``keys`` and ``order`` hold no nulls; ``unique`` tells rows of a group
+    apart.  A group may hold most of the table: places come from global positions, not from a window over the group.
+    """
+    placed = with_position(df, [*keys, *order, *unique], "_at")
+    equals = placed.groupBy(*keys, *order).agg(F.min("_at").alias("_first"))
+    groups = equals.groupBy(*keys).agg(F.min("_first").alias("_start"))
+    return (placed.join(equals.join(groups, list(keys)), [*keys, *order])
+            .select(*df.columns, (F.col("_first") - F.col("_start") + 1).alias(name)))
+
+
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int,
                     name: str = "position", salt_buckets: int = 64,
                     salt: Column | None = None) -> DataFrame:

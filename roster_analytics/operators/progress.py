@@ -144,15 +144,20 @@ def attempt_progress(graded: DataFrame) -> DataFrame:
     ``completed`` at all levels passed, ``failed`` when the first unpassed level
     is ``wrong``, otherwise ``open``.
     """
+    return attempt_levels(graded).drop("levels")
+
+
+def attempt_levels(graded: DataFrame, *values: str) -> DataFrame:
+    """:func:`attempt_progress` with ``levels``, a map from each level to ``verdict`` and ``values`` of the submission that counts."""
     latest = (graded.groupBy("session_id", "attempt", "level")
-              .agg(F.max_by("verdict", F.struct("ts", "submission_id")).alias("verdict")))
+              .agg(F.max_by(F.struct("verdict", *values), F.struct("ts", "submission_id")).alias("_latest")))
     per_attempt = (latest.groupBy("session_id", "attempt")
-                   .agg(F.map_from_entries(F.collect_list(F.struct("level", "verdict"))).alias("_v")))
-    return progress_of_levels(per_attempt, F.col("_v"))
+                   .agg(F.map_from_entries(F.collect_list(F.struct("level", "_latest"))).alias("levels")))
+    return progress_of_levels(per_attempt, F.transform_values("levels", lambda _, latest: latest["verdict"]), "levels")
 
 
-def progress_of_levels(attempts: DataFrame, verdicts: Column) -> DataFrame:
-    """Levels passed and status of attempts from a map of each level's latest verdict."""
+def progress_of_levels(attempts: DataFrame, verdicts: Column, *kept: str) -> DataFrame:
+    """Levels passed and status of attempts from a map of each level's latest verdict, next to the columns ``kept``."""
     attempts = attempts.withColumn("_v", verdicts)
     passed = F.aggregate(
         F.sequence(F.lit(1), F.lit(LEVELS)), F.lit(0),
@@ -163,4 +168,4 @@ def progress_of_levels(attempts: DataFrame, verdicts: Column) -> DataFrame:
               .otherwise(F.lit("open")))
     return (attempts.withColumn("levels_passed", passed.cast("int"))
             .withColumn("status", status)
-            .select("session_id", "attempt", "levels_passed", "status"))
+            .select("session_id", "attempt", "levels_passed", "status", *kept))

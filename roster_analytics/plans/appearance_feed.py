@@ -243,6 +243,36 @@ SELECT DISTINCT * FROM match_appearances
 WHERE raw_name IS NOT NULL AND team_name IS NOT NULL AND game_date IS NOT NULL AND season IS NOT NULL"""
 
 
+REPAIR_APPEARANCES_SQL = """
+WITH latest AS (SELECT DISTINCT ON (appearance_id) * FROM match_appearances ORDER BY appearance_id, loaded_at DESC),
+games AS (
+  SELECT game_id, CASE WHEN count(DISTINCT game_date) = 1 THEN min(game_date) END AS its_date,
+         CASE WHEN count(DISTINCT season) = 1 THEN min(season) END AS its_season FROM latest GROUP BY game_id
+), players AS (
+  SELECT player_id, CASE WHEN count(DISTINCT raw_name) = 1 THEN min(raw_name) END AS its_name,
+         CASE WHEN count(DISTINCT nationality) = 1 THEN min(nationality) END AS its_nationality FROM latest GROUP BY player_id
+), dated AS (
+  SELECT l.*, coalesce(game_date, its_date) AS new_date,
+         coalesce(season, its_season, year(coalesce(game_date, its_date)) - CASE WHEN month(coalesce(game_date, its_date)) < 7 THEN 1 ELSE 0 END) AS new_season
+  FROM latest l JOIN games USING (game_id)
+), clubs AS (
+  SELECT player_id, competition_name, new_season, min(team_name) AS its_club FROM dated
+  GROUP BY ALL HAVING count(DISTINCT team_name) = 1
+), whole AS (
+  SELECT d.*, coalesce(raw_name, its_name) AS new_name, coalesce(nationality, its_nationality) AS new_nationality,
+         coalesce(team_name, its_club) AS new_club
+  FROM dated d JOIN players USING (player_id) LEFT JOIN clubs USING (player_id, competition_name, new_season)
+)
+SELECT appearance_id, game_id, player_id, new_name AS raw_name, new_nationality AS nationality, new_club AS team_name, competition_name,
+       new_date AS game_date, CAST(new_season AS INTEGER) AS season, is_qualifier, minutes, loaded_at,
+       list_filter([CASE WHEN game_date IS NULL AND new_date IS NOT NULL THEN 'game_date' END,
+                    CASE WHEN nationality IS NULL AND new_nationality IS NOT NULL THEN 'nationality' END,
+                    CASE WHEN raw_name IS NULL AND new_name IS NOT NULL THEN 'raw_name' END,
+                    CASE WHEN season IS NULL AND new_season IS NOT NULL THEN 'season' END,
+                    CASE WHEN team_name IS NULL AND new_club IS NOT NULL THEN 'team_name' END], lambda c: c IS NOT NULL) AS filled
+FROM whole"""
+
+
 def _store(spark: SparkSession, job: str, store_dir: str | None) -> TableStore:
     return TableStore(spark, store_dir or new_run_dir(spark, job))
 
@@ -363,3 +393,10 @@ def load_appearance_feed(spark: SparkSession, data_dir: str, store_dir: str | No
     valid, quarantine = ops.split_valid(tables.feed(spark, data_dir))
     store.write("appearance_quarantine", quarantine)
     return store.write("appearances", valid)
+
+
+def repair_appearances(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the latest deliveries, and next to them a copy whose gaps are filled from related rows; returns the copy."""
+    store = _store(spark, "repair_appearances", store_dir)
+    delivered = store.write("delivered_appearances", ops.current_appearances(tables.feed(spark, data_dir)))
+    return store.write("repaired_appearances", ops.repair_appearances(delivered))

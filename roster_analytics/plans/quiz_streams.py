@@ -16,7 +16,19 @@ from ..sources import tables
 from ..sources.store import TableStore
 from ..streaming import queries
 from ..streaming.sources import read_stream
-from .quiz_play import daily_counts
+from .quiz_play import LEDGER_CTES, daily_counts
+
+SESSION_VISITS_STREAM_SQL = "WITH " + LEDGER_CTES + """,
+gaps AS (
+  SELECT *, coalesce(date_diff('microsecond', lag(ts) OVER (PARTITION BY session_id ORDER BY ts, event_id), ts) > 120000000, true) AS starts
+  FROM ledger
+), numbered AS (
+  SELECT *, CAST(count(*) FILTER (WHERE starts) OVER (PARTITION BY session_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS INTEGER) AS visit
+  FROM gaps
+)
+SELECT session_id, visit, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events, count(*) FILTER (WHERE kind = 'correct') AS correct,
+       count(*) FILTER (WHERE kind = 'wrong') AS wrong, count(*) FILTER (WHERE granted) AS hints_granted
+FROM numbered GROUP BY session_id, visit"""
 
 
 def _run(query) -> None:
@@ -56,6 +68,17 @@ def session_state_stream(spark: SparkSession, data_dir: str, store_dir: str | No
     return store.read("ledger").drop("_version")
 
 
+def session_visits_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                          max_files_per_trigger: int | None = None, idle_seconds: int = 120,
+                          segment_seconds: int = 3600) -> DataFrame:
+    """Every session's visits, separated by more than ``idle_seconds`` without an action, as actions stream in."""
+    root, store = _setup(spark, "session_visits_stream", store_dir)
+    log = read_stream(spark, data_dir, "play_log", max_files_per_trigger)
+    _run(queries.session_visits_stream(log, store, "visits", f"{root}/_checkpoints/visits", idle_seconds=idle_seconds,
+                                       segment_seconds=segment_seconds))
+    return queries.session_visits(store, "visits")
+
+
 def progress_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                     max_files_per_trigger: int | None = None, competition: str = COMPETITION) -> DataFrame:
     """Levels passed and status of every attempt, kept current as submissions stream in."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import COMPETITION
+from ..functions.columns import club_key
 from ..functions.ladder import DIFFICULTIES, LEVELS, level_ladder
 from ..operators import feed as feed_ops, grading, pools, sheet
 from ..session import new_run_dir
@@ -22,7 +23,7 @@ from ..sources import tables
 from ..sources.store import TableStore
 from .appearance_feed import BUILD_QUIZ_SHEET_SQL
 from .quiz_play import attempt_difficulty
-from .quiz_sheet import ANSWER_KEY_CTES, CLUB_CANONICAL_NAMES_SQL, club_canonical_names
+from .quiz_sheet import ANSWER_KEY_CTES, CLUB_CANONICAL_NAMES_SQL, club_canonical_names, sheet_namesake_collisions
 
 LOG_KINDS = ("set_difficulty", "hint", "correct", "wrong", "replay")
 
@@ -54,6 +55,21 @@ quiz_appearances AS (SELECT b.* REPLACE (c.canonical_name AS team_name) FROM bui
                           + ANSWER_KEY_CTES + " SELECT player_name, teams, n_teams, number_of_seasons FROM answer_key")
 
 
+HOLD_BACK_QUESTIONS_SQL = "WITH " + ANSWER_KEY_CTES + r""",
+mixed AS (
+  SELECT player_name FROM quiz_players WHERE player_name = raw_name GROUP BY player_name HAVING count(DISTINCT player_id) > 1
+), judged AS (
+  SELECT player_name, list_filter([
+      CASE WHEN player_name IN (FROM mixed) THEN 'mixed_namesakes' END,
+      CASE WHEN n_teams = 0 THEN 'no_club' END,
+      CASE WHEN number_of_seasons IS NULL THEN 'no_season_count' END,
+      CASE WHEN len(list_distinct(list_transform(teams, lambda t: lower(regexp_replace(t, '^\s+|\s+$', '', 'g'))))) < n_teams THEN 'split_club' END],
+    lambda reason: reason IS NOT NULL) AS reasons
+  FROM answer_key WHERE max_seasons >= 1
+)
+SELECT player_name, reasons FROM judged WHERE len(reasons) > 0"""
+
+
 def _store(spark: SparkSession, job: str, store_dir: str | None) -> TableStore:
     return TableStore(spark, store_dir or new_run_dir(spark, job))
 
@@ -154,6 +170,29 @@ def publish_answer_key(spark: SparkSession, data_dir: str, store_dir: str | None
     return store.switch("quiz", paths)["answers"]
 
 
+def hold_back_questions(spark: SparkSession, data_dir: str, store_dir: str | None = None, competition: str = COMPETITION) -> DataFrame:
+    """Players whose question nobody can answer fairly, with the reasons; the quiz sheet is published without them.
+
+    Published together as ``quiz``: ``held_back`` (the result), ``sheet`` (all rows but theirs in the competition)
+    and ``empty_levels``, the difficulties and levels that have no player left to draw from that sheet.
+    """
+    store = _store(spark, "hold_back_questions", store_dir)
+    rows = tables.quiz_sheet(spark, data_dir)
+    mixed = sheet_namesake_collisions(spark, data_dir).select("player_name", F.lit(True).alias("_mixed"))
+    candidates = (sheet.player_aggregates(sheet.in_competition(rows, competition).where(F.col("player_name").isNotNull()), ["player_name"])
+                  .where("max_seasons >= 1").join(mixed, "player_name", "left"))
+    clubs = F.array_distinct(F.transform("teams", club_key))
+    reasons = F.array_compact(F.array(
+        F.when(F.col("_mixed"), F.lit("mixed_namesakes")), F.when(F.col("n_teams") == 0, F.lit("no_club")),
+        F.when(F.col("number_of_seasons").isNull(), F.lit("no_season_count")), F.when(F.size(clubs) < F.col("n_teams"), F.lit("split_club"))))
+    paths = {"held_back": store.stage("held_back", candidates.select("player_name", reasons.alias("reasons")).where(F.size("reasons") > 0))}
+    held = spark.read.parquet(paths["held_back"]).select("player_name", F.lit(competition).alias("competition_name"))
+    paths["sheet"] = store.stage("quiz_sheet", rows.join(held, ["player_name", "competition_name"], "left_anti").select(*rows.columns))
+    sizes = pools.pool_sizes(spark.read.parquet(paths["sheet"]), level_ladder(spark), competition)
+    paths["empty_levels"] = store.stage("empty_levels", sizes.where("remaining = 0").select("difficulty", "level", "min_seasons", "pool_size"))
+    return store.switch("quiz", paths)["held_back"]
+
+
 def update_answer_key(store: TableStore, batch: DataFrame, batch_id: int,
                       competition: str = COMPETITION) -> DataFrame:
     """Merge one batch of new quiz-sheet rows into the stored answer key.

@@ -15,6 +15,8 @@ provider before starting.  The session state stream always uses that provider.
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -63,8 +65,7 @@ def session_state_stream(log: DataFrame, store: TableStore, table: str, checkpoi
     Events later than that are left out, and a session that goes on afterwards
     starts again at attempt 1.
     """
-    events = log.select("session_id", "event_id", ntz_micros("ts").alias("ts_us"), "kind", "difficulty", "n_missing",
-                        F.timestamp_micros(ntz_micros("ts")).alias("event_time"))
+    events = _session_events(log).withColumn("event_time", F.timestamp_micros("ts_us"))
     if idle_timeout:
         events = events.withWatermark("event_time", idle_timeout)
     ledger = events.groupBy("session_id").transformWithStateInPandas(
@@ -77,6 +78,38 @@ def session_state_stream(log: DataFrame, store: TableStore, table: str, checkpoi
         return _start(ledger.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
+def _session_events(log: DataFrame) -> DataFrame:
+    return log.select("session_id", "event_id", ntz_micros("ts").alias("ts_us"), "kind", "difficulty", "n_missing")
+
+
+def session_visits_stream(log: DataFrame, store: TableStore, table: str, checkpoint: str, trigger: dict | None = None,
+                          idle_seconds: int = 120, segment_seconds: int = 3600) -> StreamingQuery:
+    """Visits of every session, upserted by session and number as they grow or as late events change them.
+
+    State is kept for good, so an event counts however late it is.  :func:`session_visits` reads the table.
+    """
+    visits = _session_events(log).groupBy("session_id").transformWithStateInPandas(
+        state.SessionVisits(segment_seconds * 1_000_000, idle_seconds * 1_000_000), state.VISITS_OUTPUT, "Update", "None")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store.merge(table, batch.withColumn("_version", F.lit(batch_id)), ["session_id", "visit"], ["_version"])
+    with _state_in_rocksdb(log.sparkSession):
+        return _start(visits.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
+
+
+def session_visits(store: TableStore, table: str, idle_since: dt.datetime | None = None) -> DataFrame:
+    """Stored visits; with ``idle_since`` only those whose last event is before it.
+
+    While the stream runs, ``now - idle_seconds`` gives the closed visits: each shows up as soon as its user has been
+    idle for so long, without waiting for another event.  Once the input has ended, all visits are closed.
+    """
+    at = lambda micros: F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(
+        secs=F.col(micros).cast("decimal(20,0)") * F.lit(decimal.Decimal("0.000001")))
+    visits = store.read(table).where("events > 0").select(
+        "session_id", "visit", at("first_us").alias("first_ts"), at("last_us").alias("last_ts"), "events", "correct", "wrong", "hints_granted")
+    return visits.where(F.col("last_ts") < F.lit(idle_since).cast("timestamp_ntz")) if idle_since else visits
+
+
 @contextmanager
 def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
     """Queries started inside keep their state in RocksDB, which state with several parts needs."""

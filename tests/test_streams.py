@@ -16,7 +16,7 @@ from roster_analytics.sources.store import TableStore
 from roster_analytics.streaming import queries
 from roster_analytics.streaming.sources import read_stream
 
-from .conftest import spark_rows
+from .conftest import duck_rows, spark_rows
 
 ARRIVAL = {"answer_submissions": "received_at", "play_log": "received_at", "match_appearances": "loaded_at"}
 
@@ -78,6 +78,33 @@ def test_stream_equals_batch(spark, odd_dir, name, stream_job, batch_job):
     assert spark_rows(streamed.select(*expected.columns)) == spark_rows(expected)
 
 
+def test_visits_stream_equals_sql(spark, odd_dir):
+    streamed = _run_in_two_parts(spark, odd_dir, "play_log", quiz_streams.session_visits_stream)
+    assert spark_rows(streamed) == duck_rows(quiz_streams.SESSION_VISITS_STREAM_SQL, odd_dir)
+
+
+def test_a_late_event_joins_two_visits(spark):
+    folder = tempfile.mkdtemp(prefix="visits-")
+    start = dt.datetime(2026, 1, 1)
+    at = lambda minutes: start + dt.timedelta(minutes=minutes)
+
+    def run() -> TableStore:
+        store = TableStore(spark, f"{folder}/store")
+        queries.session_visits_stream(read_stream(spark, folder, "play_log", 1), store, "visits", f"{folder}/checkpoint").awaitTermination()
+        return store
+    # The second visit goes on from one hour to the next; a gap of exactly two minutes does not end it.
+    _play(folder, 0, [(1, 7, 0, "set_difficulty", "Hard", None), (2, 7, 55, "hint", None, 1), (4, 7, 59, "correct", None, None),
+                      (5, 7, 61, "hint", None, 1), (6, 7, 90, "wrong", None, None)])
+    store = run()
+    assert spark_rows(queries.session_visits(store, "visits")) == [
+        (7, 1, at(0), at(0), 1, 0, 0, 0), (7, 2, at(55), at(55), 1, 0, 0, 1), (7, 3, at(59), at(61), 2, 1, 0, 0), (7, 4, at(90), at(90), 1, 0, 1, 0)]
+    # A visit is closed once its user has been idle for long enough.
+    assert queries.session_visits(store, "visits", idle_since=at(90)).count() == 3
+    _play(folder, 1, [(3, 7, 57, "correct", None, None), (6, 7, 90, "wrong", None, None)])
+    assert spark_rows(queries.session_visits(run(), "visits")) == [
+        (7, 1, at(0), at(0), 1, 0, 0, 0), (7, 2, at(55), at(61), 4, 2, 0, 1), (7, 3, at(90), at(90), 1, 0, 1, 0)]
+
+
 def test_latest_date_stream(spark, odd_dir):
     streamed = _run_in_two_parts(spark, odd_dir, "match_appearances", quiz_streams.latest_date_stream)
     raw = spark.read.parquet(f"{odd_dir}/match_appearances.parquet")
