@@ -260,7 +260,7 @@ def score_texts(df: DataFrame, model: LanguageModel, words: DataFrame) -> DataFr
     its end, ``base_score`` that of the exact counts of single words.  A null text
     counts as empty and has one token, its end.  Repeated rows are scored alike.
     """
-    others = [f for f in df.schema if f.name not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score", "row", "rare")]
+    others = [f for f in df.schema if f.name not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
 
     def score_slices(held: list[tuple[list[pa.Array], np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         frequent, counts = model.frequent.value
@@ -283,7 +283,7 @@ def score_texts(df: DataFrame, model: LanguageModel, words: DataFrame) -> DataFr
         hasher, held, size = WordHasher(lower=True), [], 0
         for batch in batches:
             for first, last, grams, texts in slices_of(batch, hasher):
-                held.append(([batch.column(f.name).slice(first, last - first) for f in others], grams, texts))
+                held.append(([batch.column("others").slice(first, last - first)], grams, texts))
                 size += len(texts)
                 if size >= SCORED_TOKENS:
                     yield from score_slices(held)
@@ -291,11 +291,12 @@ def score_texts(df: DataFrame, model: LanguageModel, words: DataFrame) -> DataFr
         if held:
             yield from score_slices(held)
 
-    names = [f.name for f in others] + ["n_tokens", "n_known", "base_score", "score", "rare"]
-    schema = T.StructType(others + [T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
+    names = ["others", "n_tokens", "n_known", "base_score", "score", "rare"]
+    schema = T.StructType([T.StructField("others", T.StructType(others)), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
                                     T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType()),
                                     T.StructField("rare", T.ArrayType(T.LongType()))])
-    scored = (df.select(*[f"`{f.name}`" for f in others], "text").mapInArrow(score, schema)
+    # Packed, so that no column of the caller can clash with those made on the way.
+    scored = (df.select(F.struct(*[f"`{f.name}`" for f in others]).alias("others"), "text").mapInArrow(score, schema)
               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     # The rest of the words, by a join that sees every one of them.
     rest = (scored.select("row", F.explode("rare").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
@@ -303,7 +304,7 @@ def score_texts(df: DataFrame, model: LanguageModel, words: DataFrame) -> DataFr
                 F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (model.tokens + 0.1 * (model.words + 1)))).alias("more")))
     return scored.join(rest, "row", "left").select(
-        *[f"`{f.name}`" for f in others], "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        *[f"others.`{f.name}`" for f in others], "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
 
 

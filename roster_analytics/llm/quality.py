@@ -71,12 +71,12 @@ def text_signals(df: DataFrame, text: str = "text") -> DataFrame:
         "n_repeat_words": f"""aggregate(zip_with(places, slice(places, 2, greatest(size(places) - 1, 0)),
             (here, next) -> least({WINDOW}, coalesce(next - here, {WINDOW}))), 0, (total, covered) -> total + covered)""",
     }
-    names = {*signals, text, "words", "lines", "windows", "places"}
-    others = [f"`{c}`" for c in df.columns if c not in names]
-    whole = df.select(*others, F.coalesce(text, F.lit("")).alias("text"))
+    others = [c for c in df.columns if c not in {*signals, text}]
+    # Packed, so that no column of the caller can clash with those made on the way.
+    whole = df.select(F.struct(*[f"`{c}`" for c in others]).alias("others"), F.coalesce(text, F.lit("")).alias("text"))
     space = f"[{SPACES}]+"
     words = whole.select(
-        *others,
+        "others",
         F.array_remove(F.split("text", space), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: F.trim(line, F.lit(SPACES)) != "").alias("lines"),
         count_of(SYMBOLS).alias("n_symbols"),
@@ -95,7 +95,7 @@ def text_signals(df: DataFrame, text: str = "text") -> DataFrame:
             zip_with(ordered, slice(ordered, 2, greatest(size(ordered) - 1, 0)),
                 (a, b) -> if(a.window = b.window, array(a.at, b.at), null)), pair -> pair is not null))))
         """).alias("places"))
-    return places.select(*others, *[F.expr(e).cast("bigint").alias(name) for name, e in signals.items()])
+    return places.select(*[f"others.`{c}`" for c in others], *[F.expr(e).cast("bigint").alias(name) for name, e in signals.items()])
 
 
 def votes(rules: list[Rule]) -> list[F.Column]:

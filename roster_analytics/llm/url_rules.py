@@ -98,9 +98,9 @@ def judge_urls(df: DataFrame, rules: list[UrlRule] = DEFAULT_RULES, url: str = "
     winner = (url_tokens.join(index, "token").where(F.expr("target rlike pattern"))
               .groupBy("target").agg(F.max("rank").alias("rank")))
     verdicts = winner.join(table.select("rank", F.col("name").alias("matched"), "verdict"), "rank").drop("rank")
-    kept = [c for c in parts.columns if c not in ("matched", "verdict", "target")]
-    return (parts.select(*[f"`{c}`" for c in kept], target.alias("target")).join(verdicts, "target", "left")
-            .select(*[f"`{c}`" for c in kept], "matched", F.coalesce("verdict", F.lit("allow")).alias("verdict")))
+    kept = [c for c in parts.columns if c not in ("matched", "verdict")]
+    return (parts.select(F.struct(*[f"`{c}`" for c in kept]).alias("kept"), target.alias("target")).join(verdicts, "target", "left")
+            .select(*[f"kept.`{c}`" for c in kept], "matched", F.coalesce("verdict", F.lit("allow")).alias("verdict")))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

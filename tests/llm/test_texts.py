@@ -11,7 +11,7 @@ import re
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roster_analytics.llm import byte_pairs, languages, personal_data, quality, toxicity, url_rules
+from roster_analytics.llm import byte_pairs, language_model, languages, personal_data, quality, toxicity, url_rules
 
 
 def counted(rows):
@@ -168,3 +168,12 @@ def test_loosely_written_personal_data_is_found(spark):
     # Order numbers are no phone numbers.
     assert sum(len(r.likely) for r in result) <= 1.1 * len(planted)
     assert {(r.key, r.found, r.spans, r.row) for r in personal_data.redact(documents).collect()} == {("key", "found", 1, 2)}
+
+
+def test_columns_named_like_those_made_on_the_way_are_kept(spark):
+    names = ["ordered", "Words", "lines", "places", "target", "row", "rare", "more", "kept", "others", "gram", "a.b"]
+    rows = spark.createDataFrame([("a b c a b", "http://example.net/en/x"), (None, None)], "text string, url string")
+    rows = rows.select("*", *[F.lit(name).alias(name) for name in names])
+    model, counts = language_model.fit_model(rows.select("text"))
+    for result in (quality.judge_quality(quality.text_signals(rows)), url_rules.judge_urls(rows), language_model.score_texts(rows, model, counts)):
+        assert [[row[name] for name in names] for row in result.collect()] == [names, names]
