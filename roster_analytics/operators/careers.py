@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from .feed import current_appearances
 
 
+def _current(feed: DataFrame, *columns: str) -> DataFrame:
+    """The latest delivery of every appearance with the given columns, so that no others are sent along."""
+    return current_appearances(feed.select("appearance_id", "loaded_at", *columns))
+
+
 def career_summary(feed: DataFrame) -> DataFrame:
     """One line per player id: season span, seasons, games, clubs, minutes, competitions."""
-    rows = current_appearances(feed).where(~F.col("is_qualifier"))
-    return (rows.groupBy("player_id")
+    rows = _current(feed, "player_id", "game_id", "season", "team_name", "competition_name", "minutes", "is_qualifier").where(~F.col("is_qualifier"))
+    # A player has one row per appearance by now. Sets of the few that a task holds would take more room than the rows.
+    return (rows.drop("appearance_id", "loaded_at", "is_qualifier").repartition("player_id").groupBy("player_id")
             .agg(F.min("season").alias("first_season"), F.max("season").alias("last_season"),
                  F.size(F.collect_set("season")).alias("seasons"),
                  F.size(F.collect_set("game_id")).cast("long").alias("games"),
@@ -35,7 +41,7 @@ def _islands(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def club_stints(feed: DataFrame) -> DataFrame:
     """Each player's maximal runs of consecutive seasons at a club, with games in the run."""
-    rows = (current_appearances(feed)
+    rows = (_current(feed, "player_id", "game_id", "season", "team_name", "is_qualifier")
             .where(~F.col("is_qualifier") & F.col("team_name").isNotNull() & F.col("season").isNotNull()))
     per_season = (rows.groupBy("player_id", "team_name", "season")
                   .agg(F.collect_set("game_id").alias("_games")))
@@ -72,7 +78,7 @@ def longest_season_streak(feed: DataFrame) -> DataFrame:
 
 def season_rosters(feed: DataFrame) -> DataFrame:
     """Squad size, games, qualifying games and appearances per club, season and competition."""
-    rows = current_appearances(feed).where(F.col("team_name").isNotNull() & F.col("season").isNotNull())
+    rows = _current(feed, "player_id", "game_id", "season", "team_name", "competition_name", "is_qualifier").where(F.col("team_name").isNotNull() & F.col("season").isNotNull())
     return (rows.groupBy("team_name", "season", "competition_name")
             .agg(F.count_distinct("player_id").alias("players"),
                  F.count_distinct("game_id").alias("games"),
@@ -110,7 +116,7 @@ def club_squad_turnover(feed: DataFrame) -> DataFrame:
     players, null when the club has no squad in the previous season.  The
     previous season is matched by an equi-join on (club, season + 1, player).
     """
-    squad = (current_appearances(feed).where(F.col("team_name").isNotNull() & F.col("season").isNotNull())
+    squad = (_current(feed, "player_id", "season", "team_name").where(F.col("team_name").isNotNull() & F.col("season").isNotNull())
              .select("team_name", "season", "player_id").distinct())
     before = squad.select("team_name", (F.col("season") + 1).alias("season"), "player_id", F.lit(1).alias("_kept"))
     sizes = squad.groupBy("team_name", "season").agg(F.count(F.lit(1)).alias("players"))

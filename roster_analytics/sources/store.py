@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +28,34 @@ from pyspark.sql import functions as F
 VERSION_PREFIX = "v="
 # Ends of the names of versions that hold one merge, or all merges up to then.
 PART, WHOLE = "-part", "-whole"
+# Rows are counted in so many groups of keys; a group with more rows than CROWDED has a key with very many.
+KEY_GROUPS, CROWDED = 100_000, 1_000_000
 
 
 def _now_micros() -> int:
     return time.time_ns() // 1000
 
 
+def combine_per_key(df: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``combine``, which aggregates the rows of each key, applied to all of ``df``.
+
+    Rows are sent to their key's task as they are.  Combining them before that
+    would sort and spill whole input splits, for nothing where most keys have a
+    few rows; it is done only for keys with so many rows that one task should
+    not get them all.
+    """
+    group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))
+    crowded = F.broadcast(df.groupBy(group.alias("_group")).count().where(F.col("count") > CROWDED).select("_group"))
+    rest = df.join(crowded, group == F.col("_group"), "left_anti").repartition(*keys)
+    return combine(rest).union(combine(df.join(crowded, group == F.col("_group"), "left_semi")))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (ties must be identical rows)."""
     rest = [c for c in df.columns if c not in keys]
-    return (df.groupBy(*keys)
-            .agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_row"))
-            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))
+    return combine_per_key(df, keys, lambda rows: (
+        rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_row"))
+        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])))
 
 
 class TableStore:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roster_analytics.operators import feed as feed_ops
 from roster_analytics.plans import appearance_feed as jobs
-from roster_analytics.sources import tables
+from roster_analytics.sources import store, tables
 from roster_analytics.sources.store import TableStore
 
 from .conftest import assert_matches_sql, duck_rows, spark_rows
@@ -157,3 +157,16 @@ def test_batch_log_writes_each_batch_once(spark):
     assert not store.write_batch("log", rows.limit(1), 0)
     assert store.write_batch("log", rows.limit(1), 1)
     assert sorted(store.read_batches("log").collect()) == [(1, "a"), (1, "a"), (2, "b")]
+
+
+def test_careers_read_only_the_columns_they_need(spark, small_dir, capsys):
+    jobs.career_summary(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "team_name" in plan and "raw_name" not in plan and "nationality" not in plan
+
+
+def test_latest_delivery_when_one_appearance_has_most_rows(spark, monkeypatch):
+    monkeypatch.setattr(store, "CROWDED", 20)
+    rows = spark.range(200).selectExpr("if(id < 150, -1, id div 2) k", "if(id < 150, id div 10, id) at", "concat('row ', if(id < 150, id div 10, id)) note")
+    got = {r.k: (r.at, r.note) for r in store.latest_per_key(rows, ["k"], ["at"]).collect()}
+    assert got == {-1: (14, "row 14")} | {k: (2 * k + 1, f"row {2 * k + 1}") for k in range(75, 100)}
