@@ -111,7 +111,8 @@ def fill_gaps(rows: DataFrame, source: DataFrame, keys: list[str], columns: list
     """``rows`` with nulls of ``columns`` filled where all values in the rows of ``source`` with the same ``keys`` are equal."""
     # Only keys with a gap are joined, a small part of the table; count(a, b) leaves out rows with a null.
     gaps = F.expr(f"count(*) - count({', '.join(columns)})")
-    facts = (source.groupBy(*keys).agg(gaps.alias("_gaps"), *[F.when(F.min(c) == F.max(c), F.min(c)).alias(f"_{c}") for c in columns])
+    facts = (source.select(*keys, *columns).distinct().groupBy(*keys)
+             .agg(gaps.alias("_gaps"), *[F.when(F.min(c) == F.max(c), F.min(c)).alias(f"_{c}") for c in columns])
              .where("_gaps > 0").drop("_gaps"))
     return (rows.join(facts, keys, "left").withColumns({c: F.coalesce(c, f"_{c}") for c in columns})
             .drop(*[f"_{c}" for c in columns]))
@@ -126,12 +127,15 @@ def repair_appearances(current: DataFrame) -> DataFrame:
     """
     fillable = ["game_date", "nationality", "raw_name", "season", "team_name"]
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in fillable]))
-    dated = (fill_gaps(current.withColumn("_missing", missing), current, ["game_id"], ["game_date", "season"])
+    # Rows without a gap tell what is missing in others, but need not be sent anywhere themselves.
+    complete, marked = current.where(F.size(missing) == 0), current.where(F.size(missing) > 0).withColumn("_missing", missing)
+    dated = (fill_gaps(marked, current, ["game_id"], ["game_date", "season"])
              .withColumn("season", F.coalesce("season", season_of_date("game_date"))))
     named = fill_gaps(dated, current, ["player_id"], ["raw_name", "nationality"])
-    whole = fill_gaps(named, dated, ["player_id", "competition_name", "season"], ["team_name"])
-    left = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in fillable]))
-    return whole.select(*current.columns, F.array_except("_missing", left).alias("filled"))
+    squads = ["player_id", "competition_name", "season", "team_name"]
+    filled = fill_gaps(named, complete.select(*squads).union(dated.select(*squads)), squads[:-1], ["team_name"])
+    return (complete.withColumn("filled", missing)
+            .union(filled.select(*current.columns, F.array_except("_missing", missing).alias("filled"))))
 
 
 def feed_quality_report(feed: DataFrame, late_days: int = 30) -> DataFrame:

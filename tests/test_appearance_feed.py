@@ -170,3 +170,11 @@ def test_latest_delivery_when_one_appearance_has_most_rows(spark, monkeypatch):
     rows = spark.range(200).selectExpr("if(id < 150, -1, id div 2) k", "if(id < 150, id div 10, id) at", "concat('row ', if(id < 150, id div 10, id)) note")
     got = {r.k: (r.at, r.note) for r in store.latest_per_key(rows, ["k"], ["at"]).collect()}
     assert got == {-1: (14, "row 14")} | {k: (2 * k + 1, f"row {2 * k + 1}") for k in range(75, 100)}
+
+
+def test_repairs_send_only_rows_with_gaps(spark, small_dir, capsys):
+    current = tables.feed(spark, small_dir)
+    feed_ops.repair_appearances(current).explain()
+    # "minutes" is never filled nor compared, so it marks whole rows: those without a gap come straight from the table.
+    complete = capsys.readouterr().out.split("Union", 1)[1].split("FileScan", 1)[0]
+    assert "minutes" in complete and "Exchange" not in complete and "Join" not in complete
