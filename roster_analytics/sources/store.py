@@ -22,7 +22,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
@@ -106,15 +106,21 @@ class TableStore:
                 break
         if not parts:
             return None
-        rows = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*parts).select("key", "rank", "row", "v")
+        rows = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*parts)
+        # The merges tell which columns are the key, the order and the row; the first two are columns of the row as well.
+        key, rank, row = (rows.schema[field].dataType.names for field in ("key", "rank", "row"))
+        plain = {c: f"_{k}" for k, c in enumerate(row)}
+        rows = rows.select(*[F.col("row")[c].alias(plain[c]) for c in row], "v")
         if base:
-            # The merges tell which columns are the key, the order and the row of the table they were merged into.
             stored = self.spark.read.parquet(f"{self.root}/{name}/{base}")
-            parts_of = {field: rows.schema[field].dataType.names for field in ("key", "rank", "row")}
-            rank = F.struct(*parts_of["rank"]) if set(parts_of["rank"]) <= set(stored.columns) else F.struct(F.lit(0).alias("none"))
-            rows = rows.union(stored.select(F.struct(*parts_of["key"]), rank, F.struct(*parts_of["row"]), F.lit(base[len(VERSION_PREFIX):])))
-        return (rows.groupBy("key").agg(F.max_by(F.struct("rank", "row"), F.struct("rank", "v")).alias("latest"))
-                .select("key", "latest.rank", "latest.row"))
+            rows = rows.union(stored.select(*row, F.lit(base[len(VERSION_PREFIX):])))
+        ordered = set(rank) <= set(row)
+        latest = latest_per_key(rows, [plain[c] for c in key], [*[plain[c] for c in rank if ordered], "v"])
+
+        def packed(columns: list[str]) -> Column:
+            return F.struct(*[F.col(plain[c]).alias(c) for c in columns])
+        return latest.select(packed(key).alias("key"), (packed(rank) if ordered else F.struct(F.lit(0).alias("none"))).alias("rank"),
+                             packed(row).alias("row"))
 
     def built_at(self, name: str) -> dt.datetime | None:
         """Build time of the newest complete version (UTC, without zone)."""

@@ -178,3 +178,9 @@ def test_repairs_send_only_rows_with_gaps(spark, small_dir, capsys):
     # "minutes" is never filled nor compared, so it marks whole rows: those without a gap come straight from the table.
     complete = capsys.readouterr().out.split("Union", 1)[1].split("FileScan", 1)[0]
     assert "minutes" in complete and "Exchange" not in complete and "Join" not in complete
+
+
+def test_merged_tables_are_read_without_sorting_whole_files(spark, capsys):
+    merged = TableStore(spark, tempfile.mkdtemp(prefix="read-store-"))
+    merged.merge("t", spark.range(9).selectExpr("id k", "1 at"), ["k"], ["at"]).explain()
+    assert "REPARTITION_BY_COL" in capsys.readouterr().out
