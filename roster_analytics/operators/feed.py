@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import season_of_date
 from ..session import ensure_checkpoint_dir
-from ..sources.store import latest_per_key
+from ..sources.store import combine_per_key, latest_per_key
 
 REQUIRED_FIELDS = ["raw_name", "team_name", "game_date", "season"]
 COMPARED_FIELDS = ["competition_name", "game_date", "minutes", "player_id", "season", "team_name"]
@@ -28,8 +28,8 @@ def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     for field in reversed(REQUIRED_FIELDS):
         reason = F.when(F.col(field).isNull(), F.lit(field)).otherwise(reason)
     marked = feed.withColumn("reason", reason)
-    # Deliveries with the same (appearance_id, loaded_at) are identical rows.
-    valid = marked.where(F.col("reason").isNull()).drop("reason").distinct()
+    # Copies are equal in their key too, so each task finds those of its keys and holds no more than its share of the feed.
+    valid = combine_per_key(marked.where(F.col("reason").isNull()).drop("reason"), ["appearance_id", "loaded_at"], DataFrame.distinct)
     quarantine = marked.where(F.col("reason").isNotNull())
     return valid, quarantine
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -184,3 +185,8 @@ def test_merged_tables_are_read_without_sorting_whole_files(spark, capsys):
     merged = TableStore(spark, tempfile.mkdtemp(prefix="read-store-"))
     merged.merge("t", spark.range(9).selectExpr("id k", "1 at"), ["k"], ["at"]).explain()
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
+
+
+def test_copies_are_found_by_the_task_of_their_delivery(spark, small_dir, capsys):
+    feed_ops.split_valid(tables.feed(spark, small_dir))[0].explain()
+    assert re.search(r"hashpartitioning\(appearance_id#\w+, loaded_at#\w+, \d+\)", capsys.readouterr().out)
