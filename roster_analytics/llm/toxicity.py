@@ -34,8 +34,8 @@ SHARPNESS = 3
 NEUTRAL = 0.125
 #: Words whose similarities a task remembers; beyond it the memory is emptied and filled anew.
 REMEMBERED_WORDS = 200_000
-#: Texts read at a time.
-TEXTS = 512
+#: Texts read at a time, and about how many bytes of text are scored and passed on at a time.
+TEXTS, TEXT_BYTES = 512, 2_000_000
 NOT_LETTERS = re.compile(r"[^\w\s]+|[\d_]+")
 #: Stands before each word, so that how a word begins counts more than what it holds.
 START = "^"
@@ -240,7 +240,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", scor
 
         return compute
 
-    return add_columns(df, text, [T.StructField(score, T.DoubleType())], make)
+    return add_columns(df, text, [T.StructField(score, T.DoubleType())], make, TEXT_BYTES)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are read in slices of about so many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 #: An odd multiplier has an inverse modulo two to the power of 64.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2 ** 64)

@@ -7,11 +7,15 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roster_analytics.llm import byte_pairs, language_model, languages, personal_data, quality, toxicity, url_rules
+from roster_analytics.llm import byte_pairs, language_model, languages, personal_data, quality, similar_texts, toxicity, url_rules
+from roster_analytics.llm.columns import cut_batch
+from roster_analytics.llm.word_hashes import WordHasher
 
 
 def counted(rows):
@@ -33,6 +37,23 @@ def test_tokens_equal_the_reference_tokenizer_and_decode_to_the_text(spark, odd_
     assert byte_pairs.encode_texts(no_documents, vocabulary).count() == 0
 
 
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array([" ".join(map(str, range(9000)))] * 200)
+    tracemalloc.start()
+    for _ in similar_texts.gram_sets(texts, WordHasher(lower=True), 5):
+        pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 80_000_000
+
+
+def test_a_batch_is_cut_by_the_size_of_its_texts():
+    texts = ["ab", None, "", "é" * 50, "abc", "d", "efgh", None]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    assert [p.column(0).to_pylist() for p in cut_batch(batch, "text", 5)] == [["ab", None, ""], ["é" * 50], ["abc", "d"], ["efgh", None]]
+    assert list(cut_batch(batch.slice(0, 0), "text", 5)) == []
+
+
 def signals_of(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
