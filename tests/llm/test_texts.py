@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import collections
+import cProfile
 import hashlib
 import os
+import pstats
 import random
 import re
 import tracemalloc
@@ -37,6 +39,17 @@ def test_tokens_equal_the_reference_tokenizer_and_decode_to_the_text(spark, odd_
     assert byte_pairs.encode_texts(no_documents, vocabulary).count() == 0
 
 
+def test_many_new_words_are_merged_without_a_python_step_for_each():
+    rnd = random.Random(3)
+    words = sorted({"".join(rnd.choices("abcdefghij", k=8)) for _ in range(20_000)})  # made up
+    encoder = byte_pairs.Encoder(byte_pairs.Vocabulary(byte_pairs.vocabulary_path()))
+    profile = cProfile.Profile()
+    profile.enable()
+    encoder.encode(pa.array([" ".join(words)]))
+    profile.disable()
+    assert pstats.Stats(profile).total_calls < len(words)
+
+
 def test_hashing_many_texts_takes_little_memory():
     texts = pa.array([" ".join(map(str, range(9000)))] * 200)
     tracemalloc.start()
