@@ -40,13 +40,11 @@ def shingles(words: str) -> F.Column:
         start -> xxhash64(slice({words}, start, {SHINGLE}))))""").cast("array<bigint>")
 
 
-def fingerprints(df: DataFrame, key: str, words: str) -> DataFrame:
-    """``key`` and the SimHash of its words: per bit, whether most words' hashes have it set."""
-    hashes = df.select(key, F.explode_outer(F.transform(words, lambda word: F.xxhash64(word))).alias("hash"))
-    set_bits = [F.sum(F.expr(f"shiftright(hash, {b}) & 1")) for b in range(64)]
-    votes = hashes.groupBy(key).agg(F.array(*set_bits).alias("votes"), F.count("*").alias("words"))
-    return votes.select(key, F.expr("""aggregate(transform(votes, (n, bit) -> if(2 * n > words, shiftleft(1L, bit), 0L)),
-        0L, (bits, bit) -> bits | bit)""").alias("fingerprint"))
+def fingerprint(words: str) -> F.Column:
+    """SimHash of an array of words: per bit, whether most words' hashes have it set."""
+    votes = "aggregate(hashes, 0, (n, hash) -> n + int(shiftright(hash, bit) & 1))"
+    return F.expr(f"""aggregate(array(transform({words}, word -> xxhash64(word))), 0L, (none, hashes) -> aggregate(sequence(0, 63), 0L,
+        (bits, bit) -> bits | if(2 * {votes} > size(hashes), shiftleft(1L, bit), 0L)))""")
 
 
 def blocks_of(fingerprint: str) -> F.Column:
@@ -86,12 +84,12 @@ def find_items(documents: DataFrame, items: DataFrame, id: str = "doc_id", item:
                .select("id", "cut.start", "cut.length", F.expr("slice(words, cut.start + 1, cut.length)").alias("words"))
                .withColumn("window", F.xxhash64("id", "start", "words")).checkpoint())
 
-    item_prints = fingerprints(wanted, "item_key", "words").join(wanted.select("item_key", F.size("words").alias("length")), "item_key")
+    item_prints = wanted.select("item_key", F.size("words").alias("length"), fingerprint("words").alias("fingerprint"))
     near = (item_prints.select("item_key", "length", F.col("fingerprint").alias("item_print"), F.explode(blocks_of("fingerprint")).alias("part"))
             .select("item_key", "length", "item_print", "part.block", F.col("part.value").alias("exact"),
                     F.explode(F.lit(NEAR_MASKS)).alias("mask"))
             .select("item_key", "length", "item_print", "block", F.expr("exact ^ mask").alias("value")))
-    window_prints = (fingerprints(windows, "window", "words").join(windows.select("window", "length").distinct(), "window")
+    window_prints = (windows.select("window", "length", fingerprint("words").alias("fingerprint"))
                      .select("window", "length", "fingerprint", F.explode(blocks_of("fingerprint")).alias("part"))
                      .select("window", "length", "fingerprint", "part.block", "part.value"))
     pairs = (window_prints.join(near, ["length", "block", "value"]).where(f"bit_count(fingerprint ^ item_print) <= {RADIUS}")

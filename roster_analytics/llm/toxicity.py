@@ -152,29 +152,46 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.slope * margins + self.shift)))
 
 
-def choose_landmarks(texts: list[str | None], toxic: np.ndarray) -> list[str]:
-    """The words that most clearly tell toxic texts from clean ones: ``RATIO`` times as common there at least."""
-    seen = {True: Counter(), False: Counter()}
-    for text, label in zip(texts, toxic):
-        seen[bool(label)].update({w for w in words_of(text) if len(w) > 3})
-    n = {True: max(toxic.sum(), 1), False: max((~toxic).sum(), 1)}
-    ratio = {w: (c / n[True]) / ((seen[False][w] + 0.5) / n[False]) for w, c in seen[True].items() if c > 1}
-    gain = {w: seen[True][w] * np.log(r) for w, r in ratio.items() if r >= RATIO}
+#: Scores every text 0.
+UNTAUGHT = ToxicityModel(["none"], np.zeros(1), 0.0, 0.0, -30.0)
+
+
+def telling_words(text: str | None) -> set[str | None]:
+    """The words of a text that can be landmarks, and None, which stands for the text itself."""
+    return {w for w in words_of(text) if len(w) > 3} | {None}
+
+
+def choose_landmarks(counts: dict[str | None, tuple[int, int]]) -> list[str]:
+    """The words that most clearly tell toxic texts from clean ones: ``RATIO`` times as common there at least.
+
+    ``counts`` has the number of toxic and of clean texts with each of their :func:`telling_words`.
+    """
+    n_toxic, n_clean = (max(n, 1) for n in counts.get(None, (0, 0)))
+    ratio = {w: (n / n_toxic) / ((clean + 0.5) / n_clean) for w, (n, clean) in counts.items() if w is not None and n > 1}
+    gain = {w: counts[w][0] * np.log(r) for w, r in ratio.items() if r >= RATIO}
     return sorted(gain, key=lambda w: (-gain[w], w))[:LANDMARKS]
 
 
 def fit_toxicity(texts: list[str | None], labels: list[int], penalty: float = 0.3) -> ToxicityModel:
     """Fit on labelled texts; without toxic examples every text scores 0."""
     toxic = np.array(labels, dtype=bool)
-    landmarks = choose_landmarks(texts, toxic)
+    seen = {True: Counter(), False: Counter()}
+    for text, label in zip(texts, toxic):
+        seen[bool(label)].update(telling_words(text))
+    landmarks = choose_landmarks({w: (n, seen[False][w]) for w, n in seen[True].items()})
     if not landmarks:
-        return ToxicityModel(["none"], np.zeros(1), 0.0, 0.0, -30.0)
+        return UNTAUGHT
     reader = TextReader(landmarks)
     features = np.concatenate([reader.read(texts[k:k + TEXTS]) for k in range(0, len(texts), TEXTS)])
+    return fit_features(landmarks, features, toxic, penalty)
+
+
+def fit_features(landmarks: list[str], features: np.ndarray, toxic: np.ndarray, penalty: float = 0.3) -> ToxicityModel:
+    """Fit on labelled texts that a :class:`TextReader` has described, one per row."""
     # Nyström: coordinates in which inner products between landmarks equal their similarities.
-    values, vectors = np.linalg.eigh(reader.kernel.similarities(landmarks).astype(float))
+    values, vectors = np.linalg.eigh(SubsequenceKernel(landmarks).similarities(landmarks).astype(float))
     mapping = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
-    points = np.hstack([features @ mapping, np.ones((len(texts), 1))])
+    points = np.hstack([features @ mapping, np.ones((len(features), 1))])
     solution = separate(points, np.where(toxic, 1.0, -1.0), penalty)
     slope, shift = calibrate(points @ solution, toxic)
     return ToxicityModel(landmarks, mapping @ solution[:-1], float(solution[-1]), slope, shift)
@@ -220,10 +237,37 @@ def calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def fit_from_labels(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit on at most ``limit`` labelled documents, taken in the order of a hash of their id."""
+    """Fit on at most ``limit`` labelled documents, taken in the order of a hash of their id.
+
+    Texts are read where they lie: only counts of words and a row of ``LANDMARKS``
+    numbers per document are collected, however long the documents are.
+    """
     chosen = labels.where("toxic is not null").select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(limit)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
-    return fit_toxicity([r.text for r in rows], [r.toxic for r in rows])
+    training = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("toxic").cast("boolean").alias("toxic"), "text")
+
+    def list_words(column: pa.Array) -> list[pa.Array]:
+        return [pa.array([list(telling_words(t)) for t in column.to_pylist()], pa.list_(pa.string()))]
+
+    listed = add_columns(training, "text", [T.StructField("words", T.ArrayType(T.StringType()))], lambda: list_words, TEXT_BYTES)
+    counts = (listed.select("toxic", F.explode("words").alias("word")).groupBy("word")
+              .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).where("toxic > 1").collect())
+    landmarks = choose_landmarks({r.word: (r.toxic, r.clean) for r in counts})
+    if not landmarks:
+        return UNTAUGHT
+
+    def make():
+        reader = TextReader(landmarks)
+
+        def describe(column: pa.Array) -> list[pa.Array]:
+            parts = [reader.read(column.slice(k, TEXTS).to_pylist()) for k in range(0, len(column), TEXTS)]
+            return [pa.array([row.tobytes() for part in parts for row in part], pa.binary())]
+
+        return describe
+
+    described = add_columns(training, "text", [T.StructField("features", T.BinaryType())], make, TEXT_BYTES)
+    rows = sorted(described.select("doc_id", "toxic", "features").collect())
+    features = np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(len(rows), -1)
+    return fit_features(landmarks, features, np.array([r.toxic for r in rows]))
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", score: str = "toxicity") -> DataFrame:

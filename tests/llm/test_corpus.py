@@ -6,7 +6,7 @@ import collections
 import math
 import random
 
-from roster_analytics.llm import contamination, language_model, repeated_passages, similar_texts
+from roster_analytics.llm import components, contamination, language_model, repeated_passages, similar_texts
 
 
 def words(text):
@@ -71,6 +71,19 @@ def test_near_duplicates_equal_brute_force_in_one_block_and_in_many(spark, odd_d
     assert similar_texts.similar_groups(no_documents).count() == 0
 
 
+def test_components_take_no_round_more_than_needed(spark, monkeypatch):
+    stored = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    stars, chain = [(1, 5), (6, 1), (2, 7), (8, 8)], [(k, k + 1) for k in range(10, 30)]
+    for links, want in ((stars, {1: 1, 5: 1, 6: 1, 2: 2, 7: 2}), (stars + chain, {1: 1, 5: 1, 6: 1, 2: 2, 7: 2} | dict.fromkeys(range(10, 31), 10)), ([], {})):
+        stored.clear()
+        found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        assert sorted((r.node, r.component) for r in found) == sorted(want.items())
+        assert len(stored) == 1 or links not in (stars, [])
+
+
 def test_benchmark_items_are_found_whole_and_slightly_changed(spark, odd_documents, no_documents):
     rnd = random.Random(2)
     text = lambda n: [f"w{rnd.randrange(3000)}" for _ in range(n)]
@@ -85,6 +98,15 @@ def test_benchmark_items_are_found_whole_and_slightly_changed(spark, odd_documen
     assert contamination.find_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_fingerprints_hold_the_majority_of_each_bit(spark):
+    rnd = random.Random(6)
+    texts = [[], ["a"], ["a", "b"], ["a", "a", "b"], *[[rnd.choice("abcdefgh") for _ in range(n)] for n in (7, 20, 301)]]
+    df = spark.createDataFrame([(t,) for t in texts], "words array<string>")
+    for r in df.selectExpr("transform(words, w -> xxhash64(w)) hashes", "words").withColumn("found", contamination.fingerprint("words")).collect():
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in r.hashes) > len(r.hashes))
+        assert r.found % 2 ** 64 == want
+
+
 def test_overlapping_items_of_equal_length_are_each_found(spark):
     passage = [f"w{k}" for k in range(90)]
     items = spark.createDataFrame([(1, " ".join(passage[:50])), (2, " ".join(passage[25:75]))], "item_id long, text string")

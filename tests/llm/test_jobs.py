@@ -55,6 +55,22 @@ def test_digests(spark, corpus):
     assert spans[902].base_sha256 == sha(b"email:5:19") and spans[902].spans == "email:5:19" and spans[903].base_sha256 == sha(b"")
 
 
+def test_toxicity_is_learned_without_collecting_texts(spark, monkeypatch):
+    # Made-up texts, each of about 30,000 characters.
+    texts = [f"{'plain words about nothing ' * 1200}{'you stupid idiot' if k % 4 == 0 else 'dear reader'}" for k in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(60)], "doc_id long, toxic int")
+    collected = []
+    collect = type(documents).collect
+    monkeypatch.setattr(type(documents), "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    model = toxicity.fit_from_labels(documents, labels)
+    assert collected and max(len(value) for rows in collected for row in rows for value in row if isinstance(value, (str, bytes))) < 1000
+    local = toxicity.fit_toxicity(texts, [int(k % 4 == 0) for k in range(60)])
+    assert model.landmarks == local.landmarks == ["idiot", "stupid"]
+    reader = toxicity.TextReader(model.landmarks)
+    assert model.scores(reader, texts) == pytest.approx(local.scores(reader, texts))
+
+
 def test_pipeline_drops_and_blanks_what_it_should(spark, corpus):
     folder, texts = corpus
     result = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
